@@ -1,0 +1,164 @@
+"""The core jobs restated as plain SQL, for checking the Spark plans.
+
+Each constant is a DuckDB query over views named ``closure_records``,
+``business_pages`` and ``compensation_policies``. The SQL takes the obvious
+route (expand every closure into one row per day, rank records with a window),
+which the Spark jobs deliberately avoid; agreement between the two is the
+test. DuckDB-specific spellings: ``trim(x, ' ')`` trims U+0020 only (plain
+``trim`` also strips no-break spaces), and bounds are ordered before
+``generate_series``, which yields nothing for inverted bounds.
+"""
+
+# Clean closures: strict integers and timestamps, blank to NULL, sentinels.
+_CLEAN_CLOSURES_CTE = r"""
+typed_closures AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim(ID, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(ID, ' ') AS INTEGER) END AS ObjectId,
+    CASE WHEN regexp_full_match(trim(id_rechov, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(id_rechov, ' ') AS INTEGER) END AS StreetClosureId,
+    nullif(CASE WHEN regexp_full_match(trim(me_k_rechov, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(me_k_rechov, ' ') AS INTEGER) END, 0) AS FromStreetCode,
+    CASE WHEN nullif(trim(me_shem_rechov, ' '), '') = '0' THEN NULL ELSE nullif(trim(me_shem_rechov, ' '), '') END AS FromStreetName,
+    nullif(CASE WHEN regexp_full_match(trim(ad_k_rechov, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(ad_k_rechov, ' ') AS INTEGER) END, 0) AS ToStreetCode,
+    CASE WHEN nullif(trim(ad_shem_rechov, ' '), '') = '0' THEN NULL ELSE nullif(trim(ad_shem_rechov, ' '), '') END AS ToStreetName,
+    CASE WHEN regexp_full_match(tr_from, '\d{2}/\d{2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(tr_from, '%d/%m/%Y %H:%M') END AS ClosureStartTimestamp,
+    coalesce(
+      CASE WHEN regexp_full_match(tr_to, '\d{2}/\d{2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(tr_to, '%d/%m/%Y %H:%M') END,
+      CASE WHEN regexp_full_match(tr_from, '\d{2}/\d{2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(tr_from, '%d/%m/%Y %H:%M') END
+    ) AS ClosureEndTimestamp,
+    CASE WHEN regexp_full_match(trim(k_sug, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(k_sug, ' ') AS INTEGER) END AS ClosureTypeId,
+    nullif(trim(t_sug, ' '), '') AS ClosureTypeName,
+    CASE WHEN regexp_full_match(trim(k_sgira, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(k_sgira, ' ') AS INTEGER) END AS ClosureCode,
+    nullif(trim(shaot, ' '), '') AS ClosureDescription,
+    nullif(trim(sw_laila, ' '), '') AS NightClosureRaw
+  FROM closure_records
+),
+clean_closures AS (
+  SELECT * FROM typed_closures
+  WHERE FromStreetCode IS NOT NULL AND FromStreetName IS NOT NULL
+    AND ToStreetCode IS NOT NULL AND ToStreetName IS NOT NULL
+)"""
+
+# Clean businesses: flattened, typed, data filter, latest record per id.
+_CLEAN_BUSINESSES_CTE = r"""
+records AS (
+  SELECT page_id, unnest(features) AS f FROM business_pages
+),
+typed_records AS (
+  SELECT
+    page_id,
+    CAST(f.attributes.OBJECTID AS BIGINT) AS ObjectId,
+    CASE WHEN regexp_full_match(f.attributes.date_import, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(f.attributes.date_import, '%d/%m/%Y %H:%M:%S') END AS ImportDate,
+    CAST(f.attributes.id_esek AS BIGINT) AS BusinessId,
+    trim(f.attributes.ms_bayit, ' ') AS HouseNumber,
+    trim(f.attributes.ms_mezahe_machzik_rashi, ' ') AS MainOwnerId,
+    trim(f.attributes.shem_machzik_rashi, ' ') AS MainOwnerName,
+    trim(f.attributes.shem_rechov, ' ') AS StreetName,
+    CAST(f.attributes.shetach AS DOUBLE) AS Area,
+    trim(f.attributes.shimush, ' ') AS Usage,
+    TRY_CAST(f.attributes.sw_taun_rishui AS INTEGER) AS RequiresLicense,
+    CASE WHEN f.attributes.tr_hakama <> 0 THEN CAST(epoch_ms(f.attributes.tr_hakama) AS DATE) END AS EstablishmentDate,
+    CAST(f.attributes.x_coord AS DOUBLE) AS XCoordinate,
+    CAST(f.attributes.y_coord AS DOUBLE) AS YCoordinate,
+    CAST(f.geometry.x AS DOUBLE) AS GeometryX,
+    CAST(f.geometry.y AS DOUBLE) AS GeometryY
+  FROM records
+),
+data_records AS (
+  SELECT * FROM typed_records
+  WHERE ImportDate IS NOT NULL OR HouseNumber IS NOT NULL OR MainOwnerName IS NOT NULL
+     OR StreetName IS NOT NULL OR Area IS NOT NULL OR Usage IS NOT NULL
+     OR RequiresLicense IS NOT NULL OR EstablishmentDate IS NOT NULL
+     OR XCoordinate IS NOT NULL OR YCoordinate IS NOT NULL
+     OR GeometryX IS NOT NULL OR GeometryY IS NOT NULL
+),
+clean_businesses AS (
+  SELECT * EXCLUDE (page_id, rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY BusinessId ORDER BY ImportDate DESC NULLS LAST, ObjectId DESC NULLS LAST) AS rn
+    FROM data_records)
+  WHERE rn = 1
+)"""
+
+# Closed street days for 2023 by brute-force day expansion.
+_STREET_DAYS_CTE = r"""
+counting AS (
+  SELECT StreetClosureId, FromStreetName, ToStreetName,
+         CAST(greatest(ClosureStartTimestamp, TIMESTAMP '2023-01-01 00:00:00') AS DATE) AS d1,
+         CAST(least(ClosureEndTimestamp, TIMESTAMP '2023-12-31 00:00:00') AS DATE) AS d2
+  FROM clean_closures
+  WHERE ClosureStartTimestamp IS NOT NULL
+    AND ClosureEndTimestamp >= TIMESTAMP '2023-01-01 00:00:00'
+    AND ClosureStartTimestamp <= TIMESTAMP '2023-12-31 00:00:00'
+),
+ends AS (
+  SELECT StreetClosureId, FromStreetName AS StreetName, d1, d2 FROM counting
+  UNION
+  SELECT StreetClosureId, ToStreetName AS StreetName, d1, d2 FROM counting
+),
+kept AS (
+  SELECT StreetClosureId, StreetName, d1, d2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY StreetClosureId, StreetName ORDER BY d1, d2) AS rn FROM ends)
+  WHERE rn = 1
+),
+street_days AS (
+  SELECT StreetName,
+         CAST(unnest(generate_series(CAST(least(d1, d2) AS TIMESTAMP), CAST(greatest(d1, d2) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS ClosureDate
+  FROM kept
+)"""
+
+_BUSINESS_TOTALS_CTE = r"""
+street_counts AS (
+  SELECT StreetName, count(DISTINCT ClosureDate) AS days FROM street_days GROUP BY StreetName
+),
+business_totals AS (
+  SELECT b.BusinessId, b.StreetName, b.Area,
+         CAST(s.days AS BIGINT) AS CompensatedDays,
+         s.days * least(b.Area * 100.0, 10000.0) AS TotalCompensation
+  FROM clean_businesses b JOIN street_counts s ON b.StreetName = s.StreetName
+)"""
+
+CLEAN_CLOSURES_SQL = f"WITH {_CLEAN_CLOSURES_CTE}\nSELECT * FROM clean_closures"
+
+INVERTED_CLOSURES_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}
+SELECT * FROM clean_closures WHERE ClosureEndTimestamp < ClosureStartTimestamp"""
+
+CLEAN_BUSINESSES_SQL = f"WITH {_CLEAN_BUSINESSES_CTE}\nSELECT * FROM clean_businesses"
+
+STREET_CLOSURE_DAYS_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}
+SELECT StreetName, ClosureDate, CAST(count(*) AS BIGINT) AS ClosureCount
+FROM street_days GROUP BY StreetName, ClosureDate"""
+
+STREET_CLOSED_DAY_COUNTS_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}
+SELECT StreetName, CAST(count(DISTINCT ClosureDate) AS BIGINT) AS ClosedDays,
+       min(ClosureDate) AS FirstDay, max(ClosureDate) AS LastDay
+FROM street_days GROUP BY StreetName"""
+
+DAILY_BUSINESS_COMPENSATION_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}, {_CLEAN_BUSINESSES_CTE}
+SELECT DISTINCT b.BusinessId, b.StreetName, b.Area, d.ClosureDate,
+       least(b.Area * 100.0, 10000.0) AS DailyCompensation
+FROM clean_businesses b JOIN street_days d ON b.StreetName = d.StreetName"""
+
+BUSINESS_COMPENSATION_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}, {_CLEAN_BUSINESSES_CTE},
+{_BUSINESS_TOTALS_CTE}
+SELECT BusinessId, StreetName, Area, CompensatedDays, TotalCompensation,
+       CASE WHEN Area > 0 THEN TotalCompensation / Area END AS CostPerArea,
+       TotalCompensation / CompensatedDays AS AverageDailyCompensation
+FROM business_totals"""
+
+STREET_COMPENSATION_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}, {_CLEAN_BUSINESSES_CTE},
+{_BUSINESS_TOTALS_CTE}
+SELECT StreetName,
+       CAST(count(DISTINCT BusinessId) AS BIGINT) AS AffectedBusinesses,
+       sum(Area) AS TotalBusinessArea,
+       CAST(sum(CompensatedDays) AS BIGINT) AS CompensatedBusinessDays,
+       sum(TotalCompensation) AS TotalCompensation,
+       CASE WHEN sum(Area) > 0 THEN sum(TotalCompensation) / sum(Area) END AS CostPerArea,
+       CASE WHEN count(DISTINCT BusinessId) > 0
+            THEN sum(TotalCompensation) / count(DISTINCT BusinessId) END AS AverageCompensationPerBusiness
+FROM business_totals GROUP BY StreetName"""
+
+BUSINESS_DAILY_RATES_SQL = f"""WITH {_CLEAN_BUSINESSES_CTE}
+SELECT BusinessId, StreetName, Area, least(Area * 100.0, 10000.0) AS DailyCompensation,
+       least(Area * 100.0, 10000.0) = 10000.0 AS AtCap
+FROM clean_businesses"""
