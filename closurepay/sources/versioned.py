@@ -1,0 +1,56 @@
+"""A table replaced atomically by writing whole new versions.
+
+Plain Parquet has no MERGE and cannot overwrite a path it is reading. A
+versioned table keeps each version in its own folder (``v=<n>``) and marks it
+committed with an empty ``_committed/<n>`` file only after the version is fully
+written; readers see the highest committed version. A writer that dies midway
+leaves an uncommitted folder that the next commit of the same number simply
+overwrites, so replays are idempotent. Earlier versions stay as history.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker_dir(self):
+        return self._Path(f"{self.root}/_committed")
+
+    def versions(self) -> list[int]:
+        d = self._marker_dir()
+        if not self._fs.exists(d):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d)
+                      if s.getPath().getName().isdigit())
+
+    def latest_version(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.format(self.fmt).load(self.path(version))
+
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the given (or next) version and mark it committed."""
+        if version is None:
+            last = self.latest_version()
+            version = 0 if last is None else last + 1
+        df.write.format(self.fmt).mode("overwrite").save(self.path(version))
+        self._fs.mkdirs(self._marker_dir())
+        self._fs.create(self._Path(f"{self.root}/_committed/{version}"), True).close()
+        return version
