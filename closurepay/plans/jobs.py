@@ -26,7 +26,7 @@ from closurepay.operators.compensation import (
     Policy,
 )
 from closurepay.functions.money import capped_amount
-from closurepay.operators import intervals
+from closurepay.operators import area, forecast, graph, intervals, sketches
 from closurepay.operators.ordering import global_rank
 
 
@@ -425,3 +425,67 @@ def paid_before_establishment(spark: SparkSession, base: str) -> DataFrame:
     return per_firm.select(
         "BusinessId", "EstablishmentDate", "DaysBefore",
         (F.col("DaysBefore") * F.col("daily")).alias("AmountBefore"))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_affected_businesses(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct affected businesses per street from mergeable sketches."""
+    return sketches.approx_distinct_per_group(
+        _business_totals(spark, base), "StreetName", "BusinessId", "ApproxBusinesses")
+
+
+def approx_compensated_days_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and upper quantiles of compensated days per affected business."""
+    return sketches.approx_quantiles(_business_totals(spark, base), "CompensatedDays",
+                                     [0.5, 0.9, 0.99], "Days")
+
+
+def approx_top_closed_streets(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 streets most often named by clean closures, all years."""
+    mentions = _clean_closures(spark, base).select(
+        F.explode(F.array_distinct(F.array("FromStreetName", "ToStreetName"))).alias("StreetName"))
+    return sketches.top_counts(mentions, "StreetName", 20, "ApproxCount")
+
+
+def connected_closed_streets(spark: SparkSession, base: str) -> DataFrame:
+    """Street networks linked by 2023 closures that span two streets."""
+    clean = _clean_closures(spark, base)
+    counted = _counting_rows(intervals.policy_closures(clean, asdict(STANDARD_2023)))
+    vertices = counted.select(F.explode(F.array("FromStreetName", "ToStreetName")).alias("v"))
+    edges = counted.filter(F.col("FromStreetName") != F.col("ToStreetName")) \
+        .select(F.col("FromStreetName").alias("src"), F.col("ToStreetName").alias("dst"))
+    labels = graph.connected_components(vertices, edges)
+    sizes = labels.groupBy("c").agg(F.count("*").alias("ComponentSize"))
+    return labels.join(sizes, "c").select(
+        F.col("v").alias("StreetName"), F.col("c").alias("Component"), "ComponentSize")
+
+
+def _counting_rows(paired: DataFrame) -> DataFrame:
+    """Counting closures that keep their range for at least one of their
+    streets under the one-range-per-permit-and-street rule."""
+    first = F.to_date(F.greatest(F.col("ClosureStartTimestamp"), F.col("_period_start_ts")))
+    second = F.to_date(F.least(F.col("ClosureEndTimestamp"), F.col("_period_end_ts")))
+    rows = paired.select("StreetClosureId", "FromStreetName", "ToStreetName",
+                         first.alias("first"), second.alias("second"))
+    kept = intervals.counted_ranges(intervals.clamped_ranges(paired)).select(
+        F.col("StreetClosureId").alias("_id"), F.col("StreetName").alias("_street"),
+        F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
+    lo, hi = F.least("first", "second"), F.greatest("first", "second")
+
+    def survives(street: str) -> DataFrame:
+        cond = (F.col("StreetClosureId").eqNullSafe(F.col("_id"))) & (F.col(street) == F.col("_street")) \
+            & (lo == F.col("_lo")) & (hi == F.col("_hi"))
+        return rows.join(kept, cond, "left_semi")
+
+    return survives("FromStreetName").unionByName(survives("ToStreetName")).distinct()
+
+
+def estimate_missing_area(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated floor area for current businesses of unknown area."""
+    return area.estimate_missing_area(_clean_businesses(spark, base))
+
+
+def forecast_closure_days(spark: SparkSession, base: str) -> DataFrame:
+    """Next year's closed days per street from past closure history."""
+    return forecast.forecast_closed_days(_clean_closures(spark, base))
