@@ -162,3 +162,334 @@ BUSINESS_DAILY_RATES_SQL = f"""WITH {_CLEAN_BUSINESSES_CTE}
 SELECT BusinessId, StreetName, Area, least(Area * 100.0, 10000.0) AS DailyCompensation,
        least(Area * 100.0, 10000.0) = 10000.0 AS AtCap
 FROM clean_businesses"""
+
+
+# ---------------------------------------------------------------- policies
+
+def _policy_relation(period_start: str, period_end: str, include_last_day: bool, null_area: str,
+                     inverted: str, repeated_ids: str, policy_id: int = 1) -> str:
+    return (f"(SELECT {policy_id}::BIGINT AS policy_id, DATE '{period_start}' AS period_start, "
+            f"DATE '{period_end}' AS period_end, 100.0::DOUBLE AS daily_rate, 10000.0::DOUBLE AS daily_cap, "
+            f"{str(include_last_day).upper()} AS include_last_day, '{null_area}' AS null_area, "
+            f"'{inverted}' AS inverted, '{repeated_ids}' AS repeated_ids)")
+
+
+def _policy_business_sql(policies: str, with_policy: bool) -> str:
+    """Business compensation for every policy row of ``policies``."""
+    pid = "policy_id, " if with_policy else ""
+    return f"""WITH {_CLEAN_CLOSURES_CTE}, {_CLEAN_BUSINESSES_CTE},
+policies AS (SELECT * FROM {policies}),
+pcounting AS (
+  SELECT p.policy_id, p.repeated_ids, c.StreetClosureId, c.FromStreetName, c.ToStreetName,
+         CAST(greatest(c.ClosureStartTimestamp, CAST(p.period_start AS TIMESTAMP)) AS DATE) AS d1,
+         CAST(least(c.ClosureEndTimestamp, CAST(p.period_end AS TIMESTAMP)) AS DATE) AS d2,
+         row_number() OVER () AS rid
+  FROM clean_closures c, policies p
+  WHERE c.ClosureStartTimestamp IS NOT NULL
+    AND c.ClosureEndTimestamp >= CAST(p.period_start AS TIMESTAMP)
+    AND (c.ClosureStartTimestamp <= CAST(p.period_end AS TIMESTAMP)
+         OR (p.include_last_day AND c.ClosureStartTimestamp < CAST(p.period_end AS TIMESTAMP) + INTERVAL 1 DAY))
+    AND NOT (p.inverted = 'drop' AND c.ClosureEndTimestamp < c.ClosureStartTimestamp)
+),
+pends AS (
+  SELECT policy_id, repeated_ids, rid, StreetClosureId, FromStreetName AS StreetName, d1, d2 FROM pcounting
+  UNION
+  SELECT policy_id, repeated_ids, rid, StreetClosureId, ToStreetName AS StreetName, d1, d2 FROM pcounting
+),
+pkept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_id, StreetClosureId, StreetName ORDER BY d1, d2) AS rn
+    FROM pends)
+  WHERE repeated_ids = 'keep_all' OR rn = 1
+),
+pdays AS (
+  SELECT DISTINCT policy_id, StreetName,
+         CAST(unnest(generate_series(CAST(least(d1, d2) AS TIMESTAMP), CAST(greatest(d1, d2) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS ClosureDate
+  FROM pkept
+),
+pcounts AS (SELECT policy_id, StreetName, count(*) AS days FROM pdays GROUP BY ALL),
+ptotals AS (
+  SELECT s.policy_id, b.BusinessId, b.StreetName, b.Area, CAST(s.days AS BIGINT) AS CompensatedDays,
+         s.days * CASE WHEN p.null_area = 'null' AND (b.Area IS NULL OR isnan(b.Area)) THEN NULL
+                       ELSE least(b.Area * p.daily_rate, p.daily_cap) END AS TotalCompensation
+  FROM clean_businesses b JOIN pcounts s ON b.StreetName = s.StreetName
+  JOIN policies p ON p.policy_id = s.policy_id
+)
+SELECT {pid}BusinessId, StreetName, Area, CompensatedDays, TotalCompensation,
+       CASE WHEN Area > 0 THEN TotalCompensation / Area END AS CostPerArea,
+       TotalCompensation / CompensatedDays AS AverageDailyCompensation
+FROM ptotals"""
+
+
+COMPENSATION_INCLUDE_LAST_DAY_SQL = _policy_business_sql(
+    _policy_relation("2023-01-01", "2023-12-31", True, "cap", "pay", "one"), False)
+COMPENSATION_UNPAID_NULL_AREA_SQL = _policy_business_sql(
+    _policy_relation("2023-01-01", "2023-12-31", False, "null", "pay", "one"), False)
+COMPENSATION_DROP_INVERTED_SQL = _policy_business_sql(
+    _policy_relation("2023-01-01", "2023-12-31", False, "cap", "drop", "one"), False)
+COMPENSATION_KEEP_REPEATED_IDS_SQL = _policy_business_sql(
+    _policy_relation("2023-01-01", "2023-12-31", False, "cap", "pay", "keep_all"), False)
+COMPENSATION_BY_POLICY_SQL = _policy_business_sql("compensation_policies", True)
+
+STREET_COMPENSATION_BY_POLICY_SQL = f"""WITH per_business AS ({COMPENSATION_BY_POLICY_SQL})
+SELECT policy_id, StreetName,
+       CAST(count(DISTINCT BusinessId) AS BIGINT) AS AffectedBusinesses,
+       sum(Area) AS TotalBusinessArea,
+       CAST(sum(CompensatedDays) AS BIGINT) AS CompensatedBusinessDays,
+       sum(TotalCompensation) AS TotalCompensation,
+       CASE WHEN sum(Area) > 0 THEN sum(TotalCompensation) / sum(Area) END AS CostPerArea,
+       CASE WHEN count(DISTINCT BusinessId) > 0
+            THEN sum(TotalCompensation) / count(DISTINCT BusinessId) END AS AverageCompensationPerBusiness
+FROM per_business GROUP BY policy_id, StreetName"""
+
+STREET_COMPENSATION_CHANGE_SQL = f"""WITH s AS ({STREET_COMPENSATION_BY_POLICY_SQL})
+SELECT StreetName,
+       max(CASE WHEN policy_id = 3 THEN TotalCompensation END) AS Total2022,
+       max(CASE WHEN policy_id = 1 THEN TotalCompensation END) AS Total2023,
+       coalesce(max(CASE WHEN policy_id = 1 THEN TotalCompensation END), 0)
+         - coalesce(max(CASE WHEN policy_id = 3 THEN TotalCompensation END), 0) AS Change
+FROM s WHERE policy_id IN (1, 3) GROUP BY StreetName"""
+
+# ---------------------------------------------------------------- reports
+
+_DAILY_CTE = r"""
+daily AS (
+  SELECT DISTINCT b.BusinessId, b.StreetName, b.Area, d.ClosureDate,
+         least(b.Area * 100.0, 10000.0) AS DailyCompensation, b.EstablishmentDate
+  FROM clean_businesses b JOIN street_days d ON b.StreetName = d.StreetName
+),
+day_counts AS (
+  SELECT StreetName, ClosureDate, count(*) AS ClosureCount FROM street_days GROUP BY ALL
+)"""
+
+_ALL_CTES = f"{_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}, {_CLEAN_BUSINESSES_CTE}, {_BUSINESS_TOTALS_CTE}, {_DAILY_CTE}"
+
+DAILY_PAYOUT_CALENDAR_SQL = f"""WITH {_ALL_CTES}
+SELECT ClosureDate, CAST(count(*) AS BIGINT) AS AffectedBusinesses, sum(DailyCompensation) AS Amount
+FROM daily GROUP BY ClosureDate"""
+
+MONTHLY_BUSINESS_COMPENSATION_SQL = f"""WITH {_ALL_CTES}
+SELECT BusinessId, CAST(date_trunc('month', ClosureDate) AS DATE) AS Month,
+       CAST(count(*) AS BIGINT) AS Days, sum(DailyCompensation) AS Amount
+FROM daily GROUP BY ALL"""
+
+MONTHLY_STREET_CLOSED_DAYS_SQL = f"""WITH {_ALL_CTES}
+SELECT StreetName, CAST(date_trunc('month', ClosureDate) AS DATE) AS Month,
+       CAST(count(DISTINCT ClosureDate) AS BIGINT) AS ClosedDays
+FROM street_days GROUP BY ALL"""
+
+DAILY_CLOSED_STREET_COUNTS_SQL = f"""WITH {_ALL_CTES}
+SELECT ClosureDate, CAST(count(DISTINCT StreetName) AS BIGINT) AS ClosedStreets,
+       CAST(sum(ClosureCount) AS BIGINT) AS Closures
+FROM day_counts GROUP BY ClosureDate"""
+
+CUMULATIVE_STREET_COMPENSATION_SQL = f"""WITH {_ALL_CTES},
+per_day AS (SELECT StreetName, ClosureDate, sum(DailyCompensation) AS DayAmount FROM daily GROUP BY ALL)
+SELECT StreetName, ClosureDate, DayAmount,
+       sum(DayAmount) OVER (PARTITION BY StreetName ORDER BY ClosureDate
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS CumulativeAmount
+FROM per_day"""
+
+OVERLAPPING_CLOSURE_DAYS_SQL = f"""WITH {_ALL_CTES}
+SELECT d.BusinessId, CAST(count(*) AS BIGINT) AS OverlapDays,
+       CAST(sum(c.ClosureCount - 1) AS BIGINT) AS ExtraClosureDays,
+       sum(c.ClosureCount - 1) * any_value(d.DailyCompensation) AS AmountAvoided
+FROM daily d JOIN day_counts c ON d.StreetName = c.StreetName AND d.ClosureDate = c.ClosureDate
+WHERE c.ClosureCount >= 2
+GROUP BY d.BusinessId"""
+
+PAID_BEFORE_ESTABLISHMENT_SQL = f"""WITH {_ALL_CTES}
+SELECT BusinessId, any_value(EstablishmentDate) AS EstablishmentDate,
+       CAST(count(*) AS BIGINT) AS DaysBefore, sum(DailyCompensation) AS AmountBefore
+FROM daily WHERE EstablishmentDate IS NOT NULL AND ClosureDate < EstablishmentDate
+GROUP BY BusinessId"""
+
+CLOSED_STREETS_WITHOUT_BUSINESSES_SQL = f"""WITH {_ALL_CTES}
+SELECT StreetName, CAST(count(DISTINCT ClosureDate) AS BIGINT) AS ClosedDays
+FROM street_days
+WHERE StreetName NOT IN (SELECT StreetName FROM clean_businesses WHERE StreetName IS NOT NULL)
+GROUP BY StreetName"""
+
+COMPENSATION_BY_USAGE_SQL = f"""WITH {_ALL_CTES}
+SELECT b.Usage, CAST(count(*) AS BIGINT) AS Businesses, CAST(sum(t.CompensatedDays) AS BIGINT) AS Days,
+       sum(t.TotalCompensation) AS Total
+FROM business_totals t JOIN clean_businesses b ON t.BusinessId IS NOT DISTINCT FROM b.BusinessId
+GROUP BY b.Usage"""
+
+COMPENSATION_BY_OWNER_SQL = f"""WITH {_ALL_CTES}
+SELECT b.MainOwnerId, CAST(count(*) AS BIGINT) AS Businesses, CAST(sum(t.CompensatedDays) AS BIGINT) AS Days,
+       sum(t.TotalCompensation) AS Total,
+       coalesce(list_sort(list_distinct(list(b.MainOwnerName) FILTER (WHERE b.MainOwnerName IS NOT NULL))),
+                []) AS Names
+FROM business_totals t JOIN clean_businesses b ON t.BusinessId IS NOT DISTINCT FROM b.BusinessId
+WHERE b.MainOwnerId IS NOT NULL AND b.MainOwnerId <> ''
+GROUP BY b.MainOwnerId"""
+
+RECONCILE_GOLD_TOTALS_SQL = f"""WITH {_ALL_CTES},
+streets AS (
+  SELECT StreetName, sum(TotalCompensation) AS t, sum(CompensatedDays) AS d FROM business_totals GROUP BY 1),
+b AS (SELECT count(*) AS n, sum(TotalCompensation) AS t, CAST(sum(CompensatedDays) AS BIGINT) AS d FROM business_totals),
+s AS (SELECT count(*) AS n, sum(t) AS t, CAST(sum(d) AS BIGINT) AS d FROM streets)
+SELECT CAST(b.n AS BIGINT) AS BusinessRows, CAST(s.n AS BIGINT) AS StreetRows, b.t AS BusinessTotal,
+       s.t AS StreetTotal, b.d AS BusinessDays, s.d AS StreetDays,
+       b.d = s.d AND abs(b.t - s.t) <= 1e-9 * greatest(abs(b.t), abs(s.t)) AS Consistent
+FROM b, s"""
+
+# Outer Unicode white space: ASCII space characters, separators (U+00A0 and
+# the other Zs, U+2028, U+2029) and U+0085.
+_OUTER_WS = r"'^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$'"
+
+UNMATCHED_BUSINESSES_SQL = f"""WITH {_ALL_CTES},
+closed AS (SELECT DISTINCT StreetName FROM street_days),
+forms AS (SELECT DISTINCT lower(regexp_replace(StreetName, {_OUTER_WS}, '', 'g')) AS f FROM closed)
+SELECT b.BusinessId, b.StreetName,
+       CASE WHEN b.StreetName IS NULL OR b.StreetName = '' THEN 'no_street'
+            WHEN lower(regexp_replace(b.StreetName, {_OUTER_WS}, '', 'g')) IN (SELECT f FROM forms) THEN 'spelling'
+            ELSE 'not_closed' END AS Reason
+FROM clean_businesses b
+WHERE b.StreetName IS NULL OR b.StreetName NOT IN (SELECT StreetName FROM closed)"""
+
+INCOMPLETE_CLOSURES_SQL = f"""WITH {_CLEAN_CLOSURES_CTE.replace('FROM closure_records', ', ID AS raw_id, source_file FROM closure_records', 1)}
+SELECT raw_id AS ID, source_file,
+       concat_ws(',', CASE WHEN FromStreetCode IS NULL THEN 'FromStreetCode' END,
+                      CASE WHEN FromStreetName IS NULL THEN 'FromStreetName' END,
+                      CASE WHEN ToStreetCode IS NULL THEN 'ToStreetCode' END,
+                      CASE WHEN ToStreetName IS NULL THEN 'ToStreetName' END) AS missing
+FROM typed_closures
+WHERE FromStreetCode IS NULL OR FromStreetName IS NULL OR ToStreetCode IS NULL OR ToStreetName IS NULL"""
+
+LATE_CLOSURE_RECORDS_SQL = f"""WITH {_CLEAN_CLOSURES_CTE.replace('FROM closure_records', ', ID AS raw_id, source_file, ingested_at FROM closure_records', 1)}
+SELECT raw_id AS ID, source_file, ingested_at, ClosureEndTimestamp,
+       CAST(date_diff('day', CAST(ClosureEndTimestamp AS DATE), CAST(ingested_at AS DATE)) AS INTEGER) AS days_late
+FROM clean_closures WHERE ingested_at > ClosureEndTimestamp"""
+
+DUPLICATE_CLOSURE_RECORDS_SQL = r"""
+SELECT ID, id_rechov, me_k_rechov, me_shem_rechov, ad_k_rechov, ad_shem_rechov, tr_from, tr_to, k_sug, t_sug,
+       k_sgira, shaot, sw_laila, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS files, min(ingested_at) AS first_ingested_at
+FROM closure_records
+GROUP BY ALL HAVING count(*) > 1"""
+
+CLOSURE_DURATION_BY_TYPE_SQL = f"""WITH {_CLEAN_CLOSURES_CTE},
+h AS (SELECT ClosureTypeId, epoch(ClosureEndTimestamp - ClosureStartTimestamp) / 3600.0 AS hours
+      FROM clean_closures
+      WHERE ClosureStartTimestamp IS NOT NULL AND ClosureEndTimestamp IS NOT NULL
+        AND ClosureEndTimestamp >= ClosureStartTimestamp)
+SELECT ClosureTypeId, CAST(count(*) AS BIGINT) AS Closures, sum(hours) AS TotalHours, avg(hours) AS AvgHours,
+       max(hours) AS MaxHours
+FROM h GROUP BY ClosureTypeId"""
+
+CLOSURE_PERMIT_SUMMARY_SQL = f"""WITH {_CLEAN_CLOSURES_CTE},
+names AS (SELECT StreetClosureId, FromStreetName AS n FROM clean_closures
+          UNION SELECT StreetClosureId, ToStreetName FROM clean_closures)
+SELECT c.StreetClosureId, CAST(count(*) AS BIGINT) AS Rows,
+       (SELECT list_sort(list(n)) FROM names WHERE names.StreetClosureId = c.StreetClosureId) AS Streets,
+       min(ClosureStartTimestamp) AS FirstStart, max(ClosureEndTimestamp) AS LastEnd
+FROM clean_closures c WHERE c.StreetClosureId IS NOT NULL GROUP BY c.StreetClosureId"""
+
+STREET_CODE_NAME_CONFLICTS_SQL = f"""WITH {_CLEAN_CLOSURES_CTE},
+ends AS (SELECT FromStreetCode AS code, FromStreetName AS name FROM clean_closures
+         UNION ALL SELECT ToStreetCode, ToStreetName FROM clean_closures)
+SELECT code AS StreetCode, list_sort(list(DISTINCT name)) AS names, CAST(count(*) AS BIGINT) AS uses
+FROM ends WHERE code IS NOT NULL AND name IS NOT NULL
+GROUP BY code HAVING count(DISTINCT name) > 1"""
+
+RAW_ROW_COUNTS_SQL = f"""WITH {_CLEAN_BUSINESSES_CTE}
+SELECT 'raw_closures' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM closure_records
+UNION ALL SELECT 'raw_business_documents', count(*) FROM business_pages WHERE features IS NOT NULL
+UNION ALL SELECT 'clean_businesses', count(*) FROM clean_businesses"""
+
+FAILED_REGISTER_PAGES_SQL = r"""
+SELECT page_id, source_file, fetched_at, error.code AS error_code, error.message AS error_message
+FROM business_pages WHERE features IS NULL OR error IS NOT NULL"""
+
+EMPTY_BUSINESS_RECORDS_SQL = f"""WITH {_CLEAN_BUSINESSES_CTE}
+SELECT page_id, ObjectId AS OBJECTID, BusinessId AS id_esek FROM typed_records
+WHERE NOT (ImportDate IS NOT NULL OR HouseNumber IS NOT NULL OR MainOwnerName IS NOT NULL
+     OR StreetName IS NOT NULL OR Area IS NOT NULL OR Usage IS NOT NULL
+     OR RequiresLicense IS NOT NULL OR EstablishmentDate IS NOT NULL
+     OR XCoordinate IS NOT NULL OR YCoordinate IS NOT NULL
+     OR GeometryX IS NOT NULL OR GeometryY IS NOT NULL)"""
+
+SUPERSEDED_BUSINESS_VERSIONS_SQL = f"""WITH {_CLEAN_BUSINESSES_CTE}
+SELECT d.page_id, d.ObjectId, d.BusinessId, d.ImportDate, k.ObjectId AS KeptObjectId,
+       coalesce(d.ImportDate = k.ImportDate, FALSE) AS SameImportDate
+FROM data_records d JOIN clean_businesses k ON d.BusinessId IS NOT DISTINCT FROM k.BusinessId
+WHERE d.ObjectId IS DISTINCT FROM k.ObjectId"""
+
+BUSINESS_STREET_CHANGES_SQL = f"""WITH {_CLEAN_BUSINESSES_CTE}
+SELECT d.BusinessId, any_value(k.StreetName) AS CurrentStreet,
+       list_sort(list(DISTINCT d.StreetName) FILTER (WHERE d.StreetName IS NOT NULL)) AS Streets,
+       CAST(count(DISTINCT d.ObjectId) AS BIGINT) AS Versions
+FROM data_records d LEFT JOIN clean_businesses k ON d.BusinessId = k.BusinessId
+WHERE d.BusinessId IS NOT NULL
+GROUP BY d.BusinessId HAVING count(DISTINCT d.StreetName) > 1"""
+
+REGISTER_COMPLETENESS_CHECK_SQL = r"""
+WITH recs AS (SELECT unnest(features) AS f FROM business_pages),
+last_good AS (SELECT coalesce(exceededTransferLimit, FALSE) AS more FROM business_pages
+              WHERE NOT (features IS NULL OR error IS NOT NULL) ORDER BY page_id DESC LIMIT 1),
+t AS (
+  SELECT (SELECT count(*) FROM business_pages) AS Pages,
+         (SELECT count(*) FROM business_pages WHERE features IS NULL OR error IS NOT NULL) AS FailedPages,
+         (SELECT count(*) FROM business_pages WHERE len(features) = 0) AS EmptyPages,
+         (SELECT count(*) FROM recs) AS Records,
+         (SELECT count(DISTINCT f.attributes.OBJECTID) FROM recs) AS DistinctObjectIds,
+         coalesce((SELECT more FROM last_good), FALSE) AS LastPageHasMore)
+SELECT CAST(Pages AS BIGINT) AS Pages, CAST(FailedPages AS BIGINT) AS FailedPages,
+       CAST(EmptyPages AS BIGINT) AS EmptyPages, CAST(Records AS BIGINT) AS Records,
+       CAST(DistinctObjectIds AS BIGINT) AS DistinctObjectIds, LastPageHasMore,
+       FailedPages = 0 AND NOT LastPageHasMore AS Complete
+FROM t"""
+
+RAW_CLOSURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - count({c}) AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE trim({c}, ' ') = '') AS BIGINT) AS blank_count,
+       CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, CAST(max(length({c})) AS INTEGER) AS max_length
+FROM closure_records"""
+    for c in ("ID", "id_rechov", "me_k_rechov", "me_shem_rechov", "ad_k_rechov", "ad_shem_rechov",
+              "tr_from", "tr_to", "k_sug", "t_sug", "k_sgira", "shaot", "sw_laila"))
+
+STREET_NAME_VARIANTS_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_CLEAN_BUSINESSES_CTE},
+names AS (
+  SELECT FromStreetName AS name, 1 AS c, 0 AS b FROM clean_closures
+  UNION ALL SELECT ToStreetName, 1, 0 FROM clean_closures
+  UNION ALL SELECT StreetName, 0, 1 FROM clean_businesses WHERE StreetName IS NOT NULL),
+per_name AS (SELECT name, sum(c) AS c, sum(b) AS b FROM names GROUP BY name),
+normal AS (SELECT *, lower(regexp_replace(name, {_OUTER_WS}, '', 'g')) AS normalized_name FROM per_name)
+SELECT normalized_name, CAST(count(*) AS BIGINT) AS variants, list_sort(list(name)) AS forms,
+       CAST(sum(c) AS BIGINT) AS closure_uses, CAST(sum(b) AS BIGINT) AS business_uses
+FROM normal WHERE normalized_name <> '' GROUP BY normalized_name HAVING count(*) >= 2"""
+
+REPEATED_REGISTER_RECORDS_SQL = r"""
+WITH recs AS (SELECT page_id, unnest(features) AS f FROM business_pages)
+SELECT f.attributes.OBJECTID AS OBJECTID, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT page_id) AS BIGINT) AS pages,
+       count(DISTINCT CAST(f AS VARCHAR)) = 1 AS identical
+FROM recs WHERE f.attributes.OBJECTID IS NOT NULL
+GROUP BY f.attributes.OBJECTID HAVING count(*) > 1"""
+
+CONFLICTING_CLOSURE_IDS_SQL = f"""WITH {_CLEAN_CLOSURES_CTE}, {_STREET_DAYS_CTE}
+SELECT StreetClosureId, StreetName, CAST(count(DISTINCT (d1, d2)) AS BIGINT) AS Ranges,
+       min(struct_pack(a := d1, b := d2)).a AS KeptFirst, min(struct_pack(a := d1, b := d2)).b AS KeptSecond
+FROM ends GROUP BY StreetClosureId, StreetName HAVING count(DISTINCT (d1, d2)) > 1"""
+
+RANKED_BUSINESS_COMPENSATION_SQL = f"""WITH b AS ({BUSINESS_COMPENSATION_SQL})
+SELECT *, row_number() OVER (ORDER BY TotalCompensation DESC NULLS LAST, BusinessId ASC NULLS LAST) AS Rank
+FROM b"""
+
+RANKED_STREET_COMPENSATION_SQL = f"""WITH s AS ({STREET_COMPENSATION_SQL})
+SELECT *, row_number() OVER (ORDER BY TotalCompensation DESC NULLS LAST, StreetName ASC) AS Rank FROM s"""
+
+QUARANTINE_UNPARSEABLE_CLOSURES_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT ID, source_file, '{c}' AS field, {c} AS raw_value FROM closure_records
+WHERE {c} IS NOT NULL AND trim({c}, ' ') <> ''
+  AND NOT (regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') AND TRY_CAST(trim({c}, ' ') AS INTEGER) IS NOT NULL)"""
+     for c in ("ID", "id_rechov", "me_k_rechov", "ad_k_rechov", "k_sug", "k_sgira")]
+    + [f"""SELECT ID, source_file, '{c}' AS field, {c} AS raw_value FROM closure_records
+WHERE {c} IS NOT NULL AND trim({c}, ' ') <> ''
+  AND NOT coalesce(regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}')
+                   AND try_strptime({c}, '%d/%m/%Y %H:%M') IS NOT NULL, FALSE)"""
+       for c in ("tr_from", "tr_to")])
