@@ -22,7 +22,7 @@ MIN_PEERS = 5
 ACCURACY = 10_000
 
 
-def known_area(df: DataFrame):
+def known_area(df: DataFrame | None = None):
     a = F.col("Area")
     return a.isNotNull() & ~F.isnan(a) & (a > 0)
 
