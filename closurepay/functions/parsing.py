@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Shapes accepted for closure bounds (dd/MM/yyyy H:mm) and register import
 # times (dd/MM/yyyy HH:mm:ss).
-CLOSURE_TIMESTAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{1,2}):(\d{2})$"
-IMPORT_TIMESTAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+CLOSURE_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+IMPORT_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 MILLIS_PER_DAY = 86_400_000
@@ -57,24 +57,31 @@ def null_if_text(c: Column, sentinel: str = "0") -> Column:
     return F.when(c == F.lit(sentinel), F.lit(None).cast("string")).otherwise(c)
 
 
-def _timestamp_from_groups(c: Column, pattern: str, with_seconds: bool) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
+def _timestamp_from_parts(c: Column, pattern: str, with_seconds: bool) -> Column:
+    """Once ``c`` has the checked shape, its fields sit at fixed offsets (only
+    the hour may have one or two digits), so plain substrings extract them;
+    ``try_make_timestamp_ntz`` then rejects impossible dates and times."""
+    def num(x: Column) -> Column:
+        return x.try_cast("int")
 
-    seconds = part(6) if with_seconds else F.lit(0)
-    built = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), seconds)
+    clock = F.substring(c, 12, 8)
+    hour = F.substring_index(clock, ":", 1)
+    minute = F.substring(F.substring_index(clock, ":", 2), -2, 2)
+    seconds = num(F.substring(clock, -2, 2)) if with_seconds else F.lit(0)
+    built = F.try_make_timestamp_ntz(num(F.substring(c, 7, 4)), num(F.substring(c, 4, 2)),
+                                     num(F.substring(c, 1, 2)), num(hour), num(minute), seconds)
     return F.when(c.rlike(pattern), built)
 
 
 def closure_timestamp(c: Column | str) -> Column:
     """Parse 'dd/MM/yyyy H:mm' into timestamp_ntz; other shapes and impossible
     dates or times ('31/02/2023 7:05', '1/2/2023 7:05') give NULL."""
-    return _timestamp_from_groups(_col(c), CLOSURE_TIMESTAMP_PATTERN, with_seconds=False)
+    return _timestamp_from_parts(_col(c), CLOSURE_TIMESTAMP_PATTERN, with_seconds=False)
 
 
 def import_timestamp(c: Column | str) -> Column:
     """Parse 'dd/MM/yyyy HH:mm:ss' into timestamp_ntz, else NULL."""
-    return _timestamp_from_groups(_col(c), IMPORT_TIMESTAMP_PATTERN, with_seconds=True)
+    return _timestamp_from_parts(_col(c), IMPORT_TIMESTAMP_PATTERN, with_seconds=True)
 
 
 def is_bad_closure_timestamp(c: Column | str) -> Column:

@@ -83,15 +83,37 @@ def clamped_ranges(paired: DataFrame) -> DataFrame:
         first.alias("first"), second.alias("second"))
 
 
+_HALF = 1 << 31
+
+
+def pack_pair(first: Column, second: Column) -> Column:
+    """Two dates as one long that sorts like the pair (first, second).
+
+    ``min`` of a long runs as a hash aggregate; ``min`` of a struct needs a
+    sort-based one, which at scale sorts every partition.
+    """
+    return F.shiftleft(F.unix_date(first).cast("long"), 32) + (F.unix_date(second).cast("long") + _HALF)
+
+
+def unpack_pair(packed: Column) -> tuple[Column, Column]:
+    first = F.date_from_unix_date(F.shiftright(packed, 32).cast("int"))
+    second = F.date_from_unix_date((packed.bitwiseAND(F.lit(0xFFFFFFFF)) - _HALF).cast("int"))
+    return first, second
+
+
+def smallest_pair(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the smallest (first, second) pair; NULL key values group together."""
+    reduced = ranges.groupBy(*keys).agg(F.min(pack_pair(F.col("first"), F.col("second"))).alias("_p"))
+    first, second = unpack_pair(F.col("_p"))
+    return reduced.select(*keys, first.alias("first"), second.alias("second"))
+
+
 def counted_ranges(ranges: DataFrame) -> DataFrame:
     """Apply the one-range-per-permit-and-street rule where the policy asks for
     it: the smallest (first, second) pair wins (NULL permit ids are one id).
     Rows of ``keep_all`` policies pass unchanged. Output ranges are ordered."""
-    one = ranges.filter(F.col("repeated_ids") != F.lit("keep_all")) \
-        .groupBy(POLICY_KEY, "StreetClosureId", "StreetName") \
-        .agg(F.min(F.struct("first", "second")).alias("r")) \
-        .select(POLICY_KEY, "StreetClosureId", "StreetName",
-                F.col("r.first").alias("first"), F.col("r.second").alias("second"))
+    one = smallest_pair(ranges.filter(F.col("repeated_ids") != F.lit("keep_all")),
+                        [POLICY_KEY, "StreetClosureId", "StreetName"])
     keep_all = ranges.filter(F.col("repeated_ids") == F.lit("keep_all")) \
         .select(POLICY_KEY, "StreetClosureId", "StreetName", "first", "second")
     both = one.unionByName(keep_all)

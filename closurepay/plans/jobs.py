@@ -28,16 +28,17 @@ from closurepay.operators.compensation import (
 from closurepay.functions.money import capped_amount
 from closurepay.operators import area, forecast, graph, intervals, sketches
 from closurepay.operators.ordering import global_rank
+from closurepay.sources.tables import read_parquet
 
 
 # ---------------------------------------------------------------- inputs
 
 def raw_closures(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/closure_records.parquet")
+    return read_parquet(spark, f"{base}/closure_records.parquet")
 
 
 def register_pages(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/business_pages.parquet")
+    return read_parquet(spark, f"{base}/business_pages.parquet")
 
 
 def payment_policies(spark: SparkSession, base: str) -> DataFrame:

@@ -117,9 +117,7 @@ class ClosedDaysState:
             .select("StreetClosureId", "StreetName", "first", "second")
         previous = self._before(self.ranges, batch_id)
         merged_input = pairs if previous is None else previous.unionByName(pairs)
-        state = merged_input.groupBy("StreetClosureId", "StreetName").agg(
-            F.min(F.struct("first", "second")).alias("r")).select(
-            "StreetClosureId", "StreetName", F.col("r.first").alias("first"), F.col("r.second").alias("second"))
+        state = intervals.smallest_pair(merged_input, ["StreetClosureId", "StreetName"])
         self.ranges.commit(state, batch_id)
         state = self.ranges.read(batch_id)
 
