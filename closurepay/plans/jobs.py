@@ -490,3 +490,32 @@ def estimate_missing_area(spark: SparkSession, base: str) -> DataFrame:
 def forecast_closure_days(spark: SparkSession, base: str) -> DataFrame:
     """Next year's closed days per street from past closure history."""
     return forecast.forecast_closed_days(_clean_closures(spark, base))
+
+
+def compensation_with_estimated_area(spark: SparkSession, base: str) -> DataFrame:
+    """2023 compensation where a business of unknown area is paid on its
+    estimated area instead of the cap. ``Area`` stays as recorded; the estimate
+    used is in ``PaidArea``."""
+    firms = _clean_businesses(spark, base)
+    estimates = area.estimate_missing_area(firms).select(
+        F.col("BusinessId").alias("_id"), "EstimatedArea")
+    a = F.col("Area")
+    paid = F.when(a.isNull() | F.isnan(a), F.col("EstimatedArea")).otherwise(a)
+    priced = firms.join(estimates, F.col("BusinessId").eqNullSafe(F.col("_id")), "left") \
+        .select("BusinessId", "StreetName", "Area", paid.alias("PaidArea"))
+    coverage = comp.street_closed_days(_clean_closures(spark, base)).select("StreetName", "ClosedDays")
+    total = F.col("ClosedDays") * capped_amount(F.col("PaidArea"), STANDARD_2023.daily_rate, STANDARD_2023.daily_cap)
+    return priced.join(coverage, "StreetName").select(
+        "BusinessId", "StreetName", "Area", "PaidArea", F.col("ClosedDays").alias("CompensatedDays"),
+        total.alias("TotalCompensation"))
+
+
+def policy_cost_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per payment policy: affected businesses and streets, paid days
+    and total cost, to compare policies side by side."""
+    totals = _business_totals(spark, base, payment_policies(spark, base))
+    return totals.groupBy(POLICY_KEY).agg(
+        F.count("*").alias("Businesses"),
+        F.countDistinct("StreetName").alias("Streets"),
+        F.sum("CompensatedDays").cast("long").alias("Days"),
+        F.sum("TotalCompensation").alias("Total"))
