@@ -182,7 +182,7 @@ def failed_register_pages(pages: DataFrame) -> DataFrame:
 
 
 def register_completeness(pages: DataFrame) -> DataFrame:
-    """One-row verdict on whether the fetched register is complete.
+    """One-row answer to whether the fetched register is complete.
 
     A single aggregate over the elements (pages without elements kept by an
     outer explode), so page counts, element counts and the distinct id count

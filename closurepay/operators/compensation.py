@@ -100,7 +100,8 @@ def _attach_money(businesses_on_streets: DataFrame, policy: Policy | DataFrame,
                   policies: DataFrame | None) -> DataFrame:
     df = businesses_on_streets
     if not isinstance(policy, Policy):
-        money = F.broadcast(_policy_table(policy).select(POLICY_KEY, "daily_rate", "daily_cap", "null_area"))
+        # One row per policy; adaptive execution broadcasts it when it is small.
+        money = _policy_table(policy).select(POLICY_KEY, "daily_rate", "daily_cap", "null_area")
         df = df.join(money, POLICY_KEY, "inner")
     rate, cap, pays_cap = _amount_columns(policy)
     return df.withColumn("DailyCompensation", capped_amount(F.col("Area"), rate, cap, pays_cap))

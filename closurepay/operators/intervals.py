@@ -47,26 +47,53 @@ def _with_policy_bounds(df: DataFrame) -> DataFrame:
     })
 
 
+# A policy table up to this many rows is broadcast for the range join.
+BROADCAST_POLICY_ROWS = 10_000
+
+
+def _overlaps() -> Column:
+    """Closure and period overlap, loosely: the exact counting rule (last-day
+    option, dropped inversions) is applied after pairing."""
+    start, end = F.col("ClosureStartTimestamp"), F.col("ClosureEndTimestamp")
+    return (end >= F.col("period_start").cast("timestamp_ntz")) & \
+        (start < F.date_add(F.col("period_end"), 1).cast("timestamp_ntz"))
+
+
+def _pair_by_year(closures: DataFrame, policies: DataFrame) -> DataFrame:
+    """Range join for a large policy table as an equi-join on calendar year.
+
+    Closures and periods are exploded into the years they touch (a handful
+    each); a pair that overlaps meets in every common year, and is kept only in
+    the first one, max(first closure year, first period year), so each pair
+    appears exactly once without a shuffle-wide deduplication.
+    """
+    start, end = F.col("ClosureStartTimestamp"), F.col("ClosureEndTimestamp")
+    c_first, c_last = F.year(F.least(start, end)), F.year(F.greatest(start, end))
+    c = closures.filter(start.isNotNull()).withColumns({"_c_first": c_first}).withColumn(
+        "_y", F.explode(F.sequence(c_first, c_last)))
+    p = policies.withColumn("_p_first", F.year("period_start")).withColumn(
+        "_y", F.explode(F.sequence(F.year("period_start"), F.year("period_end"))))
+    joined = c.join(p, "_y").filter(F.col("_y") == F.greatest("_c_first", "_p_first"))
+    return joined.filter(_overlaps()).drop("_y", "_c_first", "_p_first")
+
+
 def policy_closures(clean: DataFrame, policy: dict | DataFrame) -> DataFrame:
     """Clean closures paired with every policy they count for.
 
     A single policy (a dict of its values) becomes literal columns, so the rule
     is a plain predicate over the scan. A policy table is paired by a range join
-    on the period against the broadcast table; the caller guarantees it is a
-    small, fixed configuration table.
+    on the period: broadcast when its row count is within
+    ``BROADCAST_POLICY_ROWS``, otherwise as a year-bucketed equi-join.
     """
     cols = ["StreetClosureId", "FromStreetName", "ToStreetName",
             "ClosureStartTimestamp", "ClosureEndTimestamp"]
     closures = clean.select(*cols)
     if isinstance(policy, dict):
         paired = closures.withColumns({k: F.lit(v) for k, v in policy.items()})
+    elif policy.count() <= BROADCAST_POLICY_ROWS:
+        paired = closures.join(F.broadcast(policy), _overlaps(), "inner")
     else:
-        start, end = F.col("ClosureStartTimestamp"), F.col("ClosureEndTimestamp")
-        # Period overlap, loosely: the exact rule (including the last-day
-        # option and dropped inversions) is applied right after.
-        cond = (end >= F.col("period_start").cast("timestamp_ntz")) & \
-               (start < F.date_add(F.col("period_end"), 1).cast("timestamp_ntz"))
-        paired = closures.join(F.broadcast(policy), cond, "inner")
+        paired = _pair_by_year(closures, policy)
     paired = _with_policy_bounds(paired)
     return paired.filter(counting_rule(F.col("include_last_day"), F.col("inverted")))
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from closurepay.plans import jobs
-from closurepay.plans import reference_sql as ref
+from closurepay.plans import plain_sql as ref
 from compare import assert_same_rows
 
 CASES = {
