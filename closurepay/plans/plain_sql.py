@@ -493,3 +493,29 @@ WHERE {c} IS NOT NULL AND trim({c}, ' ') <> ''
   AND NOT coalesce(regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}')
                    AND try_strptime({c}, '%d/%m/%Y %H:%M') IS NOT NULL, FALSE)"""
        for c in ("tr_from", "tr_to")])
+
+RAW_CLOSURE_LINES_SQL = r"""
+SELECT ID, id_rechov, me_k_rechov, me_shem_rechov, ad_k_rechov, ad_shem_rechov, tr_from, tr_to, k_sug, t_sug,
+       k_sgira, shaot, sw_laila, source_file
+FROM closure_records"""
+
+RAW_CLOSURE_ROWS_SQL = "SELECT * FROM closure_records"
+
+CLEAN_CLOSURES_BY_RECORD_SQL = f"WITH {_CLEAN_CLOSURES_CTE}\nSELECT DISTINCT * FROM clean_closures"
+
+FLATTEN_BUSINESS_FEATURES_SQL = r"""
+WITH recs AS (SELECT page_id, unnest(features) AS f FROM business_pages)
+SELECT page_id, f.attributes.OBJECTID AS OBJECTID, f.attributes.date_import AS date_import,
+       f.attributes.id_esek AS id_esek, f.attributes.ms_bayit AS ms_bayit,
+       f.attributes.ms_mezahe_machzik_rashi AS ms_mezahe_machzik_rashi,
+       f.attributes.shem_machzik_rashi AS shem_machzik_rashi, f.attributes.shem_rechov AS shem_rechov,
+       f.attributes.shetach AS shetach, f.attributes.shimush AS shimush,
+       f.attributes.sw_taun_rishui AS sw_taun_rishui, f.attributes.tr_hakama AS tr_hakama,
+       f.attributes.x_coord AS x_coord, f.attributes.y_coord AS y_coord,
+       f.geometry.x AS geometry_x, f.geometry.y AS geometry_y
+FROM recs"""
+
+POLICY_COST_SUMMARY_SQL = f"""WITH per_business AS ({COMPENSATION_BY_POLICY_SQL})
+SELECT policy_id, CAST(count(*) AS BIGINT) AS Businesses, CAST(count(DISTINCT StreetName) AS BIGINT) AS Streets,
+       CAST(sum(CompensatedDays) AS BIGINT) AS Days, sum(TotalCompensation) AS Total
+FROM per_business GROUP BY policy_id"""

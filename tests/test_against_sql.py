@@ -59,6 +59,8 @@ CASES = {
     "ranked_business_compensation": ref.RANKED_BUSINESS_COMPENSATION_SQL,
     "ranked_street_compensation": ref.RANKED_STREET_COMPENSATION_SQL,
     "quarantine_unparseable_closures": ref.QUARANTINE_UNPARSEABLE_CLOSURES_SQL,
+    "flatten_business_features": ref.FLATTEN_BUSINESS_FEATURES_SQL,
+    "policy_cost_summary": ref.POLICY_COST_SUMMARY_SQL,
 }
 
 
