@@ -3,8 +3,11 @@
 Steps run in dependency order and each fully replaces its table:
 
 1. ``raw_closures`` – closure export CSV files, every column as text.
-2. ``raw_business_documents`` – register responses that carry records.
-3. ``clean_closures`` – from (1) only; the inverted-closure report beside it.
+2. ``raw_business_documents`` – register responses that carry records; failed
+   responses and the register's completeness are published beside them, and
+   an incomplete register flags the compensation step with a warning.
+3. ``clean_closures`` – from (1) only; the inverted-closure report and the
+   quarantine of unconvertible values beside it.
 4. ``clean_businesses`` – from (2) only, schema replaced with the rows.
 5. ``business_compensation`` – from the stored clean tables.
 6. ``street_compensation`` – from the stored business table, so both
@@ -25,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import warnings
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +57,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+class IncompleteRegisterWarning(UserWarning):
+    """The register had failed responses or reported more records than sent."""
+
+
 @dataclass(frozen=True)
 class RunInputs:
     """Folders of landed files: closure export CSVs and register JSON responses."""
@@ -147,23 +155,46 @@ def ingest_closure_files(spark: SparkSession, path: str, layout: TableLayout) ->
 
 def ingest_business_register(spark: SparkSession, path: str, layout: TableLayout) -> int:
     """Store the register responses that carry records; failed responses (NULL
-    features or an error body) go to a report table. Returns the stored count."""
+    features or an error body) go to a report table, and the completeness
+    verdict is published beside them. Returns the stored count."""
     docs = read_json_documents(spark, path).withColumn(
         "source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
     failed = docs.filter(F.col("features").isNull() | F.col("error").isNotNull()).select(
         "source_file", F.col("error.code").alias("error_code"),
         F.col("error.message").alias("error_message"))
     overwrite_table(failed, f"{layout.raw}.failed_register_responses", layout)
+    publish_register_completeness(spark, docs, layout)
     overwrite_table(docs.filter(F.col("features").isNotNull()), layout.raw_business_documents, layout)
     return spark.table(layout.raw_business_documents).count()
 
 
+def register_completeness_table(layout: TableLayout) -> str:
+    return f"{layout.raw}.register_completeness"
+
+
+def publish_register_completeness(spark: SparkSession, docs: DataFrame, layout: TableLayout) -> bool:
+    """Store the one-row completeness check of the fetched register and return
+    whether it is complete. Landed file names number the pages, so the file
+    name serves as the page key."""
+    pages = docs if "page_id" in docs.columns else docs.withColumn("page_id", F.col("source_file"))
+    overwrite_table(biz.register_completeness(pages), register_completeness_table(layout), layout)
+    return bool(spark.table(register_completeness_table(layout)).first()["Complete"])
+
+
+def register_is_complete(spark: SparkSession, layout: TableLayout) -> bool:
+    name = register_completeness_table(layout)
+    return table_exists(spark, name) and bool(spark.table(name).first()["Complete"])
+
+
 def write_clean_closures(spark: SparkSession, layout: TableLayout) -> int:
-    """Clean closures from the raw table, with the inverted-closure report."""
-    clean = clo.clean_closures(spark.table(layout.raw_closures)).select(*clo.CLEAN_COLUMNS)
+    """Clean closures from the raw table, with the inverted-closure report and
+    the quarantine of values that do not convert."""
+    raw = spark.table(layout.raw_closures)
+    clean = clo.clean_closures(raw).select(*clo.CLEAN_COLUMNS)
     overwrite_table(clean, layout.clean_closures, layout)
     stored = spark.table(layout.clean_closures)
     overwrite_table(clo.inverted_closures(stored), layout.inverted_closures, layout)
+    overwrite_table(clo.unparseable_closure_values(raw), layout.quarantine, layout)
     return stored.count()
 
 
@@ -176,6 +207,11 @@ def write_clean_businesses(spark: SparkSession, layout: TableLayout) -> int:
 
 def write_business_compensation(spark: SparkSession, layout: TableLayout,
                                 policy: comp.Policy = comp.STANDARD_2023) -> int:
+    """Business compensation from the stored clean tables. When the register
+    was incomplete the table is still written, and a warning flags the run."""
+    if not register_is_complete(spark, layout):
+        warnings.warn("the fetched business register is incomplete; compensation may miss businesses",
+                      IncompleteRegisterWarning, stacklevel=2)
     totals = comp.business_compensation(
         spark.table(layout.clean_businesses), spark.table(layout.clean_closures), policy)
     overwrite_table(totals.select(*comp.BUSINESS_COLUMNS), layout.business_compensation, layout)
