@@ -501,7 +501,10 @@ FROM closure_records"""
 
 RAW_CLOSURE_ROWS_SQL = "SELECT * FROM closure_records"
 
-CLEAN_CLOSURES_BY_RECORD_SQL = f"WITH {_CLEAN_CLOSURES_CTE}\nSELECT DISTINCT * FROM clean_closures"
+CLEAN_CLOSURES_BY_RECORD_SQL = f"""WITH {_CLEAN_CLOSURES_CTE.replace('FROM closure_records', ', source_file FROM closure_records', 1)}
+SELECT * EXCLUDE (source_file, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ObjectId ORDER BY source_file DESC) AS rn FROM clean_closures)
+WHERE rn = 1"""
 
 FLATTEN_BUSINESS_FEATURES_SQL = r"""
 WITH recs AS (SELECT page_id, unnest(features) AS f FROM business_pages)
