@@ -74,20 +74,20 @@ def _digest(*parts: str) -> str:
 
 
 def listing_fingerprint(spark: SparkSession, path: str) -> str:
-    """Fingerprint of a landing folder from file names, sizes and modification
-    times (a metadata listing; no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().toString()
-        if name.rsplit("/", 1)[-1].startswith((".", "_")):
-            continue
-        entries.append(f"{name}|{st.getLen()}|{st.getModificationTime()}")
-    return _digest(*sorted(entries))
+    """Fingerprint of a landing folder from file paths, sizes and modification
+    times.
+
+    The listing runs as a Spark job over file metadata only (the binary-file
+    source reads no content unless asked) and folds entries into an
+    order-independent hash, so folders with millions of files need no
+    per-file round trip through the driver.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
+        .select("path", "length", "modificationTime")
+    entry = F.xxhash64(F.col("path"), F.col("length"), F.col("modificationTime"))
+    row = files.agg(F.count("*").alias("n"), F.coalesce(F.bit_xor(entry), F.lit(0)).alias("x"),
+                    F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
+    return _digest(path, str(row["n"]), str(row["x"]), str(row["bytes"]))
 
 
 def _table_for(layout: TableLayout, step: str) -> str:

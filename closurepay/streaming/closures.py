@@ -113,8 +113,16 @@ class ClosedDaysState:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clean = clo.clean_closures(batch)
+        # The batch's ranges feed several writes; keep them rather than rescan
+        # and re-clean the batch files for each.
         pairs = intervals.clamped_ranges(intervals.policy_closures(clean, asdict(self.policy))) \
-            .select("StreetClosureId", "StreetName", "first", "second")
+            .select("StreetClosureId", "StreetName", "first", "second").persist()
+        try:
+            self._apply(pairs, batch_id)
+        finally:
+            pairs.unpersist()
+
+    def _apply(self, pairs: DataFrame, batch_id: int) -> None:
         previous = self._before(self.ranges, batch_id)
         merged_input = pairs if previous is None else previous.unionByName(pairs)
         state = intervals.smallest_pair(merged_input, ["StreetClosureId", "StreetName"])
