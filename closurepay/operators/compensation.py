@@ -75,7 +75,8 @@ POLICY_SCHEMA = T.StructType([
 
 
 def policy_frame(spark: SparkSession, policy: Policy) -> DataFrame:
-    """A one-row policy table for a single policy."""
+    """A one-row policy table for a single policy, for evaluating it alongside
+    a policy table."""
     return spark.createDataFrame([tuple(asdict(policy).values())], POLICY_SCHEMA)
 
 
@@ -96,8 +97,7 @@ def _amount_columns(policy: Policy | DataFrame):
     return F.col("daily_rate"), F.col("daily_cap"), F.col("null_area") != F.lit("null")
 
 
-def _attach_money(businesses_on_streets: DataFrame, policy: Policy | DataFrame,
-                  policies: DataFrame | None) -> DataFrame:
+def _attach_money(businesses_on_streets: DataFrame, policy: Policy | DataFrame) -> DataFrame:
     df = businesses_on_streets
     if not isinstance(policy, Policy):
         # One row per policy; adaptive execution broadcasts it when it is small.
@@ -128,7 +128,7 @@ def business_compensation(clean_businesses: DataFrame, clean_closures: DataFrame
     coverage = street_closed_days(clean_closures, policy).select(POLICY_KEY, "StreetName", "ClosedDays")
     firms = clean_businesses.select("BusinessId", "StreetName", "Area", *carry)
     matched = firms.join(coverage, "StreetName", "inner")
-    priced = _attach_money(matched, policy, None)
+    priced = _attach_money(matched, policy)
     total = F.col("ClosedDays") * F.col("DailyCompensation")
     return priced.select(
         POLICY_KEY, "BusinessId", "StreetName", "Area",
@@ -145,7 +145,7 @@ def daily_business_compensation(clean_businesses: DataFrame, clean_closures: Dat
     """One row per policy, business and affected day, with its daily amount."""
     days = street_closure_days(clean_closures, policy).select(POLICY_KEY, "StreetName", "ClosureDate")
     firms = clean_businesses.select("BusinessId", "StreetName", "Area")
-    priced = _attach_money(firms.join(days, "StreetName", "inner"), policy, None)
+    priced = _attach_money(firms.join(days, "StreetName", "inner"), policy)
     return priced.select(POLICY_KEY, *DAILY_COLUMNS)
 
 

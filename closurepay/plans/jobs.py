@@ -519,3 +519,11 @@ def policy_cost_summary(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("StreetName").alias("Streets"),
         F.sum("CompensatedDays").cast("long").alias("Days"),
         F.sum("TotalCompensation").alias("Total"))
+
+
+def closure_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Unconvertible closure values counted per landed file and field, with
+    one example value, to spot a broken export early."""
+    bad = clo.unparseable_closure_values(raw_closures(spark, base))
+    return bad.groupBy("source_file", "field").agg(
+        F.count("*").alias("BadValues"), F.min("raw_value").alias("Example"))

@@ -522,3 +522,7 @@ POLICY_COST_SUMMARY_SQL = f"""WITH per_business AS ({COMPENSATION_BY_POLICY_SQL}
 SELECT policy_id, CAST(count(*) AS BIGINT) AS Businesses, CAST(count(DISTINCT StreetName) AS BIGINT) AS Streets,
        CAST(sum(CompensatedDays) AS BIGINT) AS Days, sum(TotalCompensation) AS Total
 FROM per_business GROUP BY policy_id"""
+
+CLOSURE_QUARANTINE_SUMMARY_SQL = f"""WITH q AS ({QUARANTINE_UNPARSEABLE_CLOSURES_SQL})
+SELECT source_file, field, CAST(count(*) AS BIGINT) AS BadValues, min(raw_value) AS Example
+FROM q GROUP BY source_file, field"""

@@ -61,6 +61,7 @@ CASES = {
     "quarantine_unparseable_closures": ref.QUARANTINE_UNPARSEABLE_CLOSURES_SQL,
     "flatten_business_features": ref.FLATTEN_BUSINESS_FEATURES_SQL,
     "policy_cost_summary": ref.POLICY_COST_SUMMARY_SQL,
+    "closure_quarantine_summary": ref.CLOSURE_QUARANTINE_SUMMARY_SQL,
 }
 
 
