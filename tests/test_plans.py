@@ -40,3 +40,31 @@ def test_flagship_reads_only_needed_columns(spark):
         read_schema = line.split("ReadSchema:")[1]
         for unused in ("shaot", "t_sug", "k_sgira", "sw_laila", "source_file", "ingested_at"):
             assert unused not in read_schema
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    assert "partial_max" in plan_text(jobs.clean_businesses(spark, base))
+    flagship = plan_text(jobs.business_compensation(spark, base))
+    assert "partial_min" in flagship and "partial_sum" in flagship
+
+
+def test_a_street_with_a_third_of_all_rows_stays_small_per_day(spark):
+    """Made-up closures: a third of them name one street. The per-day event
+    sums that feed the per-street window stay within the period length."""
+    from pyspark.sql import functions as F
+
+    from closurepay.operators import intervals
+    n = 30_000
+    ranges = spark.range(n).select(
+        F.lit(1).cast("long").alias("policy_id"),
+        F.col("id").cast("int").alias("StreetClosureId"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot street")).otherwise(
+            F.concat(F.lit("street "), (F.col("id") % 997).cast("string"))).alias("StreetName"),
+        F.date_add(F.lit("2023-01-01").cast("date"), (F.col("id") % 360).cast("int")).alias("lo"),
+    ).withColumn("hi", F.date_add("lo", 3))
+    per_street = intervals._segments(ranges).groupBy("StreetName").count()
+    assert per_street.agg(F.max("count")).first()[0] <= 366
+    hot = intervals.street_coverage(ranges).filter(F.col("StreetName") == "hot street").first()
+    # Starts every third day from 1 January to day 357, each four days long.
+    assert hot["ClosedDays"] == 361
