@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closurepay.functions.cache import per_context
 from closurepay.functions.parsing import epoch_millis_to_utc_date, import_timestamp, trim_spaces
 
 # Raw record fields under ``attributes``, in register order.
@@ -49,6 +50,7 @@ def flatten_features(pages: DataFrame, keep: list[str] | None = None) -> DataFra
     )
 
 
+@per_context
 def business_columns() -> dict[str, Column]:
     """Clean column expressions over a flattened record."""
     return {
@@ -70,6 +72,7 @@ def business_columns() -> dict[str, Column]:
     }
 
 
+@per_context
 def has_data() -> Column:
     """True when any column other than the identifiers is non-NULL ("" counts)."""
     cond = F.lit(False)
@@ -82,7 +85,12 @@ def typed_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Converted and trimmed records, before the data filter."""
     keep = keep or []
     flat = flatten_features(pages, keep=keep)
-    return flat.select(*[e.alias(n) for n, e in business_columns().items()], *keep)
+    return flat.select(*_aliased_business_columns(), *keep)
+
+
+@per_context
+def _aliased_business_columns() -> list[Column]:
+    return [e.alias(n) for n, e in business_columns().items()]
 
 
 def data_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -90,6 +98,7 @@ def data_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed_records(pages, keep).filter(has_data())
 
 
+@per_context
 def _ranking_key() -> Column:
     """Latest ImportDate first (NULL last), then highest ObjectId.
 

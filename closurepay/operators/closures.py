@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closurepay.functions.cache import per_context
 from closurepay.functions.parsing import (
     blank_to_null,
     closure_timestamp,
@@ -40,6 +41,7 @@ INTEGER_FIELDS = ["ID", "id_rechov", "me_k_rechov", "ad_k_rechov", "k_sug", "k_s
 TIMESTAMP_FIELDS = ["tr_from", "tr_to"]
 
 
+@per_context
 def closure_columns() -> dict[str, Column]:
     """Clean column expressions over the raw export columns.
 
@@ -68,10 +70,15 @@ def closure_columns() -> dict[str, Column]:
 def conform_closures(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed closure rows, before the street filter. ``keep`` carries extra raw
     columns (such as ``source_file``) through unchanged."""
-    exprs = [e.alias(name) for name, e in closure_columns().items()]
-    return raw.select(*exprs, *[F.col(k) for k in (keep or [])])
+    return raw.select(*_aliased_closure_columns(), *[F.col(k) for k in (keep or [])])
 
 
+@per_context
+def _aliased_closure_columns() -> list[Column]:
+    return [e.alias(name) for name, e in closure_columns().items()]
+
+
+@per_context
 def has_all_streets() -> Column:
     return F.col("FromStreetCode").isNotNull() & F.col("FromStreetName").isNotNull() \
         & F.col("ToStreetCode").isNotNull() & F.col("ToStreetName").isNotNull()
