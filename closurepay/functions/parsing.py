@@ -99,3 +99,24 @@ def epoch_millis_to_utc_date(c: Column | str) -> Column:
     ms = _col(c).cast("long")
     days = ((ms - F.pmod(ms, F.lit(MILLIS_PER_DAY))) / F.lit(MILLIS_PER_DAY)).cast("int")
     return F.when(ms != 0, F.date_from_unix_date(days))
+
+
+def epoch_millis_to_date(c: Column | str, zone: str = "UTC") -> Column:
+    """Calendar date of an epoch millisecond in the given time zone (0 means
+    unknown and gives NULL). Independent of the session time zone: the UTC
+    wall-clock time is built exactly and then shifted to ``zone``."""
+    if zone == "UTC":
+        return epoch_millis_to_utc_date(c)
+    ms = _col(c).cast("long")
+    day_ms = F.pmod(ms, F.lit(MILLIS_PER_DAY))
+    days = ((ms - day_ms) / F.lit(MILLIS_PER_DAY)).cast("int")
+    utc_wall = F.date_from_unix_date(days).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (day_ms / F.lit(1000.0)).cast("decimal(18,6)"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+    return F.when(ms != 0, F.to_date(local))
+
+
+def fail_if(condition: Column, message: Column) -> Column:
+    """A predicate that is true everywhere but stops the job, with ``message``,
+    on the first row where ``condition`` holds."""
+    return F.when(condition, F.raise_error(message)).isNull()

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closurepay.functions.cache import per_context
-from closurepay.functions.parsing import epoch_millis_to_utc_date, import_timestamp, trim_spaces
+from closurepay.functions.parsing import (
+    epoch_millis_to_date,
+    epoch_millis_to_utc_date,
+    import_timestamp,
+    trim_spaces,
+)
 
 # Raw record fields under ``attributes``, in register order.
 ATTRIBUTE_FIELDS = [
@@ -81,11 +86,17 @@ def has_data() -> Column:
     return cond
 
 
-def typed_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Converted and trimmed records, before the data filter."""
+def typed_records(pages: DataFrame, keep: list[str] | None = None, zone: str = "UTC") -> DataFrame:
+    """Converted and trimmed records, before the data filter. ``zone`` is the
+    time zone whose calendar day ``EstablishmentDate`` takes."""
     keep = keep or []
     flat = flatten_features(pages, keep=keep)
-    return flat.select(*_aliased_business_columns(), *keep)
+    if zone == "UTC":
+        cols = _aliased_business_columns()
+    else:
+        cols = [(epoch_millis_to_date("tr_hakama", zone) if n == "EstablishmentDate" else e).alias(n)
+                for n, e in business_columns().items()]
+    return flat.select(*cols, *keep)
 
 
 @per_context
@@ -93,9 +104,9 @@ def _aliased_business_columns() -> list[Column]:
     return [e.alias(n) for n, e in business_columns().items()]
 
 
-def data_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def data_records(pages: DataFrame, keep: list[str] | None = None, zone: str = "UTC") -> DataFrame:
     """Records that pass the data filter of cleaning."""
-    return typed_records(pages, keep).filter(has_data())
+    return typed_records(pages, keep, zone).filter(has_data())
 
 
 @per_context
@@ -121,9 +132,13 @@ def latest_per_business(records: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"best.rec.{c}").alias(c) for c in CLEAN_COLUMNS])
 
 
-def clean_businesses(pages: DataFrame) -> DataFrame:
-    """Clean business table: one current record per business."""
-    return latest_per_business(data_records(pages))
+def clean_businesses(pages: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Clean business table: one current record per business.
+
+    ``zone`` chooses the time zone of ``EstablishmentDate`` (the calendar day of
+    the epoch millisecond there); the default is UTC.
+    """
+    return latest_per_business(data_records(pages, zone=zone))
 
 
 def empty_business_records(pages: DataFrame) -> DataFrame:

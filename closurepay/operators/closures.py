@@ -14,6 +14,7 @@ from closurepay.functions.cache import per_context
 from closurepay.functions.parsing import (
     blank_to_null,
     closure_timestamp,
+    fail_if,
     is_bad_closure_timestamp,
     is_bad_int,
     null_if_text,
@@ -84,12 +85,39 @@ def has_all_streets() -> Column:
         & F.col("ToStreetCode").isNotNull() & F.col("ToStreetName").isNotNull()
 
 
-def clean_closures(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_closures(raw: DataFrame, keep: list[str] | None = None, on_error: str = "null") -> DataFrame:
     """Clean closure table: one row per raw row (repeats stay) with all four
-    street columns known. Inverted and NULL-start rows stay."""
+    street columns known. Inverted and NULL-start rows stay.
+
+    ``on_error="null"`` turns a value that does not convert into NULL;
+    ``on_error="fail"`` stops the job at the first such value, naming the
+    record and field, whatever the session's ANSI setting.
+    """
+    if on_error == "fail":
+        raw = raw.filter(fail_if(_any_bad_value(), _bad_value_message()))
+    elif on_error != "null":
+        raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
     return conform_closures(raw, keep).filter(has_all_streets())
 
 
+def _bad_checks() -> list[tuple[str, Column]]:
+    return [(f, is_bad_int(f)) for f in INTEGER_FIELDS] + \
+        [(f, is_bad_closure_timestamp(f)) for f in TIMESTAMP_FIELDS]
+
+
+def _any_bad_value() -> Column:
+    cond = F.lit(False)
+    for _, bad in _bad_checks():
+        cond = cond | bad
+    return cond
+
+
+def _bad_value_message() -> Column:
+    first_bad = F.coalesce(*[F.when(bad, F.concat(F.lit(f"{f}="), F.col(f))) for f, bad in _bad_checks()])
+    return F.concat(F.lit("closure record "), F.coalesce(F.col("ID"), F.lit("?")),
+                    F.lit(" has a value that does not convert: "), first_bad)
+
+
 def inverted_closures(clean: DataFrame) -> DataFrame:
     """Validation report: clean rows whose end is strictly before their start.
     Removes nothing from the clean table."""

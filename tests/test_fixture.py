@@ -197,3 +197,19 @@ def test_names_survive(spark, name):
     rows = business_rows(run(spark, closures=raw_closures(spark, extra_rows=extra),
                              pages=register_pages(spark, records)))
     assert rows[1][0] == name
+
+
+def test_establishment_date_in_another_zone(spark):
+    pages = register_pages(spark, BUSINESSES[:3], hakama={0: 0, 1: -86400000, 2: 1577829600000})
+    dates = {r["ObjectId"]: r["EstablishmentDate"]
+             for r in biz.data_records(pages, zone="Asia/Jerusalem").collect()}
+    assert dates == {1: None, 2: dt.date(1969, 12, 31), 3: dt.date(2020, 1, 1)}
+
+
+def test_fail_on_unconvertible_values(spark):
+    closures = raw_closures(spark, replace={(0, "tr_to"): "31/02/2023 7:05"})
+    assert clo.clean_closures(closures, on_error="null").count() == 9
+    with pytest.raises(Exception, match="does not convert"):
+        clo.clean_closures(closures, on_error="fail").count()
+    # Sentinel codes and blanks are not errors.
+    assert clo.clean_closures(raw_closures(spark), on_error="fail").count() == 9
