@@ -20,7 +20,7 @@ def per_context(build):
     @functools.wraps(build)
     def wrapper():
         sc = SparkContext._active_spark_context
-        key = id(sc._jsc) if sc is not None else 0
+        key = id(sc) if sc is not None else 0
         if key not in cache:
             cache.clear()
             cache[key] = build()

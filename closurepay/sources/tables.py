@@ -112,7 +112,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     Column pruning still applies below the exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    splits = df.rdd.getNumPartitions()
     return df.repartition(cores) if splits < cores else df
 
 
