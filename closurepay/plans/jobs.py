@@ -488,8 +488,15 @@ def estimate_missing_area(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_closure_days(spark: SparkSession, base: str) -> DataFrame:
-    """Next year's closed days per street from past closure history."""
-    return forecast.forecast_closed_days(_clean_closures(spark, base))
+    """Next year's closed days per street from past closure history, with the
+    compensation budget they imply for the businesses registered there today
+    (forecast days times the street's summed daily amounts, standard rates)."""
+    days = forecast.forecast_closed_days(_clean_closures(spark, base))
+    per_street = _street_firm_totals(_clean_businesses(spark, base))
+    return days.join(per_street, "StreetName", "left").select(
+        "StreetName", "ForecastYear", "ForecastClosedDays", "YearsClosed", "LastYearDays",
+        F.coalesce(F.col("firms"), F.lit(0)).cast("long").alias("Businesses"),
+        (F.col("ForecastClosedDays") * F.coalesce(F.col("day_amount"), F.lit(0.0))).alias("ForecastCompensation"))
 
 
 def compensation_with_estimated_area(spark: SparkSession, base: str) -> DataFrame:

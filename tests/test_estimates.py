@@ -106,3 +106,15 @@ def test_forecast_no_worse_than_mean_of_history(spark):
     err, mean_err = compare.agg(F.avg(F.abs(F.col("ForecastClosedDays") - F.col("actual"))),
                                 F.avg(F.abs(F.col("mean") - F.col("actual")))).first()
     assert err <= mean_err * 1.05
+
+
+def test_forecast_budget_is_days_times_daily_amounts(spark):
+    base = _base("sf0.01")
+    rows = jobs.forecast_closure_days(spark, base)
+    rates = jobs.business_daily_rates(spark, base).groupBy("StreetName").agg(
+        F.sum("DailyCompensation").alias("rate"), F.count("*").alias("n"))
+    check = rows.join(rates, "StreetName", "left").fillna(0, ["rate", "n"])
+    bad = check.filter((F.abs(F.col("ForecastCompensation") - F.col("ForecastClosedDays") * F.col("rate")) > 1e-6)
+                       | (F.col("Businesses") != F.col("n"))
+                       | (F.col("ForecastClosedDays") < 0) | (F.col("ForecastClosedDays") > 366))
+    assert rows.count() > 0 and bad.count() == 0
