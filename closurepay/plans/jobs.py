@@ -534,3 +534,21 @@ def closure_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     bad = clo.unparseable_closure_values(raw_closures(spark, base))
     return bad.groupBy("source_file", "field").agg(
         F.count("*").alias("BadValues"), F.min("raw_value").alias("Example"))
+
+
+def street_closure_hotspots(spark: SparkSession, base: str, share: float = 0.5) -> DataFrame:
+    """Streets closed on at least ``share`` of the days of 2023, with how many
+    current businesses are affected there and what they are owed."""
+    policy = STANDARD_2023
+    period_days = (policy.period_end - policy.period_start).days + 1
+    closures = _clean_closures(spark, base)
+    closed = comp.street_closed_days(closures, policy).drop(POLICY_KEY) \
+        .filter(F.col("ClosedDays") >= F.lit(share * period_days))
+    streets = comp.street_compensation(
+        comp.business_compensation(_clean_businesses(spark, base), closures, policy)) \
+        .select("StreetName", "AffectedBusinesses", "TotalCompensation")
+    return closed.join(streets, "StreetName", "left").select(
+        "StreetName", "ClosedDays", (F.col("ClosedDays") / F.lit(float(period_days))).alias("ShareOfYear"),
+        "FirstDay", "LastDay",
+        F.coalesce(F.col("AffectedBusinesses"), F.lit(0)).cast("long").alias("AffectedBusinesses"),
+        F.coalesce(F.col("TotalCompensation"), F.lit(0.0)).alias("TotalCompensation"))

@@ -526,3 +526,14 @@ FROM per_business GROUP BY policy_id"""
 CLOSURE_QUARANTINE_SUMMARY_SQL = f"""WITH q AS ({QUARANTINE_UNPARSEABLE_CLOSURES_SQL})
 SELECT source_file, field, CAST(count(*) AS BIGINT) AS BadValues, min(raw_value) AS Example
 FROM q GROUP BY source_file, field"""
+
+STREET_CLOSURE_HOTSPOTS_SQL = f"""WITH {_ALL_CTES},
+closed AS (SELECT StreetName, count(DISTINCT ClosureDate) AS d, min(ClosureDate) AS f, max(ClosureDate) AS l
+           FROM street_days GROUP BY StreetName),
+paid AS (SELECT StreetName, count(DISTINCT BusinessId) AS n, sum(TotalCompensation) AS t
+         FROM business_totals GROUP BY StreetName)
+SELECT c.StreetName, CAST(c.d AS BIGINT) AS ClosedDays, c.d / 365.0 AS ShareOfYear, c.f AS FirstDay,
+       c.l AS LastDay, CAST(coalesce(p.n, 0) AS BIGINT) AS AffectedBusinesses,
+       coalesce(p.t, 0.0) AS TotalCompensation
+FROM closed c LEFT JOIN paid p ON c.StreetName = p.StreetName
+WHERE c.d >= 0.5 * 365"""

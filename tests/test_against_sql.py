@@ -62,6 +62,7 @@ CASES = {
     "flatten_business_features": ref.FLATTEN_BUSINESS_FEATURES_SQL,
     "policy_cost_summary": ref.POLICY_COST_SUMMARY_SQL,
     "closure_quarantine_summary": ref.CLOSURE_QUARANTINE_SUMMARY_SQL,
+    "street_closure_hotspots": ref.STREET_CLOSURE_HOTSPOTS_SQL,
 }
 
 
