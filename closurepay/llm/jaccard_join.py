@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closurepay.llm.components import components_of_links
 from closurepay.llm.storage import stored
 from closurepay.llm.text_arrays import mix, windows, words_of
-from closurepay.operators.graph import connected_components
 
 # Prefix shingles that a task gathers before it looks for repeats among them.
 CHUNK_SHINGLES = 2_000_000
@@ -57,8 +57,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     candidates = stored(rows.join(kept, "id", "left_semi").mapInArrow(
         _sets_of(width), "id long, n_shingles long, shingles binary"), "candidate-sets")
     links = _links(candidates, percent, orders)
-    components = stored(connected_components(_ends(links), links)
-                        .select(F.col("v").alias("id"), F.col("c").alias("linked")), "linked-sets")
+    components = components_of_links(links).select(F.col("v").alias("id"), F.col("c").alias("linked"))
     named = classes.join(components, "id", "left").select(
         "key", "key2", F.coalesce("linked", "id").alias("component_id"))
     return sets.join(named, ["key", "key2"], "left").select(
@@ -189,9 +188,8 @@ def _links(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     for order in range(1, orders):
         prefixes = sets.mapInArrow(_ordered_prefixes(order, frequent, percent), "shingle long, id long")
         first = prefixes.groupBy("shingle").agg(F.min("id").alias("dst"), F.max("id").alias("last")).filter("dst < last")
-        edges = stored(prefixes.join(first, "shingle").filter("id != dst")
-                       .select(F.col("id").alias("src"), "dst").distinct(), "shared-prefixes")
-        groups = groups.join(connected_components(_ends(edges), edges).select(
+        edges = prefixes.join(first, "shingle").filter("id != dst").select(F.col("id").alias("src"), "dst").distinct()
+        groups = groups.join(components_of_links(edges).select(
             F.col("v").alias("id"), F.col("c").alias(f"group{order}")), "id")
     names = [f"group{order}" for order in range(1, orders)]
     sizes = groups.groupBy(*names).count().filter("count > 1").select(
@@ -199,13 +197,8 @@ def _links(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     tiled = groups.join(sizes, names).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     pairs = tiled.withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).select(
         "id", F.xxhash64(*names, F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))
-    return stored(sets.join(pairs, "id").repartition("pair").sortWithinPartitions("pair")
-                  .select("pair", "id", "n_shingles", "shingles")
-                  .mapInArrow(_verify(percent), "src long, dst long"), "links")
-
-
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("v"))
+    return (sets.join(pairs, "id").repartition("pair").sortWithinPartitions("pair")
+            .select("pair", "id", "n_shingles", "shingles").mapInArrow(_verify(percent), "src long, dst long"))
 
 
 def _frequent_shingles(sets: DataFrame) -> np.ndarray:
