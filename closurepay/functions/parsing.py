@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Shapes accepted for closure bounds (dd/MM/yyyy H:mm) and register import
 # times (dd/MM/yyyy HH:mm:ss).
-CLOSURE_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-IMPORT_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+CLOSURE_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+IMPORT_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -90,6 +90,11 @@ def is_bad_closure_timestamp(c: Column | str) -> Column:
     return c.isNotNull() & (trim_spaces(c) != "") & closure_timestamp(c).isNull()
 
 
+def _whole_days(ms: Column, day_ms: Column) -> Column:
+    """Days since 1970, or NULL where no date is that far away."""
+    return (F.try_subtract(ms, day_ms) / F.lit(MILLIS_PER_DAY)).try_cast("int")
+
+
 def epoch_millis_to_utc_date(c: Column | str) -> Column:
     """UTC calendar date of an epoch millisecond; 0 means unknown and gives NULL.
 
@@ -97,7 +102,7 @@ def epoch_millis_to_utc_date(c: Column | str) -> Column:
     the right day and the session time zone plays no part.
     """
     ms = _col(c).cast("long")
-    days = ((ms - F.pmod(ms, F.lit(MILLIS_PER_DAY))) / F.lit(MILLIS_PER_DAY)).cast("int")
+    days = _whole_days(ms, F.pmod(ms, F.lit(MILLIS_PER_DAY)))
     return F.when(ms != 0, F.date_from_unix_date(days))
 
 
@@ -109,7 +114,7 @@ def epoch_millis_to_date(c: Column | str, zone: str = "UTC") -> Column:
         return epoch_millis_to_utc_date(c)
     ms = _col(c).cast("long")
     day_ms = F.pmod(ms, F.lit(MILLIS_PER_DAY))
-    days = ((ms - day_ms) / F.lit(MILLIS_PER_DAY)).cast("int")
+    days = _whole_days(ms, day_ms)
     utc_wall = F.date_from_unix_date(days).cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), (day_ms / F.lit(1000.0)).cast("decimal(18,6)"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)

@@ -74,12 +74,6 @@ POLICY_SCHEMA = T.StructType([
 ])
 
 
-def policy_frame(spark: SparkSession, policy: Policy) -> DataFrame:
-    """A one-row policy table for a single policy, for evaluating it alongside
-    a policy table."""
-    return spark.createDataFrame([tuple(asdict(policy).values())], POLICY_SCHEMA)
-
-
 def _policy_table(policies: DataFrame) -> DataFrame:
     return policies.select(*[F.col(f.name).cast(f.dataType) for f in POLICY_SCHEMA.fields])
 
@@ -150,17 +144,29 @@ def daily_business_compensation(clean_businesses: DataFrame, clean_closures: Dat
 
 
 def street_compensation(business_totals: DataFrame) -> DataFrame:
-    """Roll business rows up to one row per policy and street.
-
-    Both the distinct count and the sums combine map-side; a street's rows never
-    have to meet in one task before partial aggregation.
-    """
+    """Roll business rows up to one row per policy and street."""
     grouped = business_totals.groupBy(POLICY_KEY, "StreetName").agg(
         F.countDistinct("BusinessId").alias("AffectedBusinesses"),
         F.sum("Area").alias("TotalBusinessArea"),
         F.sum("CompensatedDays").cast("long").alias("CompensatedBusinessDays"),
         F.sum("TotalCompensation").alias("TotalCompensation"),
     )
+    return _with_street_ratios(grouped)
+
+
+def street_totals(clean_businesses: DataFrame, clean_closures: DataFrame, policy: Policy = STANDARD_2023) -> DataFrame:
+    """The same rows for one policy, summed over a street's businesses before
+    they meet its closed days: a busy street reaches the join as one row."""
+    per_street = business_daily_rates(clean_businesses, policy).groupBy("StreetName").agg(
+        F.count("BusinessId").alias("AffectedBusinesses"), F.count("*").alias("_rows"),
+        F.sum("Area").alias("TotalBusinessArea"), F.sum("DailyCompensation").alias("_daily"))
+    return _with_street_ratios(per_street.join(street_closed_days(clean_closures, policy), "StreetName").select(
+        POLICY_KEY, "StreetName", "AffectedBusinesses", "TotalBusinessArea",
+        (F.col("_rows") * F.col("ClosedDays")).cast("long").alias("CompensatedBusinessDays"),
+        (F.col("_daily") * F.col("ClosedDays")).alias("TotalCompensation")))
+
+
+def _with_street_ratios(grouped: DataFrame) -> DataFrame:
     return grouped.select(
         POLICY_KEY, "StreetName", "AffectedBusinesses", "TotalBusinessArea",
         "CompensatedBusinessDays", "TotalCompensation",
@@ -177,7 +183,3 @@ def business_daily_rates(clean_businesses: DataFrame, policy: Policy = STANDARD_
     return clean_businesses.select(
         "BusinessId", "StreetName", "Area", amount.alias("DailyCompensation"),
         (amount == cap).alias("AtCap"))
-
-
-def without_policy(df: DataFrame) -> DataFrame:
-    return df.drop(POLICY_KEY)

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from closurepay.operators import businesses as biz
 from closurepay.operators import closures as clo
 from closurepay.operators import compensation as comp
-from closurepay.sources.files import read_json_documents, read_raw_csv
+from closurepay.sources.files import landed_file_name, read_json_documents, read_raw_csv
 from closurepay.sources.tables import TableLayout, ensure_namespace, overwrite_table, table_exists
 
 STEPS = (
@@ -158,7 +158,7 @@ def ingest_business_register(spark: SparkSession, path: str, layout: TableLayout
     features or an error body) go to a report table, and the completeness
     verdict is published beside them. Returns the stored count."""
     docs = read_json_documents(spark, path).withColumn(
-        "source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+        "source_file", landed_file_name())
     failed = docs.filter(F.col("features").isNull() | F.col("error").isNotNull()).select(
         "source_file", F.col("error.code").alias("error_code"),
         F.col("error.message").alias("error_message"))

@@ -210,7 +210,7 @@ def monthly_street_closed_days(spark: SparkSession, base: str) -> DataFrame:
 def closed_streets_without_businesses(spark: SparkSession, base: str) -> DataFrame:
     """Streets closed in 2023 where no current business is registered."""
     closed = comp.street_closed_days(_clean_closures(spark, base)).select("StreetName", "ClosedDays")
-    names = _clean_businesses(spark, base).select("StreetName").filter(F.col("StreetName").isNotNull())
+    names = _clean_businesses(spark, base).select("StreetName").filter(F.col("StreetName").isNotNull()).distinct()
     return closed.join(names, "StreetName", "left_anti")
 
 
@@ -229,7 +229,7 @@ def business_compensation(spark: SparkSession, base: str) -> DataFrame:
 
 def street_compensation(spark: SparkSession, base: str) -> DataFrame:
     """2023 compensation rolled up per street."""
-    return comp.street_compensation(_business_totals(spark, base)).select(*STREET_COLUMNS)
+    return comp.street_totals(_clean_businesses(spark, base), _clean_closures(spark, base)).select(*STREET_COLUMNS)
 
 
 def business_daily_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -452,34 +452,36 @@ def approx_top_closed_streets(spark: SparkSession, base: str) -> DataFrame:
 def connected_closed_streets(spark: SparkSession, base: str) -> DataFrame:
     """Street networks linked by 2023 closures that span two streets."""
     clean = _clean_closures(spark, base)
-    counted = _counting_rows(intervals.policy_closures(clean, asdict(STANDARD_2023)))
+    counted = _dated_rows(intervals.policy_closures(clean, asdict(STANDARD_2023)))
     vertices = counted.select(F.explode(F.array("FromStreetName", "ToStreetName")).alias("v"))
-    edges = counted.filter(F.col("FromStreetName") != F.col("ToStreetName")) \
-        .select(F.col("FromStreetName").alias("src"), F.col("ToStreetName").alias("dst"))
+    edges = _linking_rows(counted).select(F.col("FromStreetName").alias("src"), F.col("ToStreetName").alias("dst"))
     labels = graph.connected_components(vertices, edges)
     sizes = labels.groupBy("c").agg(F.count("*").alias("ComponentSize"))
     return labels.join(sizes, "c").select(
         F.col("v").alias("StreetName"), F.col("c").alias("Component"), "ComponentSize")
 
 
-def _counting_rows(paired: DataFrame) -> DataFrame:
-    """Counting closures that keep their range for at least one of their
-    streets under the one-range-per-permit-and-street rule."""
+def _dated_rows(paired: DataFrame) -> DataFrame:
+    """Counting closures with their (first, second) dates within the period, in the order recorded."""
     first = F.to_date(F.greatest(F.col("ClosureStartTimestamp"), F.col("_period_start_ts")))
     second = F.to_date(F.least(F.col("ClosureEndTimestamp"), F.col("_period_end_ts")))
-    rows = paired.select("StreetClosureId", "FromStreetName", "ToStreetName",
-                         first.alias("first"), second.alias("second"))
-    kept = intervals.counted_ranges(intervals.clamped_ranges(paired)).select(
-        F.col("StreetClosureId").alias("_id"), F.col("StreetName").alias("_street"),
-        F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    lo, hi = F.least("first", "second"), F.greatest("first", "second")
-
-    def survives(street: str) -> DataFrame:
-        cond = (F.col("StreetClosureId").eqNullSafe(F.col("_id"))) & (F.col(street) == F.col("_street")) \
-            & (lo == F.col("_lo")) & (hi == F.col("_hi"))
-        return rows.join(kept, cond, "left_semi")
-
-    return survives("FromStreetName").unionByName(survives("ToStreetName")).distinct()
+    return paired.select("StreetClosureId", "FromStreetName", "ToStreetName", F.struct(
+        first.alias("first"), second.alias("second")).alias("dates"))
+
+
+def _linking_rows(counted: DataFrame) -> DataFrame:
+    """Closures between two streets whose own dates are the ones kept for their
+    permit at one of the two streets at least."""
+    kept = counted.select("StreetClosureId", F.explode(F.array("FromStreetName", "ToStreetName")).alias("street"), "dates") \
+        .groupBy("StreetClosureId", "street").agg(F.min("dates").alias("kept"))
+    rows = counted.filter(F.col("FromStreetName") != F.col("ToStreetName")).distinct()
+
+    def keeps(end: str) -> DataFrame:
+        own, other = rows.alias("r"), kept.alias("k")
+        return own.join(other, F.col("r.StreetClosureId").eqNullSafe(F.col("k.StreetClosureId"))
+                        & (F.col(f"r.{end}") == F.col("k.street")) & (F.col("r.dates") == F.col("k.kept")), "left_semi")
+
+    return keeps("FromStreetName").unionByName(keeps("ToStreetName"))
 
 
 def estimate_missing_area(spark: SparkSession, base: str) -> DataFrame:

@@ -36,18 +36,22 @@ def build_session(master: str | None = None, app_name: str = "closurepay",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate files: the one named by ``spark.checkpoint.dir``,
+    or else the checkpoint folder that the caller has set.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, as in tests) is a fresh local folder created
-    and registered as the checkpoint directory.
+    On a cluster it has to be storage that every executor can reach, so only a
+    local session gets a fresh local folder when neither is set.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if current:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(current)
         return current.rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="closurepay-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 

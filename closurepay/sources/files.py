@@ -3,7 +3,8 @@ delivery of the compensation tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closurepay.operators.closures import EXPORT_COLUMNS
@@ -49,6 +50,12 @@ REGISTER_DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
+def landed_file_name() -> Column:
+    """Name of the file that a row was read from, as it was landed (Spark reports it percent-encoded)."""
+    encoded = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def read_raw_csv(spark: SparkSession, path: str, with_source_file: bool = True) -> DataFrame:
     """Read landed closure export files: header row, every column as text.
 
@@ -63,8 +70,7 @@ def read_raw_csv(spark: SparkSession, path: str, with_source_file: bool = True)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
     df = reader.schema(schema).csv(path)
     if with_source_file:
-        from pyspark.sql import functions as F
-        df = df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+        df = df.withColumn("source_file", landed_file_name())
     return df
 
 

@@ -102,20 +102,6 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A small file written as one Parquet row group is read by a single task,
-    which then does all the map-side parsing alone. Only in that case are the
-    rows dealt round-robin across the cores; a large input already has many
-    splits and is returned untouched, so no extra shuffle ever runs at scale.
-    Column pruning still applies below the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, spreading it when it has too few splits."""
-    return spread_small_scan(spark.read.parquet(path))
+    """Scan a Parquet table."""
+    return spark.read.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import math
 import os
 
@@ -58,10 +60,20 @@ def test_components_match_union_find(spark):
     base = _base()
     result = {r["StreetName"]: (r["Component"], r["ComponentSize"])
               for r in jobs.connected_closed_streets(spark, base).collect()}
-    # Brute force over the same edges, small enough here to hold in memory.
-    paired = jobs._counting_rows(jobs.intervals.policy_closures(
-        jobs._clean_closures(spark, base), jobs.asdict(jobs.STANDARD_2023)))
-    rows = paired.select("FromStreetName", "ToStreetName").collect()
+    # Brute force from the clean closures, small enough here to hold in memory.
+    first_day, last_day = datetime(2023, 1, 1), datetime(2023, 12, 31)
+    dated, kept = [], {}
+    for r in jobs._clean_closures(spark, base).collect():
+        start, end = r["ClosureStartTimestamp"], r["ClosureEndTimestamp"]
+        if start is None or end < first_day or start > last_day:
+            continue
+        dates = (max(start, first_day).date(), min(end, datetime(2023, 12, 31)).date())
+        dated.append((r["StreetClosureId"], r["FromStreetName"], r["ToStreetName"], dates))
+        for street in dated[-1][1:3]:
+            key = (r["StreetClosureId"], street)
+            kept[key] = min(kept.get(key, dates), dates)
+    rows = [(s, s) for _, a, b, _ in dated for s in (a, b)] + [
+        (a, b) for i, a, b, dates in dated if dates in (kept[i, a], kept[i, b])]
     parent: dict[str, str] = {}
 
     def find(x):
