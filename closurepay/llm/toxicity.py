@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 
 from closurepay.llm.text_arrays import Words, words_of
 
-FEATURE_BITS = 22
-POSITIVE_TEXTS = 3000
-UNLABELLED_TEXTS = 9000
+POSITIVE_TEXTS = 1500
+UNLABELLED_TEXTS = 4500
 BEGINNINGS = (4, 5, 6)
 # A feature has a weight if toxic texts hold it so many times as often as clean ones.
 PURITY = 200
 # Rarer features come from single texts and their copies.
-LEAST_SHARE = 0.02
+LEAST_SHARE = 0.03
 
 
 @dataclass
@@ -45,7 +44,7 @@ class ToxicityModel:
 def _features(words: Words) -> np.ndarray:
     """Feature numbers of each word: the lower-cased word and its beginnings."""
     hashes = [words.hashes(lower=True), *(words.hashes(True, longest=n) + np.uint64(n) for n in BEGINNINGS)]
-    return np.stack([(h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for h in hashes], 1)
+    return np.stack([(h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32) for h in hashes], 1)
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -56,20 +55,24 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def train(positive: list[str], unlabelled: list[str], prior: float, epochs: int = 40, rate: float = 0.3,
+def train(positive: list[str], unlabelled: list[str], prior: float, epochs: int = 40, rate: float = 0.05,
           seed: int = 11) -> ToxicityModel:
     """Fit a logistic model by mini-batches with the non-negative risk."""
     prior = min(max(prior, 1e-3), 0.9)
     base = float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), min(base, -0.1))
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), min(base, -0.1))
     sets = _sets(pa.array(positive, pa.string())) + _sets(pa.array(unlabelled, pa.string()))
     n = len(positive)
-    held = [np.bincount(np.concatenate(part), minlength=1 << FEATURE_BITS) / len(part) for part in (sets[:n], sets[n:])]
-    noise = np.sqrt((held[0] * (1 - held[0]) + 1e-9) / n + (held[1] * (1 - held[1]) + 1e-9) / len(unlabelled))
+    found, times = np.unique(np.concatenate(sets[:n]), return_counts=True)
+    often = times >= max(3, LEAST_SHARE * n)
+    found, in_toxic = found[often], times[often] / n
+    in_all = sum((np.isin(found, x, assume_unique=True) for x in sets[n:]), np.zeros(len(found))) / len(unlabelled)
+    noise = np.sqrt((in_toxic * (1 - in_toxic) + 1e-9) / n + (in_all * (1 - in_all) + 1e-9) / len(unlabelled))
     # What the unlabelled texts hold beyond the toxic ones among them is held by clean texts.
-    clean = np.maximum(held[1] - prior * held[0], 0) / (1 - prior)
-    features = np.flatnonzero((held[0] - held[1] > 3 * noise) & (held[0] >= max(3 / n, LEAST_SHARE)) & (clean < held[0] / PURITY)).astype(np.int32)
+    clean = np.maximum(in_all - prior * in_toxic, 0) / (1 - prior)
+    telling = (in_toxic - in_all > 3 * noise) & (clean < in_toxic / PURITY)
+    features, in_toxic, clean = found[telling], in_toxic[telling], clean[telling]
     rows = np.concatenate([np.full(len(x), i) for i, x in enumerate(sets)])
     values = np.concatenate(sets)
     at = np.searchsorted(features, values)
@@ -78,7 +81,7 @@ def train(positive: list[str], unlabelled: list[str], prior: float, epochs: int
     rows, columns = rows[known], at[known]
     starts = np.searchsorted(rows, np.arange(len(sets) + 1))
     # Start from each feature's own evidence; words that come together then share it.
-    weights, bias = np.log((held[0][features] + 1 / n) / (clean[features] + 1 / len(unlabelled))), base
+    weights, bias = np.log((in_toxic + 1 / n) / (clean + 1 / len(unlabelled))), base
     steps, bias_step = np.full(len(features), 1e-8), 1e-8
     random = np.random.default_rng(seed)
     batches = max(1, len(sets) // 500)
@@ -141,16 +144,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     bias, features, values = model.bias, model.features, model.weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << FEATURE_BITS, bool)
-        table[features] = True
+        # A small table finds nearly all words without a feature.
+        table = np.zeros(1 << 20, bool)
+        table[features >> np.uint32(12)] = True
         for batch in batches:
             logits = np.full(batch.num_rows, bias)
             for words in words_of(batch.column("text")):
                 found = _features(words)
-                hits = np.flatnonzero(table[found].any(axis=1))
+                hits = np.flatnonzero(table[found >> np.uint32(12)].any(axis=1))
                 owner = words.first + np.searchsorted(words.offsets, hits, "right") - 1
                 pairs = np.stack((np.repeat(owner, found.shape[1]), found[hits].ravel()), axis=1)
-                pairs = np.unique(pairs[table[pairs[:, 1]]], axis=0)
+                pairs = np.unique(pairs[np.isin(pairs[:, 1], features)], axis=0)
                 np.add.at(logits, pairs[:, 0], values[np.searchsorted(features, pairs[:, 1])])
             scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores), pa.array(
