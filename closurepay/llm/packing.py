@@ -37,7 +37,7 @@ LEAST_TOKENS = 16
 
 # Words whose ids follow from the merges alone; the tokenizers library encodes all others.
 PLAIN = regex.compile(r"[!-~¡-¬®-ſ]+")
-WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 
 
 @lru_cache(maxsize=2)
@@ -51,23 +51,31 @@ def _library_tokenizer(tokenizer: str):
     return made
 
 
-def encode_words(tokenizer: str, words: list[str]) -> list[np.ndarray]:
-    """Ids of each word under a lower-casing word-end tokenizer."""
+def _spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of consecutive spans, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
+def encode_words(tokenizer: str, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, begins, sizes): where each word's ids lie among all, under a lower-casing word-end tokenizer."""
     merges, special = merges_of(tokenizer), tuple(merges_of(tokenizer).special)
-    numbers: dict[str, int] = {}
-    found: list[list[int] | None] = []
-    for word in words:
-        plain = PLAIN.fullmatch(word) and not ("<" in word and any(t in word for t in special))
-        found.append([numbers.setdefault(x, len(numbers)) for x in WORD_PATTERN.findall(word.lower())] if plain else None)
-    ids, offsets = merges.encode([x.encode() for x in numbers])
-    ids, offsets = ids.astype(np.uint32), offsets.tolist()
-    out = [np.concatenate([ids[offsets[x]:offsets[x + 1]] for x in f]) if f is not None and len(f) > 1
-           else ids[offsets[f[0]]:offsets[f[0] + 1]] if f else None for f in found]
-    rest = [i for i, x in enumerate(out) if x is None]
-    for i, encoded in zip(rest, _library_tokenizer(tokenizer).encode_batch([words[i] for i in rest],
-                                                                           add_special_tokens=False), strict=True):
-        out[i] = np.array(encoded.ids, np.uint32)
-    return out
+    plain = np.fromiter((((w.isascii() and w.isprintable()) or PLAIN.fullmatch(w) is not None)
+                         and not ("<" in w and any(t in w for t in special)) for w in words), bool, len(words))
+    # Words are split in one go; a line break, which no word holds, ends each.
+    spelled = "".join([w + "\n" for w, p in zip(words, plain.tolist(), strict=True) if p]).lower()
+    numbers: dict[str, int] = {"\n": 0}
+    part = np.array([numbers.setdefault(x, len(numbers)) for x in WORD_PATTERN.findall(spelled)], np.int64)
+    ids, offsets = merges.encode([x.encode() for x in list(numbers)[1:]])
+    lengths = np.concatenate(([0], np.diff(offsets)))[part]
+    before = np.concatenate(([0], np.cumsum(lengths)[part == 0]))
+    ids = ids[_spans(np.concatenate(([0], offsets))[part], lengths)].astype(np.uint32)
+    others = [words[i] for i in np.flatnonzero(~plain).tolist()]
+    encoded = [e.ids for e in _library_tokenizer(tokenizer).encode_batch(others, add_special_tokens=False)]
+    sizes = np.zeros(len(words), np.int64)
+    sizes[plain], sizes[~plain] = np.diff(before), [len(x) for x in encoded]
+    begins = np.zeros(len(words), np.int64)
+    begins[plain], begins[~plain] = before[:-1], len(ids) + np.cumsum(sizes[~plain]) - sizes[~plain]
+    return np.concatenate((ids, *(np.array(x, np.uint32) for x in encoded))), begins, sizes
 
 
 def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str, source_column: str) -> DataFrame:
@@ -79,14 +87,10 @@ def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             parts, each, offsets = distinct_parts(batch.column("text"), "words")
-            encoded = encode_words(tokenizer, [p.decode() for p in parts])
-            sizes = np.array([len(x) for x in encoded], np.int64)
-            flat = np.concatenate(encoded) if encoded else np.zeros(0, np.uint32)
-            begins = np.cumsum(sizes) - sizes
+            flat, begins, sizes = encode_words(tokenizer, [p.decode() for p in parts])
             blobs, lengths = [], np.zeros(batch.num_rows, np.int64)
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-                size = sizes[each[a:b]]
-                at = np.arange(size.sum()) + np.repeat(begins[each[a:b]] - np.cumsum(size) + size, size)
+                at = _spans(begins[each[a:b]], sizes[each[a:b]])
                 ids = np.append(flat[at], np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 lengths[i] = len(ids)
                 blobs.append(ids.tobytes())
