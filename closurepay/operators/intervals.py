@@ -77,8 +77,9 @@ def _pair_by_year(closures: DataFrame, policies: DataFrame) -> DataFrame:
     return joined.filter(_overlaps()).drop("_y", "_c_first", "_p_first")
 
 
-def policy_closures(clean: DataFrame, policy: dict | DataFrame) -> DataFrame:
-    """Clean closures paired with every policy they count for.
+def policy_closures(clean: DataFrame, policy: dict | DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Clean closures paired with every policy they count for. ``keep`` names
+    extra closure columns to carry.
 
     A single policy (a dict of its values) becomes literal columns, so the rule
     is a plain predicate over the scan. A policy table is paired by a range join
@@ -87,7 +88,7 @@ def policy_closures(clean: DataFrame, policy: dict | DataFrame) -> DataFrame:
     """
     cols = ["StreetClosureId", "FromStreetName", "ToStreetName",
             "ClosureStartTimestamp", "ClosureEndTimestamp"]
-    closures = clean.select(*cols)
+    closures = clean.select(*cols, *(keep or []))
     if isinstance(policy, dict):
         paired = closures.withColumns({k: F.lit(v) for k, v in policy.items()})
     elif policy.count() <= BROADCAST_POLICY_ROWS:

@@ -8,6 +8,7 @@ collected; the caller decides whether to show, store or count the result.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from closurepay.operators.compensation import (
     Policy,
 )
 from closurepay.functions.money import capped_amount
-from closurepay.operators import area, forecast, graph, intervals, sketches
+from closurepay.operators import area, claims, forecast, graph, intervals, sketches
 from closurepay.operators.ordering import global_rank
 from closurepay.sources.tables import read_parquet
 
@@ -554,3 +555,36 @@ def street_closure_hotspots(spark: SparkSession, base: str, share: float = 0.5)
         "FirstDay", "LastDay",
         F.coalesce(F.col("AffectedBusinesses"), F.lit(0)).cast("long").alias("AffectedBusinesses"),
         F.coalesce(F.col("TotalCompensation"), F.lit(0.0)).alias("TotalCompensation"))
+
+
+# ---------------------------------------------------------------- claims
+
+def business_register_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every dated state of each business in the register, with its period of validity."""
+    return claims.register_history(biz.data_records(register_pages(spark, base)))
+
+
+def compensation_by_register_history(spark: SparkSession, base: str) -> DataFrame:
+    """2023 compensation by the street and area the register gave each business on each closed day."""
+    return claims.compensation_by_history(business_register_history(spark, base), _clean_closures(spark, base))
+
+
+def compensation_by_permit(spark: SparkSession, base: str) -> DataFrame:
+    """2023 compensation charged to the closure permits that caused it."""
+    return claims.cost_by_permit(_clean_closures(spark, base), _clean_businesses(spark, base))
+
+
+def compensation_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """What to pay or recover because closure records of 2023 landed after the year was settled."""
+    closures = clo.clean_closures(raw_closures(spark, base), keep=["ingested_at"])
+    return claims.corrections(closures, _clean_businesses(spark, base), dt.datetime(2024, 1, 1))
+
+
+def compensation_missed_by_spelling(spark: SparkSession, base: str) -> DataFrame:
+    """2023 compensation lost because register and closures spell a street differently."""
+    return claims.missed_by_spelling(_clean_closures(spark, base), _clean_businesses(spark, base))
+
+
+def unpaid_corner_businesses(spark: SparkSession, base: str) -> DataFrame:
+    """Businesses without 2023 compensation within 50 metres of one that has it."""
+    return claims.unpaid_near_paid(_clean_closures(spark, base), _clean_businesses(spark, base))

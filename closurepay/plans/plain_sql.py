@@ -537,3 +537,86 @@ SELECT c.StreetName, CAST(c.d AS BIGINT) AS ClosedDays, c.d / 365.0 AS ShareOfYe
        coalesce(p.t, 0.0) AS TotalCompensation
 FROM closed c LEFT JOIN paid p ON c.StreetName = p.StreetName
 WHERE c.d >= 0.5 * 365"""
+
+
+# ---------------------------------------------------------------- claims
+
+_HISTORY_CTE = r"""
+states AS (
+  SELECT * EXCLUDE (page_id, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY BusinessId, ImportDate ORDER BY ObjectId DESC NULLS LAST) AS rn
+    FROM data_records)
+  WHERE rn = 1
+),
+history AS (
+  SELECT BusinessId, ImportDate AS ValidFrom,
+         lead(ImportDate) OVER (PARTITION BY BusinessId ORDER BY ImportDate NULLS FIRST) AS ValidTo,
+         * EXCLUDE (BusinessId, ImportDate)
+  FROM states
+)"""
+
+BUSINESS_REGISTER_HISTORY_SQL = f"WITH {_CLEAN_BUSINESSES_CTE}, {_HISTORY_CTE}\nSELECT * FROM history"
+
+COMPENSATION_BY_REGISTER_HISTORY_SQL = f"""WITH {_ALL_CTES}, {_HISTORY_CTE},
+days AS (SELECT DISTINCT ClosureDate AS d FROM street_days),
+on_day AS (
+  SELECT BusinessId, StreetName, Area, d FROM (
+    SELECT h.*, d, row_number() OVER (PARTITION BY BusinessId, d ORDER BY
+             (ValidFrom IS NULL OR CAST(ValidFrom AS DATE) <= d) DESC,
+             CASE WHEN CAST(ValidFrom AS DATE) <= d THEN ValidFrom END DESC NULLS LAST,
+             ValidFrom ASC NULLS FIRST) AS rn
+    FROM history h, days)
+  WHERE rn = 1
+)
+SELECT b.BusinessId, b.StreetName, CAST(count(*) AS BIGINT) AS CompensatedDays,
+       sum(least(b.Area * 100.0, 10000.0)) AS TotalCompensation
+FROM on_day b JOIN (SELECT DISTINCT StreetName, ClosureDate FROM street_days) s
+  ON b.StreetName = s.StreetName AND b.d = s.ClosureDate
+GROUP BY b.BusinessId, b.StreetName"""
+
+COMPENSATION_BY_PERMIT_SQL = f"""WITH {_ALL_CTES},
+permit_days AS (
+  SELECT StreetClosureId, StreetName,
+         CAST(unnest(generate_series(CAST(least(d1, d2) AS TIMESTAMP), CAST(greatest(d1, d2) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS d
+  FROM kept),
+costs AS (SELECT StreetName, sum(least(Area * 100.0, 10000.0)) AS cost FROM clean_businesses GROUP BY StreetName),
+shared AS (
+  SELECT StreetClosureId, StreetName, cost, count(*) OVER (PARTITION BY StreetName, d) AS permits
+  FROM permit_days JOIN costs USING (StreetName))
+SELECT StreetClosureId, CAST(count(DISTINCT StreetName) AS BIGINT) AS Streets, CAST(count(*) AS BIGINT) AS StreetDays,
+       sum(cost / permits) AS SharedCost, sum(CASE WHEN permits = 1 THEN cost ELSE 0.0 END) AS SoleCost
+FROM shared GROUP BY StreetClosureId"""
+
+_SETTLED_SQL = BUSINESS_COMPENSATION_SQL.replace(
+    "FROM closure_records", "FROM closure_records WHERE ingested_at < TIMESTAMP '2024-01-01 00:00:00'", 1)
+
+COMPENSATION_CORRECTIONS_SQL = f"""WITH settled AS ({_SETTLED_SQL}), present AS ({BUSINESS_COMPENSATION_SQL}),
+both_runs AS (
+  SELECT coalesce(c.BusinessId, s.BusinessId) AS BusinessId, coalesce(c.StreetName, s.StreetName) AS StreetName,
+         coalesce(s.CompensatedDays, 0) AS SettledDays, coalesce(c.CompensatedDays, 0) AS CurrentDays,
+         coalesce(s.TotalCompensation, 0.0) AS SettledAmount, coalesce(c.TotalCompensation, 0.0) AS CurrentAmount
+  FROM settled s FULL JOIN present c ON s.BusinessId IS NOT DISTINCT FROM c.BusinessId)
+SELECT *, CurrentAmount - SettledAmount AS Correction FROM both_runs WHERE SettledDays <> CurrentDays"""
+
+COMPENSATION_MISSED_BY_SPELLING_SQL = f"""WITH {_ALL_CTES},
+owed AS (
+  SELECT lower(regexp_replace(StreetName, {_OUTER_WS}, '', 'g')) AS form, count(DISTINCT ClosureDate) AS days
+  FROM street_days GROUP BY form),
+firms AS (
+  SELECT b.BusinessId, b.StreetName, least(b.Area * 100.0, 10000.0) AS amount, coalesce(t.days, 0) AS PaidDays,
+         lower(regexp_replace(b.StreetName, {_OUTER_WS}, '', 'g')) AS form
+  FROM clean_businesses b LEFT JOIN street_counts t ON b.StreetName = t.StreetName)
+SELECT BusinessId, StreetName, PaidDays, days AS OwedDays, (days - PaidDays) * amount AS MissedAmount
+FROM firms JOIN owed USING (form) WHERE form <> '' AND days > PaidDays"""
+
+UNPAID_CORNER_BUSINESSES_SQL = f"""WITH {_ALL_CTES},
+placed AS (
+  SELECT b.BusinessId, b.StreetName, b.XCoordinate AS x, b.YCoordinate AS y, s.days IS NOT NULL AS paid
+  FROM clean_businesses b LEFT JOIN street_counts s ON b.StreetName = s.StreetName
+  WHERE NOT isnan(b.XCoordinate) AND NOT isnan(b.YCoordinate)),
+pairs AS (
+  SELECT u.BusinessId, u.StreetName, sqrt((u.x - p.x) * (u.x - p.x) + (u.y - p.y) * (u.y - p.y)) AS metres
+  FROM placed u JOIN placed p ON NOT u.paid AND p.paid AND p.x BETWEEN u.x - 51 AND u.x + 51 AND p.y BETWEEN u.y - 51 AND u.y + 51)
+SELECT BusinessId, StreetName, CAST(count(*) AS BIGINT) AS PaidNeighbours, min(metres) AS NearestMetres
+FROM pairs WHERE metres <= 50 GROUP BY BusinessId, StreetName"""

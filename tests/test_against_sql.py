@@ -63,12 +63,22 @@ CASES = {
     "policy_cost_summary": ref.POLICY_COST_SUMMARY_SQL,
     "closure_quarantine_summary": ref.CLOSURE_QUARANTINE_SUMMARY_SQL,
     "street_closure_hotspots": ref.STREET_CLOSURE_HOTSPOTS_SQL,
+    "business_register_history": ref.BUSINESS_REGISTER_HISTORY_SQL,
+    "compensation_by_register_history": ref.COMPENSATION_BY_REGISTER_HISTORY_SQL,
+    "compensation_by_permit": ref.COMPENSATION_BY_PERMIT_SQL,
+    "compensation_corrections": ref.COMPENSATION_CORRECTIONS_SQL,
+    "compensation_missed_by_spelling": ref.COMPENSATION_MISSED_BY_SPELLING_SQL,
+    "unpaid_corner_businesses": ref.UNPAID_CORNER_BUSINESSES_SQL,
 }
 
 
+# Sums of fractional shares: the order of adding shows beyond these decimal places.
+DECIMALS = {"compensation_by_permit": 4}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, table_set):
     from conftest import data_root
     base = os.path.join(data_root(), table_set)
-    assert_same_rows(getattr(jobs, name)(spark, base), base, CASES[name])
+    assert_same_rows(getattr(jobs, name)(spark, base), base, CASES[name], DECIMALS.get(name, 6))
