@@ -26,6 +26,8 @@ from closurepay.llm.text_arrays import Words, mix, words_of
 UNDETERMINED = "und"
 FEATURE_BITS = 16
 TRAINING_DOCUMENTS = 600
+# Texts are labelled together up to about so many words, which bounds the memory of a task.
+WORDS_AT_ONCE = 500_000
 
 
 @dataclass
@@ -193,10 +195,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
         .withColumnRenamed("id", id_column)
 
 
+def _mean_probabilities(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each text's mean probability of every language (a column each); zeros for a text without words."""
+    sums = np.zeros((len(scores), scores.shape[1] + 1))
+    if scores.shape[1]:
+        np.cumsum(forward_backward(scores, counts, transitions), axis=1, out=sums[:, 1:])
+    ends = np.cumsum(counts)
+    return ((sums[:, ends] - sums[:, ends - counts]) / np.maximum(counts, 1)).T
+
+
 def _predict(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     texts, n, k = batch.column("text"), batch.num_rows, len(model.languages)
-    scores, counts = [np.zeros((max(k, 1), 0), np.float32)], np.zeros(n, np.int64)
-    lettered = np.zeros(n, bool)
+    scores, counts, done = [], np.zeros(n, np.int64), 0
+    lettered, shares = np.zeros(n, bool), np.zeros((n, max(k, 1)))
     for words in words_of(texts):
         span = slice(words.first, words.first + len(words.offsets) - 1)
         distinct, each = words.distinct()
@@ -204,15 +215,12 @@ def _predict(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
         counts[span] = words.counts()
         letters = np.concatenate(([0], np.cumsum((words.data | 32) - np.uint8(97) < 26)))
         lettered[span] = np.diff(letters[words.text_offsets]) > 0
+        if span.stop == n or counts[done:span.stop].sum() >= WORDS_AT_ONCE:
+            shares[done:span.stop] = _mean_probabilities(np.concatenate(scores, axis=1), counts[done:span.stop], model.transitions)
+            scores, done = [], span.stop
     for i in np.flatnonzero(~lettered & (counts > 0)):
         lettered[i] = any(c.isalpha() for c in texts[int(i)].as_py())
     lettered &= k > 0
-    ends = np.cumsum(counts)
-    shares = np.zeros((n, max(k, 1)))
-    if ends.size and ends[-1]:
-        sums = np.zeros((max(k, 1), ends[-1] + 1))
-        np.cumsum(forward_backward(np.concatenate(scores, axis=1), counts, model.transitions), axis=1, out=sums[:, 1:])
-        shares = ((sums[:, ends] - sums[:, ends - counts]) / np.maximum(counts, 1)).T
     shares = np.clip(shares, 0, 1)
     best = shares.argmax(axis=1)
     names = np.array([*model.languages, UNDETERMINED], object)[np.where(lettered, best, k)]
