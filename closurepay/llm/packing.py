@@ -34,6 +34,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # A source has a queue of its own from so many tokens in each sequence.
 LEAST_TOKENS = 16
+# Different words split in one pass, which bounds the memory of a task.
+WORDS_AT_ONCE = 50_000
 
 # Words whose ids follow from the merges alone; the tokenizers library encodes all others.
 PLAIN = regex.compile(r"[!-~¡-¬®-ſ]+")
@@ -61,10 +63,12 @@ def encode_words(tokenizer: str, words: list[str]) -> tuple[np.ndarray, np.ndarr
     merges, special = merges_of(tokenizer), tuple(merges_of(tokenizer).special)
     plain = np.fromiter((((w.isascii() and w.isprintable()) or PLAIN.fullmatch(w) is not None)
                          and not ("<" in w and any(t in w for t in special)) for w in words), bool, len(words))
-    # Words are split in one go; a line break, which no word holds, ends each.
-    spelled = "".join([w + "\n" for w, p in zip(words, plain.tolist(), strict=True) if p]).lower()
+    # Many words are split in one go; a line break, which no word holds, ends each.
+    lines = [w + "\n" for w, p in zip(words, plain.tolist(), strict=True) if p]
     numbers: dict[str, int] = {"\n": 0}
-    part = np.array([numbers.setdefault(x, len(numbers)) for x in WORD_PATTERN.findall(spelled)], np.int64)
+    part = np.concatenate([np.zeros(0, np.int64), *(
+        np.array([numbers.setdefault(x, len(numbers)) for x in WORD_PATTERN.findall("".join(lines[i:i + WORDS_AT_ONCE]).lower())], np.int64)
+        for i in range(0, len(lines), WORDS_AT_ONCE))])
     ids, offsets = merges.encode([x.encode() for x in list(numbers)[1:]])
     lengths = np.concatenate(([0], np.diff(offsets)))[part]
     before = np.concatenate(([0], np.cumsum(lengths)[part == 0]))
