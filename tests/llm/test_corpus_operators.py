@@ -117,6 +117,38 @@ def test_passages_leave_the_later_document_only(spark):
     assert (found[2].lines_removed, found[2].words_removed, found[2].overlaps) == (3, 90, [1])
 
 
+def words_left(spark, texts: list[str], min_words: int = 50) -> list[list[str]]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_overlap.remove_repeated_passages(rows, min_words=min_words).orderBy("doc_id").collect()
+    for text, row in zip(texts, found, strict=True):
+        assert len(row.text.split()) + row.words_removed == len(text.split())
+    return [r.text.split() for r in found]
+
+
+def test_passages_inside_lines_are_removed(spark):
+    rng = random.Random(9)
+    passage = sentence(rng, 60)
+    texts = [f"one {passage} two\nthree", f"four five {passage} six\n\nseven", f"eight\n{passage[:len(passage) // 2]} nine"]
+    found = line_overlap.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "four five six\n\nseven", texts[2]]
+    assert (found[1].lines_removed, found[1].words_removed, found[1].overlaps) == (0, 60, [0])
+
+
+def test_removed_words_equal_brute_force(spark):
+    rng = random.Random(10)
+    parts = [sentence(rng, rng.randint(2, 9)) for _ in range(12)]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "\n", "\n\n"]) for _ in range(rng.randint(1, 9))) for _ in range(60)]
+    earlier, expected = set(), []
+    for text in texts:
+        words = text.split()
+        runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        gone = {i + j for i, run in enumerate(runs) if run in earlier for j in range(8)}
+        expected.append([w for i, w in enumerate(words) if i not in gone])
+        earlier.update(runs)
+    assert words_left(spark, texts, 8) == expected
+
+
 def test_aligned_blocks():
     assert line_overlap.aligned_blocks(list("xabcyq"), list("abczq")) == [(1, 0, 3), (5, 4, 1)]
     assert line_overlap.aligned_blocks([], [1]) == []
