@@ -149,6 +149,12 @@ def test_removed_words_equal_brute_force(spark):
     assert words_left(spark, texts, 8) == expected
 
 
+def test_passages_in_another_order_or_repeated_are_removed(spark):
+    rng = random.Random(12)
+    a, b = ("\n".join(sentence(rng, 30) for _ in range(2)) for _ in range(2))
+    assert words_left(spark, [f"{a}\nx\n{b}", f"{b}\ny\n{a}", f"{a}\nz\n{a}"])[1:] == [["y"], ["z"]]
+
+
 def test_aligned_blocks():
     assert line_overlap.aligned_blocks(list("xabcyq"), list("abczq")) == [(1, 0, 3), (5, 4, 1)]
     assert line_overlap.aligned_blocks([], [1]) == []
