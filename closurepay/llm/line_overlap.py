@@ -142,7 +142,8 @@ def _held_runs(texts: DataFrame, min_words: int) -> DataFrame:
     def shared(hashes: DataFrame) -> DataFrame:
         """Rows whose hash several documents have, with the first of these."""
         holders = hashes.groupBy("hash").agg(F.min("id").alias("holder"), F.max("id").alias("last")).filter("holder < last")
-        return hashes.join(holders.drop("last"), "hash")
+        # Stored, so that the join can split the rows of a very common hash among tasks.
+        return hashes.join(stored(holders.drop("last"), "holders"), "hash")
 
     candidates = shared(stored(texts.mapInArrow(least, "id long, hash long"), "least-hashes")) \
         .groupBy("id").agg(F.collect_set("hash").alias("hashes"))

@@ -155,6 +155,12 @@ def test_passages_in_another_order_or_repeated_are_removed(spark):
     assert words_left(spark, [f"{a}\nx\n{b}", f"{b}\ny\n{a}", f"{a}\nz\n{a}"])[1:] == [["y"], ["z"]]
 
 
+def test_passage_of_lines_that_occur_apart_before_is_removed(spark):
+    rng = random.Random(13)
+    a, b = sentence(rng, 30), sentence(rng, 30)
+    assert words_left(spark, [a, b, f"{a}\n{b}", f"{a}\n{b}"]) == [a.split(), b.split(), (a + " " + b).split(), []]
+
+
 def test_aligned_blocks():
     assert line_overlap.aligned_blocks(list("xabcyq"), list("abczq")) == [(1, 0, 3), (5, 4, 1)]
     assert line_overlap.aligned_blocks([], [1]) == []
