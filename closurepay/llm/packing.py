@@ -9,7 +9,9 @@ other tasks, and deficits carry across them. Sequences are full except the last.
 
 Shares are those of the sources in the whole corpus, the only mixture that holds
 up to the last sequence when every token is packed once. Sources too small for
-a share of their own in each sequence are served from one common queue.
+a share of their own in each sequence are served from one common queue. Its
+documents are ordered by how much of their own source lies before them, so each
+small source is spread evenly over all sequences.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ END_OF_DOCUMENT = 1
 LEAST_TOKENS = 16
 # Different words split in one pass, which bounds the memory of a task.
 WORDS_AT_ONCE = 50_000
+# The common queue is ordered in sections of about so many tokens, but at most so many sections.
+SECTION_TOKENS = 1_000_000
+MOST_SECTIONS = 10_000
 
 # Words whose ids follow from the merges alone; the tokenizers library encodes all others.
 PLAIN = regex.compile(r"[!-~¡-¬®-ſ]+")
@@ -145,17 +150,25 @@ def pack_by_mixture(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     common = len(sizes) - 1 if len(sizes) > len(queues) else 0
     own = F.create_map(*(F.lit(x) for pair in zip(queues, range(len(queues)), strict=True) for x in pair)) if queues else None
     queue = F.coalesce(F.try_element_at(own, "source"), F.lit(common)) if queues else F.lit(common)
-    earlier = Window.partitionBy("queue").orderBy("chunk", "source").rowsBetween(Window.unboundedPreceding, -1)
-    placed = chunks.withColumn("queue", queue).withColumn("base", F.coalesce(F.sum("size").over(earlier), F.lit(0).cast("long")))
+    earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    placed = chunks.withColumns({
+        "queue": queue, "base": F.coalesce(F.sum("size").over(earlier), F.lit(0).cast("long")),
+        "source_size": F.sum("size").over(Window.partitionBy("source"))}).drop("size")
+    rows = tokens.join(placed, ["source", "chunk"]).withColumn("position", F.col("base") + F.col("start"))
+    sections = [0]
+    if rest:
+        rows, sections = _spread(rows, common, sizes[common])
+    else:
+        rows = rows.withColumn("section", F.lit(0))
     bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))).tolist()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[] for _ in range(7)]
             picked, blobs = [], []
-            for row, (at, size, number, ids) in enumerate(zip(*(
-                    batch.column(c).to_pylist() for c in ("position", "n_tokens", "queue", "ids")), strict=True)):
-                for start, length, sequence, offset in pieces(at, size, bounds[number], bounds[number + 1], total, sequence_tokens):
+            for row, (at, section, size, number, ids) in enumerate(zip(*(
+                    batch.column(c).to_pylist() for c in ("position", "section", "n_tokens", "queue", "ids")), strict=True)):
+                for start, length, sequence, offset in pieces(sections[section] + at, size, bounds[number], bounds[number + 1], total, sequence_tokens):
                     piece = ids[4 * start:4 * (start + length)]
                     picked.append(row)
                     for column, value in zip(columns, (start, length, zlib.crc32(piece), size, sequence, offset), strict=False):
@@ -170,11 +183,28 @@ def pack_by_mixture(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", *(["ids"] if with_ids else [])]
     kind = tokens.schema["id"].dataType.simpleString()
     schema = f"id {kind}, {', '.join(f'{n} long' for n in names[1:7])}, source string" + ", ids binary" * with_ids
-    return tokens.join(placed.drop("size"), ["source", "chunk"]).withColumn("position", F.col("base") + F.col("start")) \
-        .select("id", "source", "position", "n_tokens", "queue", "ids").mapInArrow(cut, schema) \
+    return rows.select("id", "source", "position", "section", "n_tokens", "queue", "ids").mapInArrow(cut, schema) \
         .withColumnRenamed("id", id_column)
 
 
+def _spread(rows: DataFrame, common: int, size: int) -> tuple[DataFrame, list[int]]:
+    """``rows`` with those of the common queue in an order that spreads each source evenly, and the sections' first tokens.
+
+    ``position`` then counts from the start of the row's ``section``; all other queues are in section 0, which starts at 0.
+    """
+    count = min(MOST_SECTIONS, size // SECTION_TOKENS + 1)
+    # A point within the document, at a fraction that depends on the source: sources of one document are spread too.
+    fraction = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    mixed = rows.filter(F.col("queue") == common).withColumn(
+        "place", (F.col("position") + fraction * F.col("n_tokens")) / F.col("source_size")).withColumn(
+        "section", F.least(F.floor(F.col("place") * count), F.lit(count - 1)).cast("int"))
+    held = {r.section: r.size for r in mixed.groupBy("section").agg(F.sum("n_tokens").alias("size")).collect()}
+    before = Window.partitionBy("section").orderBy("place", "source", "chunk", "start").rowsBetween(Window.unboundedPreceding, -1)
+    mixed = mixed.withColumn("position", F.coalesce(F.sum("n_tokens").over(before), F.lit(0).cast("long"))).drop("place")
+    others = rows.filter(F.col("queue") != common).withColumn("section", F.lit(0))
+    return others.unionByName(mixed), np.cumsum([0, *(held.get(i, 0) for i in range(count - 1))]).tolist()
+
+
 def pieces(position: int, size: int, low: int, high: int, total: int, width: int) -> Iterator[tuple[int, int, int, int]]:
     """(start, length, sequence, offset) of a document's pieces.
 

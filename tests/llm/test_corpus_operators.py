@@ -206,6 +206,23 @@ def test_packing_places_every_token_once(docs):
     assert (shares.max() - shares.min()).max() <= 2
 
 
+@pytest.mark.parametrize("hot", [0, 3000])
+def test_packing_spreads_small_sources(spark, monkeypatch, hot):
+    monkeypatch.setattr(packing, "SECTION_TOKENS", 5000)
+    rng = random.Random(14)
+    rows = [(i, sentence(rng, 20), f"small{i // 10:03}") for i in range(2000)]
+    rows += [(10_000 + i, sentence(rng, 20), "hot") for i in range(hot)]
+    packed = packing.pack_by_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                                     queries.tokenizer_file("word_bpe_49k.json"), with_ids=False).toPandas()
+    ordered = packed.sort_values(["sequence_id", "offset"])
+    at = ordered.sequence_id * 2048 + ordered.offset
+    assert (at.to_numpy() == np.cumsum(ordered.length) - ordered.length).all()
+    small = packed[packed.source != "hot"]
+    early = small[small.sequence_id < packed.sequence_id.max() / 2].groupby("source").length.sum()
+    shares = early / small.groupby("source").length.sum()
+    assert len(shares) == 200 and shares.between(0.3, 0.7).all()
+
+
 def test_dialogue_from_each_side(spark):
     rows = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 2, "bob", None), (2, None, None, "who"), (None, 1, "x", "y")]
     found = {(r.conv_id, r.participant): r for r in perspectives.rotate_perspectives(
