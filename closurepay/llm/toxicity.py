@@ -7,8 +7,9 @@ as negatives, less p times that of the positives as negatives, estimates the
 loss on clean texts; where a batch's estimate falls below zero, the step goes
 against it, which keeps the model from learning single texts by heart.
 
-A text is the set of its words and word beginnings. Only those that the
-positives hold clearly more often than the unlabelled texts have a weight.
+A text is the set of its words and word beginnings. All that the positives hold
+more often than chance explains have a weight, however few texts hold them, so
+toxic words of a language with few texts count too; the risk settles how much.
 """
 
 from __future__ import annotations
@@ -26,10 +27,8 @@ from closurepay.llm.text_arrays import Words, words_of
 POSITIVE_TEXTS = 1500
 UNLABELLED_TEXTS = 4500
 BEGINNINGS = (4, 5, 6)
-# A feature has a weight if toxic texts hold it so many times as often as clean ones.
-PURITY = 200
-# Rarer features come from single texts and their copies.
-LEAST_SHARE = 0.03
+# A feature has a weight if toxic texts hold it more often than chance explains, at this level.
+CHANCE = 1e-3
 
 
 @dataclass
@@ -55,6 +54,13 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
+def _chance(toxic: np.ndarray, others: np.ndarray, n_toxic: int, n_others: int) -> np.ndarray:
+    """Bound on the chance that so many of a feature's texts are toxic ones if it says nothing (Chernoff)."""
+    share, expected = toxic / (toxic + others), n_toxic / (n_toxic + n_others)
+    rest = np.where(share < 1, (1 - share) * np.log(np.maximum(1 - share, 1e-300) / (1 - expected)), 0)
+    return np.where(share > expected, np.exp(-(toxic + others) * (share * np.log(share / expected) + rest)), 1.0)
+
+
 def train(positive: list[str], unlabelled: list[str], prior: float, epochs: int = 40, rate: float = 0.05,
           seed: int = 11) -> ToxicityModel:
     """Fit a logistic model by mini-batches with the non-negative risk."""
@@ -65,14 +71,15 @@ def train(positive: list[str], unlabelled: list[str], prior: float, epochs: int
     sets = _sets(pa.array(positive, pa.string())) + _sets(pa.array(unlabelled, pa.string()))
     n = len(positive)
     found, times = np.unique(np.concatenate(sets[:n]), return_counts=True)
-    often = times >= max(3, LEAST_SHARE * n)
-    found, in_toxic = found[often], times[often] / n
-    in_all = sum((np.isin(found, x, assume_unique=True) for x in sets[n:]), np.zeros(len(found))) / len(unlabelled)
-    noise = np.sqrt((in_toxic * (1 - in_toxic) + 1e-9) / n + (in_all * (1 - in_all) + 1e-9) / len(unlabelled))
+    often = times >= 3
+    found, times = found[often], times[often]
+    others, counts = np.unique(np.concatenate(sets[n:]), return_counts=True)
+    place = np.minimum(np.searchsorted(others, found), max(len(others) - 1, 0))
+    in_others = np.where(others[place] == found, counts[place], 0) if len(others) else np.zeros(len(found), np.int64)
+    telling = _chance(times, in_others, n, len(unlabelled)) < CHANCE
+    features, in_toxic, in_all = found[telling], times[telling] / n, in_others[telling] / len(unlabelled)
     # What the unlabelled texts hold beyond the toxic ones among them is held by clean texts.
     clean = np.maximum(in_all - prior * in_toxic, 0) / (1 - prior)
-    telling = (in_toxic - in_all > 3 * noise) & (clean < in_toxic / PURITY)
-    features, in_toxic, clean = found[telling], in_toxic[telling], clean[telling]
     rows = np.concatenate([np.full(len(x), i) for i, x in enumerate(sets)])
     values = np.concatenate(sets)
     at = np.searchsorted(features, values)
@@ -80,8 +87,10 @@ def train(positive: list[str], unlabelled: list[str], prior: float, epochs: int
         else np.zeros(len(values), bool)
     rows, columns = rows[known], at[known]
     starts = np.searchsorted(rows, np.arange(len(sets) + 1))
-    # Start from each feature's own evidence; words that come together then share it.
-    weights, bias = np.log((in_toxic + 1 / n) / (clean + 1 / len(unlabelled))), base
+    # Start from each feature's own evidence, less where others come with it in toxic texts: they partly say the same.
+    toxic, together = columns[:starts[n]], np.diff(starts[:n + 1])[rows[:starts[n]]]
+    company = np.bincount(toxic, together, len(features)) / np.maximum(np.bincount(toxic, minlength=len(features)), 1)
+    weights, bias = np.log((in_toxic + 1 / n) / (clean + 1 / len(unlabelled))) / np.sqrt(np.maximum(company, 1)), base
     steps, bias_step = np.full(len(features), 1e-8), 1e-8
     random = np.random.default_rng(seed)
     batches = max(1, len(sets) // 500)

@@ -256,6 +256,20 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert scored == {i: int(i < 20) for i in [*range(60), 100, 101]}
 
 
+def test_toxic_words_of_a_small_language_count(spark):
+    rng = random.Random(15)
+
+    def texts(n: int, toxic: str = "") -> list[str]:
+        return [f"{sentence(rng, 30)} {toxic} {sentence(rng, 30)}" for _ in range(n)]
+
+    # Two made-up insults; 8 of 300 toxic texts hold the second.
+    learned = toxicity.train(texts(292, "blorgface") + texts(8, "zumpfnik"),
+                             texts(2430) + texts(263, "blorgface") + texts(7, "zumpfnik"), 0.1)
+    rows = list(enumerate([*texts(5, "zumpfnik"), *texts(5, "blorgface"), *texts(20)]))
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), learned).collect()
+    assert {r.doc_id: r.predicted for r in scored} == {i: int(i < 10) for i in range(30)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     vocabulary = [("a", -1.0)]
