@@ -36,9 +36,14 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that repeat this id, the one whose other columns sort first is kept.
+    """
     groups = jaccard_join.near_duplicate_components(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    others = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    return kept.groupBy("doc_id").agg(F.min(others).alias("row")).select("doc_id", "row.*").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

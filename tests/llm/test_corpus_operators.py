@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from closurepay.llm import (bit_sliced_search, host_quality, jaccard_join, language_crf, line_overlap, packing,
                             pair_index_bpe, perspectives, queries, toxicity, unigram_counts)
 from closurepay.llm.components import components_of_links
@@ -61,6 +62,12 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_stays_of_a_repeated_document(spark):
+    rows = [(1, "b c"), (1, "b c"), (1, "a c"), (2, "d e")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(1, "a c"), (2, "d e")]
+
+
 def test_components_need_several_tasks(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40) if i % 10 != 9], "src long, dst long")
     found = {r.v: r.c for r in components_of_links(links, task_links=7).collect()}
