@@ -84,11 +84,11 @@ class ClosedDaysState:
     """Stateful closed-day counts per street, kept across batches.
 
     State is the current (smallest) date range per (permit, street) for the
-    policy period. A batch may add ranges or shrink existing ones, so a
+    policy period, or all different ranges if the policy keeps all. A batch may add ranges or shrink existing ones, so a
     street's count may rise or fall. Each batch:
 
     1. reduces its rows to ranges and merges them into the state (``min`` per
-       key, so order and replays do not matter);
+       key or distinct ranges, so order and replays do not matter);
     2. recomputes closed days only for the streets the batch named, from their
        full state;
     3. upserts those streets (and, with businesses, the businesses on them)
@@ -125,7 +125,10 @@ class ClosedDaysState:
     def _apply(self, pairs: DataFrame, batch_id: int) -> None:
         previous = self._before(self.ranges, batch_id)
         merged_input = pairs if previous is None else previous.unionByName(pairs)
-        state = intervals.smallest_pair(merged_input, ["StreetClosureId", "StreetName"])
+        if self.policy.repeated_ids == "keep_all":
+            state = merged_input.distinct()
+        else:
+            state = intervals.smallest_pair(merged_input, ["StreetClosureId", "StreetName"])
         self.ranges.commit(state, batch_id)
         state = self.ranges.read(batch_id)
 

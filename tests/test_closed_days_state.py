@@ -1,0 +1,20 @@
+"""Closed days kept across batches of closures."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from datetime import date
+
+import pytest
+
+from closurepay.operators import compensation as comp
+from closurepay.streaming.closures import ClosedDaysState
+
+
+@pytest.mark.parametrize(("repeated_ids", "days"), [("one", 3), ("keep_all", 7)])
+def test_ranges_of_a_repeated_permit(spark, tmp_path, repeated_ids, days):
+    state = ClosedDaysState(spark, str(tmp_path), replace(comp.STANDARD_2023, repeated_ids=repeated_ids))
+    for batch, (first, last) in enumerate([(1, 3), (10, 13)]):
+        rows = [("p", "Main", date(2023, 5, first), date(2023, 5, last))]
+        state._apply(spark.createDataFrame(rows, "StreetClosureId string, StreetName string, first date, second date"), batch)
+    assert [r.ClosedDays for r in state.street_result().collect()] == [days]
