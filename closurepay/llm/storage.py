@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from closurepay.session import new_run_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def stored(df: DataFrame, label: str, compression: str = "zstd", **options: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back. ``options`` are those of the Parquet writer.
 
     Later steps read the files, so nothing is computed twice and a lost
     executor costs no more than its running tasks.
     """
     path = f"{new_run_dir(df.sparkSession, label)}/rows"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression=compression, **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
