@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closurepay.llm import (bit_sliced_search, host_quality, jaccard_join, language_crf, line_overlap, packing,
-                            pair_index_bpe, perspectives, toxicity, unigram_counts)
+from closurepay.llm import (bit_sliced_search, credential_scan, host_quality, jaccard_join, language_crf, line_overlap,
+                            packing, pair_index_bpe, perspectives, token_alignment, toxicity, unigram_counts, vector_clusters)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,40 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under a unigram vocabulary."""
     vocabulary = unigram_counts.ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return unigram_counts.count_tokens(_table(spark, folder, "documents"), vocabulary)
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual each link is in the corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and the places of all."""
+    words = credential_scan.ranked_words(tokenizer_file("word_bpe_49k.json"))
+    found = credential_scan.find_secrets(_table(spark, folder, "documents"), words)
+    known = F.filter("secrets", lambda s: s["kind"] != "password")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written("secrets").alias("spans"),
+                        number("password"), F.transform("secrets", lambda s: s["guesses"]).alias("guesses"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, with the inertia of its cluster and of all."""
+    found = vector_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    inertia = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    centroids = spark.createDataFrame(list(enumerate(found.centroids)), "cluster int, centroid array<long>").select(
+        "cluster", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"))
+    # One row for each cluster.
+    clusters = inertia.join(F.broadcast(centroids), "cluster").crossJoin(F.broadcast(total))
+    return found.vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
