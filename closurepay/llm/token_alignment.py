@@ -27,7 +27,7 @@ from closurepay.llm.storage import stored
 
 SPACE_MARK = "▁"
 # Bytes of text aligned at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 
 class TokenPair:
