@@ -144,9 +144,9 @@ def daily_business_compensation(clean_businesses: DataFrame, clean_closures: Dat
 
 
 def street_compensation(business_totals: DataFrame) -> DataFrame:
-    """Roll business rows up to one row per policy and street."""
+    """Roll business rows, one for each policy and business, up to one row per policy and street."""
     grouped = business_totals.groupBy(POLICY_KEY, "StreetName").agg(
-        F.countDistinct("BusinessId").alias("AffectedBusinesses"),
+        F.count("BusinessId").alias("AffectedBusinesses"),
         F.sum("Area").alias("TotalBusinessArea"),
         F.sum("CompensatedDays").cast("long").alias("CompensatedBusinessDays"),
         F.sum("TotalCompensation").alias("TotalCompensation"),
@@ -154,14 +154,27 @@ def street_compensation(business_totals: DataFrame) -> DataFrame:
     return _with_street_ratios(grouped)
 
 
-def street_totals(clean_businesses: DataFrame, clean_closures: DataFrame, policy: Policy = STANDARD_2023) -> DataFrame:
-    """The same rows for one policy, summed over a street's businesses before
-    they meet its closed days: a busy street reaches the join as one row."""
-    per_street = business_daily_rates(clean_businesses, policy).groupBy("StreetName").agg(
-        F.count("BusinessId").alias("AffectedBusinesses"), F.count("*").alias("_rows"),
-        F.sum("Area").alias("TotalBusinessArea"), F.sum("DailyCompensation").alias("_daily"))
-    return _with_street_ratios(per_street.join(street_closed_days(clean_closures, policy), "StreetName").select(
-        POLICY_KEY, "StreetName", "AffectedBusinesses", "TotalBusinessArea",
+def street_totals(clean_businesses: DataFrame, clean_closures: DataFrame,
+                  policy: Policy | DataFrame = STANDARD_2023) -> DataFrame:
+    """The same rows, with a street's businesses summed before they meet its closed
+    days: for one policy a busy street reaches the join as one row, for a policy
+    table as one row for each floor area found there."""
+    firms = clean_businesses.filter(F.col("StreetName").isNotNull())
+    counts = [F.count("BusinessId").alias("_ids"), F.count("*").alias("_rows")]
+    if isinstance(policy, Policy):
+        rate, cap, pays_cap = _amount_columns(policy)
+        amount = capped_amount(F.col("Area"), rate, cap, pays_cap)
+        per_street = firms.groupBy("StreetName").agg(*counts, F.sum("Area").alias("_area"), F.sum(amount).alias("_daily"))
+        met = per_street.join(street_closed_days(clean_closures, policy), "StreetName")
+    else:
+        per_area = firms.groupBy("StreetName", "Area").agg(*counts)
+        priced = _attach_money(per_area.join(street_closed_days(clean_closures, policy), "StreetName"), policy)
+        rows = F.col("_rows")
+        met = priced.groupBy(POLICY_KEY, "StreetName", "ClosedDays").agg(
+            F.sum("_ids").alias("_ids"), F.sum(rows * F.col("Area")).alias("_area"),
+            F.sum(rows * F.col("DailyCompensation")).alias("_daily"), F.sum(rows).alias("_rows"))
+    return _with_street_ratios(met.select(
+        POLICY_KEY, "StreetName", F.col("_ids").alias("AffectedBusinesses"), F.col("_area").alias("TotalBusinessArea"),
         (F.col("_rows") * F.col("ClosedDays")).cast("long").alias("CompensatedBusinessDays"),
         (F.col("_daily") * F.col("ClosedDays")).alias("TotalCompensation")))
 

@@ -47,8 +47,9 @@ def _with_policy_bounds(df: DataFrame) -> DataFrame:
     })
 
 
-# A policy table up to this many rows is broadcast for the range join.
-BROADCAST_POLICY_ROWS = 10_000
+def _month(moment: Column) -> Column:
+    """Number of a calendar month."""
+    return F.year(moment) * 12 + F.month(moment)
 
 
 def _overlaps() -> Column:
@@ -59,22 +60,22 @@ def _overlaps() -> Column:
         (start < F.date_add(F.col("period_end"), 1).cast("timestamp_ntz"))
 
 
-def _pair_by_year(closures: DataFrame, policies: DataFrame) -> DataFrame:
-    """Range join for a large policy table as an equi-join on calendar year.
+def _pair_by_month(closures: DataFrame, policies: DataFrame) -> DataFrame:
+    """Closures with the policies whose periods they overlap, as an equi-join on calendar months.
 
-    Closures and periods are exploded into the years they touch (a handful
-    each); a pair that overlaps meets in every common year, and is kept only in
-    the first one, max(first closure year, first period year), so each pair
-    appears exactly once without a shuffle-wide deduplication.
+    Both sides are repeated for every month they touch, closures only within the
+    months of any policy, so a mistyped year costs nothing. A pair that overlaps meets
+    in each common month and is kept in the first one, so it appears once.
     """
+    months = policies.withColumn("_opens", _month(F.col("period_start"))).withColumn(
+        "_month", F.explode(F.sequence("_opens", _month(F.col("period_end")))))
+    first_of_all, last_of_all = months.agg(F.min("_month")).scalar(), months.agg(F.max("_month")).scalar()
     start, end = F.col("ClosureStartTimestamp"), F.col("ClosureEndTimestamp")
-    c_first, c_last = F.year(F.least(start, end)), F.year(F.greatest(start, end))
-    c = closures.filter(start.isNotNull()).withColumns({"_c_first": c_first}).withColumn(
-        "_y", F.explode(F.sequence(c_first, c_last)))
-    p = policies.withColumn("_p_first", F.year("period_start")).withColumn(
-        "_y", F.explode(F.sequence(F.year("period_start"), F.year("period_end"))))
-    joined = c.join(p, "_y").filter(F.col("_y") == F.greatest("_c_first", "_p_first"))
-    return joined.filter(_overlaps()).drop("_y", "_c_first", "_p_first")
+    touched = closures.withColumns({
+        "_from": F.greatest(_month(F.least(start, end)), first_of_all),
+        "_to": F.least(_month(F.greatest(start, end)), last_of_all)}).filter(start.isNotNull() & (F.col("_from") <= F.col("_to")))
+    met = touched.withColumn("_month", F.explode(F.sequence("_from", "_to"))).join(months, "_month")
+    return met.filter((F.col("_month") == F.greatest("_from", "_opens")) & _overlaps()).drop("_month", "_from", "_to", "_opens")
 
 
 def policy_closures(clean: DataFrame, policy: dict | DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -82,19 +83,16 @@ def policy_closures(clean: DataFrame, policy: dict | DataFrame, keep: list[str]
     extra closure columns to carry.
 
     A single policy (a dict of its values) becomes literal columns, so the rule
-    is a plain predicate over the scan. A policy table is paired by a range join
-    on the period: broadcast when its row count is within
-    ``BROADCAST_POLICY_ROWS``, otherwise as a year-bucketed equi-join.
+    is a plain predicate over the scan. A policy table of any size is joined on the
+    calendar months of its periods.
     """
     cols = ["StreetClosureId", "FromStreetName", "ToStreetName",
             "ClosureStartTimestamp", "ClosureEndTimestamp"]
     closures = clean.select(*cols, *(keep or []))
     if isinstance(policy, dict):
         paired = closures.withColumns({k: F.lit(v) for k, v in policy.items()})
-    elif policy.count() <= BROADCAST_POLICY_ROWS:
-        paired = closures.join(F.broadcast(policy), _overlaps(), "inner")
     else:
-        paired = _pair_by_year(closures, policy)
+        paired = _pair_by_month(closures, policy)
     paired = _with_policy_bounds(paired)
     return paired.filter(counting_rule(F.col("include_last_day"), F.col("inverted")))
 
@@ -137,32 +135,38 @@ def smallest_pair(ranges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def counted_ranges(ranges: DataFrame) -> DataFrame:
-    """Apply the one-range-per-permit-and-street rule where the policy asks for
-    it: the smallest (first, second) pair wins (NULL permit ids are one id).
-    Rows of ``keep_all`` policies pass unchanged. Output ranges are ordered."""
-    one = smallest_pair(ranges.filter(F.col("repeated_ids") != F.lit("keep_all")),
-                        [POLICY_KEY, "StreetClosureId", "StreetName"])
-    keep_all = ranges.filter(F.col("repeated_ids") == F.lit("keep_all")) \
-        .select(POLICY_KEY, "StreetClosureId", "StreetName", "first", "second")
-    both = one.unionByName(keep_all)
-    return both.select(
+    """(policy, permit, street, lo, hi, times): the date ranges that count.
+
+    Where the policy keeps one range per permit and street, the smallest (first,
+    second) pair wins (NULL permit ids are one id). Under ``keep_all`` every row
+    counts: equal ranges are one row here, and ``times`` says how many they were.
+    Both rules are one aggregation, so the closures are read once.
+    """
+    pair = pack_pair(F.col("first"), F.col("second"))
+    own = F.when(F.col("repeated_ids") == F.lit("keep_all"), pair)
+    reduced = ranges.groupBy(POLICY_KEY, "StreetClosureId", "StreetName", own.alias("_own")).agg(
+        F.min(pair).alias("_p"), F.count("*").alias("_rows"))
+    first, second = unpack_pair(F.col("_p"))
+    return reduced.select(
         POLICY_KEY, "StreetClosureId", "StreetName",
-        F.least("first", "second").alias("lo"), F.greatest("first", "second").alias("hi"))
+        F.least(first, second).alias("lo"), F.greatest(first, second).alias("hi"),
+        F.when(F.col("_own").isNotNull(), F.col("_rows")).otherwise(1).alias("times"))
 
 
 def street_ranges(clean: DataFrame, policy: dict | DataFrame) -> DataFrame:
-    """Counted (policy, permit, street, lo, hi) ranges for the given policies."""
+    """Counted (policy, permit, street, lo, hi, times) ranges for the given policies."""
     return counted_ranges(clamped_ranges(policy_closures(clean, policy)))
 
 
 def _segments(ranges: DataFrame) -> DataFrame:
     """Per (policy, street): event days with the number of ranges open from that
-    day until the next event day (exclusive)."""
+    day until the next event day (exclusive). Ranges without ``times`` count once."""
+    times = F.col("times") if "times" in ranges.columns else F.lit(1)
     events = ranges.select(
         POLICY_KEY, "StreetName",
         F.explode(F.array(
-            F.struct(F.col("lo").alias("day"), F.lit(1).alias("delta")),
-            F.struct(F.date_add("hi", 1).alias("day"), F.lit(-1).alias("delta")),
+            F.struct(F.col("lo").alias("day"), times.alias("delta")),
+            F.struct(F.date_add("hi", 1).alias("day"), (-times).alias("delta")),
         )).alias("e"))
     per_day = events.groupBy(POLICY_KEY, "StreetName", F.col("e.day").alias("day")) \
         .agg(F.sum("e.delta").alias("delta")) \

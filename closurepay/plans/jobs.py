@@ -60,6 +60,10 @@ def _business_totals(spark: SparkSession, base: str, policy: Policy | DataFrame
                                       policy, carry)
 
 
+def _street_totals(spark: SparkSession, base: str, policy: Policy | DataFrame = STANDARD_2023) -> DataFrame:
+    return comp.street_totals(_clean_businesses(spark, base), _clean_closures(spark, base), policy)
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_closures(spark: SparkSession, base: str) -> DataFrame:
@@ -230,7 +234,7 @@ def business_compensation(spark: SparkSession, base: str) -> DataFrame:
 
 def street_compensation(spark: SparkSession, base: str) -> DataFrame:
     """2023 compensation rolled up per street."""
-    return comp.street_totals(_clean_businesses(spark, base), _clean_closures(spark, base)).select(*STREET_COLUMNS)
+    return _street_totals(spark, base).select(*STREET_COLUMNS)
 
 
 def business_daily_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -270,14 +274,13 @@ def compensation_by_policy(spark: SparkSession, base: str) -> DataFrame:
 
 def street_compensation_by_policy(spark: SparkSession, base: str) -> DataFrame:
     """Street compensation once per payment policy."""
-    totals = _business_totals(spark, base, payment_policies(spark, base))
-    return comp.street_compensation(totals).select(POLICY_KEY, *STREET_COLUMNS)
+    return _street_totals(spark, base, payment_policies(spark, base)).select(POLICY_KEY, *STREET_COLUMNS)
 
 
 def street_compensation_change(spark: SparkSession, base: str) -> DataFrame:
     """Each street's compensation for 2022 (policy 3) against 2023 (policy 1)."""
     policies = payment_policies(spark, base).filter(F.col(POLICY_KEY).isin(1, 3))
-    streets = comp.street_compensation(_business_totals(spark, base, policies))
+    streets = _street_totals(spark, base, policies)
     pivoted = streets.groupBy("StreetName").agg(
         F.max(F.when(F.col(POLICY_KEY) == 3, F.col("TotalCompensation"))).alias("Total2022"),
         F.max(F.when(F.col(POLICY_KEY) == 1, F.col("TotalCompensation"))).alias("Total2023"))
@@ -298,9 +301,9 @@ def ranked_street_compensation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reconcile_gold_totals(spark: SparkSession, base: str) -> DataFrame:
-    """One row checking that business and street tables agree."""
+    """One row checking that business and street compensation, which sum in another order, agree."""
     totals = _business_totals(spark, base)
-    streets = comp.street_compensation(totals)
+    streets = _street_totals(spark, base)
     b = totals.agg(F.count("*").alias("rows"), F.sum("TotalCompensation").alias("total"),
                    F.sum("CompensatedDays").cast("long").alias("days")).withColumn("kind", F.lit("b"))
     s = streets.agg(F.count("*").alias("rows"), F.sum("TotalCompensation").alias("total"),
@@ -432,9 +435,10 @@ def paid_before_establishment(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- estimates
 
 def approx_affected_businesses(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct affected businesses per street from mergeable sketches."""
-    return sketches.approx_distinct_per_group(
-        _business_totals(spark, base), "StreetName", "BusinessId", "ApproxBusinesses")
+    """Distinct affected businesses per street from mergeable sketches, made before a street meets its closures."""
+    businesses = sketches.approx_distinct_per_group(
+        _clean_businesses(spark, base), "StreetName", "BusinessId", "ApproxBusinesses")
+    return businesses.join(comp.street_closed_days(_clean_closures(spark, base)).select("StreetName"), "StreetName", "left_semi")
 
 
 def approx_compensated_days_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -544,12 +548,9 @@ def street_closure_hotspots(spark: SparkSession, base: str, share: float = 0.5)
     current businesses are affected there and what they are owed."""
     policy = STANDARD_2023
     period_days = (policy.period_end - policy.period_start).days + 1
-    closures = _clean_closures(spark, base)
-    closed = comp.street_closed_days(closures, policy).drop(POLICY_KEY) \
+    closed = comp.street_closed_days(_clean_closures(spark, base), policy).drop(POLICY_KEY) \
         .filter(F.col("ClosedDays") >= F.lit(share * period_days))
-    streets = comp.street_compensation(
-        comp.business_compensation(_clean_businesses(spark, base), closures, policy)) \
-        .select("StreetName", "AffectedBusinesses", "TotalCompensation")
+    streets = _street_totals(spark, base, policy).select("StreetName", "AffectedBusinesses", "TotalCompensation")
     return closed.join(streets, "StreetName", "left").select(
         "StreetName", "ClosedDays", (F.col("ClosedDays") / F.lit(float(period_days))).alias("ShareOfYear"),
         "FirstDay", "LastDay",

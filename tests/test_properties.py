@@ -94,17 +94,3 @@ def test_result_does_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
-
-
-def test_large_policy_tables_pair_the_same_way(spark, monkeypatch):
-    base = os.path.join(data_root(), "sf0.001")
-    policies = jobs.payment_policies(spark, base)
-    clean = jobs._clean_closures(spark, base)
-    broadcast = _sorted_ranges(intervals.street_ranges(clean, comp._policy_table(policies)))
-    monkeypatch.setattr(intervals, "BROADCAST_POLICY_ROWS", 0)
-    bucketed = _sorted_ranges(intervals.street_ranges(clean, comp._policy_table(policies)))
-    assert broadcast == bucketed and broadcast
-
-
-def _sorted_ranges(df):
-    return sorted(tuple(str(v) for v in r) for r in df.collect())
