@@ -9,18 +9,17 @@ Steps run in dependency order and each fully replaces its table:
 3. ``clean_closures`` – from (1) only; the inverted-closure report and the
    quarantine of unconvertible values beside it.
 4. ``clean_businesses`` – from (2) only, schema replaced with the rows.
-5. ``business_compensation`` – from the stored clean tables.
-6. ``street_compensation`` – from the stored business table, so both
-   compensation tables always come from the same clean inputs.
+5. ``compensation`` – the business table from the stored clean tables and the
+   street table from its rows; both become visible at the same moment.
 
 Restarts. After each step's table is written, a row is appended to a small run
 log: the step, a fingerprint of everything it was built from, and its row
-count. A step is current when its latest log row carries the expected
+count, taken while the table is written. A step is current when its latest log row carries the expected
 fingerprint and the stored table still has the logged row count; a table
 written by a stopped run (no log row), built from older inputs (another
 fingerprint) or partly written (another count) is not. ``run(resume=True)``
 keeps the leading current steps and rewrites every step from the first stale
-one on; ``run(resume=False)`` rewrites all six.
+one on; ``run(resume=False)`` rewrites all.
 """
 
 from __future__ import annotations
@@ -39,11 +38,10 @@ from closurepay.operators import businesses as biz
 from closurepay.operators import closures as clo
 from closurepay.operators import compensation as comp
 from closurepay.sources.files import landed_file_name, read_json_documents, read_raw_csv
-from closurepay.sources.tables import TableLayout, ensure_namespace, overwrite_table, table_exists
+from closurepay.sources.tables import TableLayout, ensure_namespace, overwrite_table, publication, table_exists
 
 STEPS = (
-    "raw_closures", "raw_business_documents", "clean_closures", "clean_businesses",
-    "business_compensation", "street_compensation",
+    "raw_closures", "raw_business_documents", "clean_closures", "clean_businesses", "compensation",
 )
 
 # Bumped whenever a step's rules change, so stored tables are rebuilt.
@@ -96,8 +94,7 @@ def _table_for(layout: TableLayout, step: str) -> str:
         "raw_business_documents": layout.raw_business_documents,
         "clean_closures": layout.clean_closures,
         "clean_businesses": layout.clean_businesses,
-        "business_compensation": layout.business_compensation,
-        "street_compensation": layout.street_compensation,
+        "compensation": layout.business_compensation,
     }[step]
 
 
@@ -111,9 +108,8 @@ def _fingerprints(spark: SparkSession, inputs: RunInputs, policy: comp.Policy) -
     clean_c = _digest("clean_closures", RULES_VERSION, raw_c)
     clean_b = _digest("clean_businesses", RULES_VERSION, raw_b)
     pol = json.dumps(asdict(policy), default=str, sort_keys=True)
-    business = _digest("business_compensation", RULES_VERSION, clean_c, clean_b, pol)
-    street = _digest("street_compensation", RULES_VERSION, business)
-    return dict(zip(STEPS, (raw_c, raw_b, clean_c, clean_b, business, street)))
+    paid = _digest("compensation", RULES_VERSION, clean_c, clean_b, pol)
+    return dict(zip(STEPS, (raw_c, raw_b, clean_c, clean_b, paid), strict=True))
 
 
 def _latest_log(spark: SparkSession, layout: TableLayout) -> dict[str, tuple[str, int]]:
@@ -149,8 +145,7 @@ def _is_current(spark: SparkSession, layout: TableLayout, step: str, fingerprint
 
 def ingest_closure_files(spark: SparkSession, path: str, layout: TableLayout) -> int:
     """Store every landed closure line unchanged, as text; returns the row count."""
-    overwrite_table(read_raw_csv(spark, path), layout.raw_closures, layout)
-    return spark.table(layout.raw_closures).count()
+    return overwrite_table(read_raw_csv(spark, path), layout.raw_closures, layout)
 
 
 def ingest_business_register(spark: SparkSession, path: str, layout: TableLayout) -> int:
@@ -164,8 +159,7 @@ def ingest_business_register(spark: SparkSession, path: str, layout: TableLayout
         F.col("error.message").alias("error_message"))
     overwrite_table(failed, f"{layout.raw}.failed_register_responses", layout)
     publish_register_completeness(spark, docs, layout)
-    overwrite_table(docs.filter(F.col("features").isNotNull()), layout.raw_business_documents, layout)
-    return spark.table(layout.raw_business_documents).count()
+    return overwrite_table(docs.filter(F.col("features").isNotNull()), layout.raw_business_documents, layout)
 
 
 def register_completeness_table(layout: TableLayout) -> str:
@@ -174,9 +168,10 @@ def register_completeness_table(layout: TableLayout) -> str:
 
 def publish_register_completeness(spark: SparkSession, docs: DataFrame, layout: TableLayout) -> bool:
     """Store the one-row completeness check of the fetched register and return
-    whether it is complete. Landed file names number the pages, so the file
-    name serves as the page key."""
-    pages = docs if "page_id" in docs.columns else docs.withColumn("page_id", F.col("source_file"))
+    whether it is complete. Landed file names number the pages: the last page is
+    the one with the highest last number in its name."""
+    number = F.regexp_extract("source_file", r"(\d+)\D*$", 1).try_cast("decimal(38,0)")
+    pages = docs if "page_id" in docs.columns else docs.withColumn("page_id", F.struct(number.alias("number"), "source_file"))
     overwrite_table(biz.register_completeness(pages), register_completeness_table(layout), layout)
     return bool(spark.table(register_completeness_table(layout)).first()["Complete"])
 
@@ -186,43 +181,37 @@ def register_is_complete(spark: SparkSession, layout: TableLayout) -> bool:
     return table_exists(spark, name) and bool(spark.table(name).first()["Complete"])
 
 
-def write_clean_closures(spark: SparkSession, layout: TableLayout) -> int:
-    """Clean closures from the raw table, with the inverted-closure report and
-    the quarantine of values that do not convert."""
-    raw = spark.table(layout.raw_closures)
-    clean = clo.clean_closures(raw).select(*clo.CLEAN_COLUMNS)
-    overwrite_table(clean, layout.clean_closures, layout)
-    stored = spark.table(layout.clean_closures)
-    overwrite_table(clo.inverted_closures(stored), layout.inverted_closures, layout)
+def write_clean_closures(spark: SparkSession, layout: TableLayout, raw: DataFrame | None = None) -> int:
+    """Clean closures from the raw table (or ``raw``), with the inverted-closure
+    report and the quarantine of values that do not convert."""
+    raw = spark.table(layout.raw_closures) if raw is None else raw
+    rows = overwrite_table(clo.clean_closures(raw).select(*clo.CLEAN_COLUMNS), layout.clean_closures, layout)
+    overwrite_table(clo.inverted_closures(spark.table(layout.clean_closures)), layout.inverted_closures, layout)
     overwrite_table(clo.unparseable_closure_values(raw), layout.quarantine, layout)
-    return stored.count()
+    return rows
 
 
-def write_clean_businesses(spark: SparkSession, layout: TableLayout) -> int:
-    """Clean businesses from the raw documents; the stored schema is replaced."""
-    clean = biz.clean_businesses(spark.table(layout.raw_business_documents)).select(*biz.CLEAN_COLUMNS)
-    overwrite_table(clean, layout.clean_businesses, layout, replace_schema=True)
-    return spark.table(layout.clean_businesses).count()
+def write_clean_businesses(spark: SparkSession, layout: TableLayout, documents: DataFrame | None = None) -> int:
+    """Clean businesses from the raw documents (or ``documents``)."""
+    documents = spark.table(layout.raw_business_documents) if documents is None else documents
+    return overwrite_table(biz.clean_businesses(documents).select(*biz.CLEAN_COLUMNS), layout.clean_businesses, layout)
 
 
-def write_business_compensation(spark: SparkSession, layout: TableLayout,
-                                policy: comp.Policy = comp.STANDARD_2023) -> int:
-    """Business compensation from the stored clean tables. When the register
-    was incomplete the table is still written, and a warning flags the run."""
+def write_compensation(spark: SparkSession, layout: TableLayout, policy: comp.Policy = comp.STANDARD_2023,
+                       firms: DataFrame | None = None, closures: DataFrame | None = None) -> int:
+    """Publish business and street compensation from the stored clean tables (or
+    those given); returns the number of business rows. When the register was
+    incomplete the tables are still written, and a warning flags the run."""
     if not register_is_complete(spark, layout):
         warnings.warn("the fetched business register is incomplete; compensation may miss businesses",
                       IncompleteRegisterWarning, stacklevel=2)
-    totals = comp.business_compensation(
-        spark.table(layout.clean_businesses), spark.table(layout.clean_closures), policy)
-    overwrite_table(totals.select(*comp.BUSINESS_COLUMNS), layout.business_compensation, layout)
-    return spark.table(layout.business_compensation).count()
-
-
-def write_street_compensation(spark: SparkSession, layout: TableLayout) -> int:
-    stored = spark.table(layout.business_compensation).withColumn(comp.POLICY_KEY, F.lit(1))
-    streets = comp.street_compensation(stored).select(*comp.STREET_COLUMNS)
-    overwrite_table(streets, layout.street_compensation, layout)
-    return spark.table(layout.street_compensation).count()
+    totals = comp.business_compensation(spark.table(layout.clean_businesses) if firms is None else firms,
+                                        spark.table(layout.clean_closures) if closures is None else closures, policy)
+    with publication(spark, layout.current_run, layout) as run:
+        rows = run.write(layout.business_compensation, totals.select(*comp.BUSINESS_COLUMNS))
+        stored = run.read(layout.business_compensation).withColumn(comp.POLICY_KEY, F.lit(policy.policy_id))
+        run.write(layout.street_compensation, comp.street_compensation(stored).select(*comp.STREET_COLUMNS))
+    return rows
 
 
 def _execute(spark: SparkSession, step: str, inputs: RunInputs, layout: TableLayout,
@@ -235,9 +224,7 @@ def _execute(spark: SparkSession, step: str, inputs: RunInputs, layout: TableLay
         return write_clean_closures(spark, layout)
     if step == "clean_businesses":
         return write_clean_businesses(spark, layout)
-    if step == "business_compensation":
-        return write_business_compensation(spark, layout, policy)
-    return write_street_compensation(spark, layout)
+    return write_compensation(spark, layout, policy)
 
 
 def stale_steps(spark: SparkSession, inputs: RunInputs, layout: TableLayout,
