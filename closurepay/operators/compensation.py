@@ -121,7 +121,11 @@ def business_compensation(clean_businesses: DataFrame, clean_closures: DataFrame
     carry = carry or []
     coverage = street_closed_days(clean_closures, policy).select(POLICY_KEY, "StreetName", "ClosedDays")
     firms = clean_businesses.select("BusinessId", "StreetName", "Area", *carry)
-    matched = firms.join(coverage, "StreetName", "inner")
+    return owed_for_days(firms.join(coverage, "StreetName", "inner"), policy, carry)
+
+
+def owed_for_days(matched: DataFrame, policy: Policy | DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Amounts of businesses (BusinessId, StreetName, Area) that have the closed days of their street."""
     priced = _attach_money(matched, policy)
     total = F.col("ClosedDays") * F.col("DailyCompensation")
     return priced.select(
@@ -130,7 +134,7 @@ def business_compensation(clean_businesses: DataFrame, clean_closures: DataFrame
         total.alias("TotalCompensation"),
         guarded_ratio(total, F.col("Area")).alias("CostPerArea"),
         guarded_ratio(total, F.col("ClosedDays")).alias("AverageDailyCompensation"),
-        *carry,
+        *(carry or []),
     )
 
 

@@ -1,117 +1,154 @@
 """Merging new batches into stored tables instead of rebuilding them.
 
-Every merge here is a union of the stored rows and the incoming rows followed
-by an associative, commutative, idempotent reduction per key (a ``max`` of a
-ranking struct), so the result does not depend on batch order and applying a
-batch twice changes nothing. The reduction combines map-side, so a hot key is
-never gathered whole into one task. Results are committed as new versions of a
-:class:`~closurepay.sources.versioned.VersionedTable`.
+Every merge reduces the rows of a key in a way that does not depend on their order
+and gives the same result when a batch is applied twice. Tables are
+:class:`~closurepay.sources.bucketed.BucketedTable`, so a batch reads and rewrites
+only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closurepay.operators import businesses as biz
 from closurepay.operators import closures as clo
 from closurepay.operators import compensation as comp
-from closurepay.sources.versioned import VersionedTable
+from closurepay.operators import intervals
+from closurepay.sources.bucketed import BUCKETS, BucketedTable
 
 
 # ---------------------------------------------------------------- clean closures
 
-def merge_closure_files(stored: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    """Clean closure rows keyed by ObjectId, a later landed file replacing an
-    earlier one's version of the record.
+class ClosureRecords:
+    """Clean closures keyed by ``ObjectId``; a later landed file replaces an earlier one's version of a record."""
 
-    ``stored`` carries ``source_file`` beside the clean columns; so does the
-    result. Landed file names sort in landing order (``closures_YYYYMMDD``).
-    """
-    incoming = clo.clean_closures(raw_batch, keep=["source_file"]) \
-        .select(*clo.CLEAN_COLUMNS, "source_file")
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    best = rows.groupBy("ObjectId").agg(
-        F.max(F.struct("source_file", F.struct(*clo.CLEAN_COLUMNS).alias("rec"))).alias("b"))
-    return best.select(*[F.col(f"b.rec.{c}").alias(c) for c in clo.CLEAN_COLUMNS],
-                       F.col("b.source_file").alias("source_file"))
-
-
-def upsert_closure_files(spark: SparkSession, table: VersionedTable, applied: VersionedTable,
-                         raw_batch: DataFrame) -> int:
-    """Upsert the files of ``raw_batch`` not applied before; records the files
-    applied. Returns the committed version."""
-    done = applied.read()
-    batch = raw_batch if done is None else raw_batch.join(done, "source_file", "left_anti")
-    files = batch.select("source_file").distinct()
-    merged = merge_closure_files(table.read(), batch)
-    version = table.commit(merged)
-    applied.commit(files if done is None else done.unionByName(files).distinct(), version)
-    return version
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        empty = clo.clean_closures(spark.createDataFrame([], ", ".join(f"{c} string" for c in [*clo.EXPORT_COLUMNS, "source_file"])),
+                                   keep=["source_file"])
+        self.table = BucketedTable(spark, f"{root}/clean_closures", empty.schema, ["ObjectId"], buckets)
+        self.files = BucketedTable(spark, f"{root}/applied_files", empty.select("source_file").schema, ["source_file"], buckets=1)
+
+    def upsert(self, raw: DataFrame) -> None:
+        """Apply the rows of landed files that were not applied before. Names sort in landing order (``closures_YYYYMMDD``)."""
+        batch = raw.join(self.files.read(), "source_file", "left_anti")
+        names = batch.select("source_file").distinct().persist()
+        try:
+            names.count()
+            self.table.merge(clo.clean_closures(batch, keep=["source_file"]), self._latest)
+            self.files.merge(names, DataFrame.distinct)
+        finally:
+            names.unpersist()
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("ObjectId").agg(F.max(F.struct("source_file", *clo.CLEAN_COLUMNS)).alias("b"))
+        return best.select("b.*")
 
 
 # ---------------------------------------------------------------- clean businesses
 
-def merge_register_records(stored: DataFrame | None, pages_batch: DataFrame) -> DataFrame:
-    """Clean businesses after merging a batch of register pages: a record
-    replaces the stored one when it wins the cleaning order (later ImportDate,
-    NULL last, then higher ObjectId), is inserted when its BusinessId is new,
-    and is ignored otherwise. NULL ids form one key."""
-    incoming = biz.data_records(pages_batch).select(*biz.CLEAN_COLUMNS)
-    rows = incoming if stored is None else stored.select(*biz.CLEAN_COLUMNS).unionByName(incoming)
-    return biz.latest_per_business(rows)
+class BusinessRecords:
+    """Current business records keyed by ``BusinessId`` (NULL ids are one key)."""
 
+    def __init__(self, spark: SparkSession, root: str, pages_schema: T.StructType, buckets: int = BUCKETS):
+        empty = biz.clean_businesses(spark.createDataFrame([], pages_schema))
+        self.table = BucketedTable(spark, f"{root}/clean_businesses", empty.schema, ["BusinessId"], buckets)
 
-def upsert_register_pages(table: VersionedTable, pages_batch: DataFrame) -> int:
-    return table.commit(merge_register_records(table.read(), pages_batch))
+    def upsert(self, pages: DataFrame) -> None:
+        """Merge a batch of register pages: a record replaces the stored one when it
+        wins the cleaning order, is added when its id is new, and is ignored otherwise."""
+        self.table.merge(biz.data_records(pages), biz.latest_per_business)
 
 
 # ---------------------------------------------------------------- compensation
 
-def touched_streets(raw_batch: DataFrame) -> DataFrame:
-    """Street names (clean, exact) named at either end by the new rows."""
-    clean = clo.clean_closures(raw_batch)
-    return clean.select(F.explode(F.array_distinct(F.array("FromStreetName", "ToStreetName")))
-                        .alias("StreetName")).distinct()
+_RANGES = T.StructType([T.StructField("StreetClosureId", T.IntegerType()), T.StructField("StreetName", T.StringType()),
+                        T.StructField("first", T.DateType()), T.StructField("second", T.DateType())])
+_CLOSED = T.StructType([T.StructField("StreetName", T.StringType()), T.StructField("ClosedDays", T.LongType()),
+                        T.StructField("FirstDay", T.DateType()), T.StructField("LastDay", T.DateType())])
 
 
-def refresh_compensation(all_clean_closures: DataFrame, clean_businesses: DataFrame,
-                         business_table: VersionedTable, street_table: VersionedTable,
-                         new_raw: DataFrame, policy: comp.Policy = comp.STANDARD_2023) -> tuple[int, int]:
-    """Recompute only the streets the new rows name, and their businesses.
+def date_ranges(raw: DataFrame, policy: comp.Policy) -> DataFrame:
+    """(StreetClosureId, StreetName, first, second) of the raw rows that count, one for each range that the policy keeps.
 
-    Closures naming a touched street are recomputed from the whole clean table
-    (old and new rows), since a new row can shrink a permit's range under the
-    one-range rule. Other stored rows are kept as they are.
+    Works on streams too, where only ranges that the new rows touch come out.
     """
-    touched = touched_streets(new_raw)
-    closures = all_clean_closures.join(
-        touched.withColumnRenamed("StreetName", "FromStreetName"), "FromStreetName", "left_semi") \
-        .unionByName(all_clean_closures.join(
-            touched.withColumnRenamed("StreetName", "ToStreetName"), "ToStreetName", "left_semi"))
-    # A closure naming two touched streets appears twice above. Closed days are
-    # the union of ranges per street, which repeats do not change.
-    firms = clean_businesses.join(touched, "StreetName", "left_semi")
-    fresh_business = comp.business_compensation(firms, closures, policy).join(
-        touched, "StreetName", "left_semi").select(*comp.BUSINESS_COLUMNS)
-    old_business = business_table.read()
-    kept_business = old_business.join(touched, "StreetName", "left_anti")
-    b_version = business_table.commit(kept_business.unionByName(fresh_business))
-
-    fresh_street = comp.street_compensation(
-        business_table.read(b_version).join(touched, "StreetName", "left_semi")
-        .withColumn(comp.POLICY_KEY, F.lit(policy.policy_id))).select(*comp.STREET_COLUMNS)
-    kept_street = street_table.read().join(touched, "StreetName", "left_anti")
-    s_version = street_table.commit(kept_street.unionByName(fresh_street))
-    return b_version, s_version
-
-
-def build_compensation(clean_closures: DataFrame, clean_businesses: DataFrame,
-                       business_table: VersionedTable, street_table: VersionedTable,
-                       policy: comp.Policy = comp.STANDARD_2023) -> tuple[int, int]:
-    """Full build of both compensation tables as new versions."""
-    totals = comp.business_compensation(clean_businesses, clean_closures, policy)
-    b_version = business_table.commit(totals.select(*comp.BUSINESS_COLUMNS))
-    stored = business_table.read(b_version).withColumn(comp.POLICY_KEY, F.lit(policy.policy_id))
-    s_version = street_table.commit(comp.street_compensation(stored).select(*comp.STREET_COLUMNS))
-    return b_version, s_version
+    ranges = intervals.clamped_ranges(intervals.policy_closures(clo.clean_closures(raw), asdict(policy)))
+    return _kept(ranges.select(*_RANGES.fieldNames()), policy)
+
+
+def _kept(ranges: DataFrame, policy: comp.Policy) -> DataFrame:
+    if policy.repeated_ids == "keep_all":
+        return ranges.distinct()
+    return intervals.smallest_pair(ranges, ["StreetClosureId", "StreetName"])
+
+
+class StreetCompensation:
+    """Closed days and compensation kept current, street by street.
+
+    All tables lie in buckets by street. A batch of date ranges reads and rewrites
+    the buckets of its streets only, so its cost follows the batch, not the tables. A new
+    range can displace an earlier one of its permit, so days may also fall.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, policy: comp.Policy = comp.STANDARD_2023,
+                 businesses: DataFrame | None = None, buckets: int = BUCKETS):
+        self.policy = policy
+
+        def table(name: str, schema: T.StructType) -> BucketedTable:
+            return BucketedTable(spark, f"{root}/{name}", schema, ["StreetName"], buckets)
+
+        self.ranges, self.closed = table("date_ranges", _RANGES), table("closed_days", _CLOSED)
+        self.firms = None
+        if businesses is not None:
+            firms = businesses.select("BusinessId", "StreetName", "Area")
+            owed = self._owed(firms, spark.createDataFrame([], _CLOSED))
+            self.firms = table("businesses", firms.schema)
+            self.business = table("business_compensation", owed.schema)
+            self.street = table("street_compensation", self._per_street(owed).schema)
+            self.firms.merge(firms, DataFrame.distinct)
+
+    def _owed(self, firms: DataFrame, closed: DataFrame) -> DataFrame:
+        return comp.owed_for_days(firms.join(closed.withColumn(comp.POLICY_KEY, F.lit(self.policy.policy_id)), "StreetName"),
+                                  self.policy).select(*comp.BUSINESS_COLUMNS)
+
+    def _per_street(self, owed: DataFrame) -> DataFrame:
+        return comp.street_compensation(owed.withColumn(comp.POLICY_KEY, F.lit(self.policy.policy_id))).select(*comp.STREET_COLUMNS)
+
+    def add(self, raw: DataFrame) -> None:
+        """Take in newly landed raw closure rows."""
+        self.add_ranges(date_ranges(raw, self.policy))
+
+    def add_ranges(self, ranges: DataFrame) -> None:
+        """Take in new date ranges; those that are stored already change nothing.
+
+        Ranges are stored last: after a failure in between, the same batch is still
+        seen as new and recomputes its streets.
+        """
+        ranges = ranges.persist()
+        news = ranges.subtract(self.ranges.read(self.ranges.buckets_of(ranges))).persist()
+        streets = news.select("StreetName").distinct().persist()
+        try:
+            buckets = self.ranges.buckets_of(streets)
+            if buckets:
+                self._recompute(news, streets, buckets)
+                self.ranges.merge(news, lambda rows: _kept(rows, self.policy))
+        finally:
+            for held in (streets, news, ranges):
+                held.unpersist()
+
+    def _recompute(self, news: DataFrame, streets: DataFrame, buckets: list[int]) -> None:
+        known = self.ranges.read(buckets).join(streets, "StreetName", "left_semi").select(*_RANGES.fieldNames())
+        held = _kept(known.unionByName(news), self.policy).select(
+            F.lit(self.policy.policy_id).alias(intervals.POLICY_KEY), "StreetName",
+            F.least("first", "second").alias("lo"), F.greatest("first", "second").alias("hi"))
+        self.closed.replace(streets, intervals.street_coverage(held))
+        if self.firms is None:
+            return
+        firms, closed = (t.read(buckets).join(streets, "StreetName", "left_semi") for t in (self.firms, self.closed))
+        self.business.replace(streets, self._owed(firms, closed))
+        self.street.replace(streets, self._per_street(self.business.read(buckets).join(streets, "StreetName", "left_semi")))

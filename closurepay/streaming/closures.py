@@ -9,24 +9,20 @@ folder, so a stopped query restarts from the last committed batch:
   interrupted mid-write is redone, never doubled.
 * :func:`start_clean` cleans each batch and writes it, with its inverted-closure
   report, into folders named by batch id, replaced whole on a replay.
-* :func:`start_closed_days` keeps per-(permit, street) ranges as state and,
-  after each batch, recomputes closed days (and business compensation) for the
-  streets the batch named only, upserting them into versioned result tables.
+* :func:`start_closed_days` keeps the date range of each permit and street in the
+  query's state store and, after each batch, recomputes closed days and
+  compensation for the streets whose ranges it changed.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closurepay.operators import closures as clo
-from closurepay.operators import compensation as comp
-from closurepay.operators import intervals
+from closurepay.plans.incremental import StreetCompensation, date_ranges
 from closurepay.sources.files import RAW_CLOSURE_STREAM_SCHEMA
-from closurepay.sources.versioned import VersionedTable
 
 
 def closure_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -80,95 +76,15 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
-class ClosedDaysState:
-    """Stateful closed-day counts per street, kept across batches.
-
-    State is the current (smallest) date range per (permit, street) for the
-    policy period, or all different ranges if the policy keeps all. A batch may add ranges or shrink existing ones, so a
-    street's count may rise or fall. Each batch:
-
-    1. reduces its rows to ranges and merges them into the state (``min`` per
-       key or distinct ranges, so order and replays do not matter);
-    2. recomputes closed days only for the streets the batch named, from their
-       full state;
-    3. upserts those streets (and, with businesses, the businesses on them)
-       into the result tables.
+def start_closed_days(spark: SparkSession, landing: str, state: StreetCompensation, checkpoint: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep ``state`` current with the rows that land.
 
-    State and results are versioned by batch id, so a replayed batch rebuilds
-    exactly the version it would have written.
+    The query's own state holds the date range of every permit and street, in Spark's
+    state store. Only ranges that a batch touches leave it, and only their streets are
+    recomputed. A batch that is repeated after a stop changes nothing.
     """
-
-    def __init__(self, spark: SparkSession, root: str, policy: comp.Policy = comp.STANDARD_2023,
-                 businesses: DataFrame | None = None):
-        self.spark = spark
-        self.policy = policy
-        self.businesses = businesses
-        self.ranges = VersionedTable(spark, f"{root}/ranges")
-        self.streets = VersionedTable(spark, f"{root}/street_closed_days")
-        self.business = VersionedTable(spark, f"{root}/business_compensation")
-
-    def _before(self, table: VersionedTable, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in table.versions() if v < batch_id]
-        return table.read(earlier[-1]) if earlier else None
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        clean = clo.clean_closures(batch)
-        # The batch's ranges feed several writes; keep them rather than rescan
-        # and re-clean the batch files for each.
-        pairs = intervals.clamped_ranges(intervals.policy_closures(clean, asdict(self.policy))) \
-            .select("StreetClosureId", "StreetName", "first", "second").persist()
-        try:
-            self._apply(pairs, batch_id)
-        finally:
-            pairs.unpersist()
-
-    def _apply(self, pairs: DataFrame, batch_id: int) -> None:
-        previous = self._before(self.ranges, batch_id)
-        merged_input = pairs if previous is None else previous.unionByName(pairs)
-        if self.policy.repeated_ids == "keep_all":
-            state = merged_input.distinct()
-        else:
-            state = intervals.smallest_pair(merged_input, ["StreetClosureId", "StreetName"])
-        self.ranges.commit(state, batch_id)
-        state = self.ranges.read(batch_id)
-
-        touched = pairs.select("StreetName").distinct()
-        ranges = state.join(touched, "StreetName", "left_semi").select(
-            F.lit(self.policy.policy_id).alias(intervals.POLICY_KEY), "StreetClosureId", "StreetName",
-            F.least("first", "second").alias("lo"), F.greatest("first", "second").alias("hi"))
-        fresh = intervals.street_coverage(ranges).drop(intervals.POLICY_KEY)
-        old = self._before(self.streets, batch_id)
-        kept = None if old is None else old.join(touched, "StreetName", "left_anti")
-        self.streets.commit(fresh if kept is None else kept.unionByName(fresh), batch_id)
-
-        if self.businesses is not None:
-            days = self.streets.read(batch_id).join(touched, "StreetName", "left_semi")
-            firms = self.businesses.join(touched, "StreetName", "left_semi").select(
-                "BusinessId", "StreetName", "Area")
-            rate, cap = self.policy.daily_rate, self.policy.daily_cap
-            daily = comp.capped_amount(F.col("Area"), rate, cap, self.policy.null_area != "null")
-            total = F.col("ClosedDays") * daily
-            fresh_b = firms.join(days, "StreetName", "inner").select(
-                "BusinessId", "StreetName", "Area", F.col("ClosedDays").alias("CompensatedDays"),
-                total.alias("TotalCompensation"),
-                comp.guarded_ratio(total, F.col("Area")).alias("CostPerArea"),
-                comp.guarded_ratio(total, F.col("ClosedDays")).alias("AverageDailyCompensation"))
-            old_b = self._before(self.business, batch_id)
-            # Upsert by BusinessId (NULL-safe): changed businesses replace their rows.
-            kept_b = None if old_b is None else old_b.join(
-                fresh_b.select(F.col("BusinessId").alias("_id")),
-                old_b["BusinessId"].eqNullSafe(F.col("_id")), "left_anti")
-            self.business.commit(fresh_b if kept_b is None else kept_b.unionByName(fresh_b), batch_id)
-
-    def street_result(self) -> DataFrame:
-        return self.streets.read()
-
-    def business_result(self) -> DataFrame:
-        return self.business.read()
-
-
-def start_closed_days(spark: SparkSession, landing: str, state: ClosedDaysState, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    rows = closure_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    writer = rows.writeStream.foreachBatch(state.process).option("checkpointLocation", checkpoint)
+    ranges = date_ranges(closure_stream(spark, landing, max_files_per_trigger=max_files_per_trigger), state.policy)
+    writer = ranges.writeStream.outputMode("update").foreachBatch(lambda batch, _: state.add_ranges(batch)) \
+        .option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
