@@ -2,9 +2,10 @@
 
 Steps run in dependency order and each fully replaces its table:
 
-1. ``raw_closures`` – closure export CSV files, every column as text.
-2. ``raw_business_documents`` – register responses that carry records; failed
-   responses and the register's completeness are published beside them, and
+1. ``raw_closures`` – closure export CSV files, every column as text; lines that
+   arrived damaged are reported beside it.
+2. ``raw_business_documents`` – register responses that carry records; failed and
+   damaged responses and the register's completeness are published beside them, and
    an incomplete register flags the compensation step with a warning.
 3. ``clean_closures`` – from (1) only; the inverted-closure report and the
    quarantine of unconvertible values beside it.
@@ -30,14 +31,15 @@ import json
 import warnings
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closurepay.operators import businesses as biz
 from closurepay.operators import closures as clo
 from closurepay.operators import compensation as comp
-from closurepay.sources.files import landed_file_name, read_json_documents, read_raw_csv
+from closurepay.sources.files import (DAMAGED, damaged_lines, damaged_responses, landed_file_name, read_json_documents,
+                                      read_raw_csv)
 from closurepay.sources.tables import TableLayout, ensure_namespace, overwrite_table, publication, table_exists
 
 STEPS = (
@@ -144,22 +146,32 @@ def _is_current(spark: SparkSession, layout: TableLayout, step: str, fingerprint
 # ---------------------------------------------------------------- the steps
 
 def ingest_closure_files(spark: SparkSession, path: str, layout: TableLayout) -> int:
-    """Store every landed closure line unchanged, as text; returns the row count."""
-    return overwrite_table(read_raw_csv(spark, path), layout.raw_closures, layout)
+    """Store every sound closure line unchanged, as text; returns the row count.
+
+    Lines with too few or too many fields go to a report with their file's name. They
+    are counted while the others are written, so files without any are read once.
+    """
+    lines, seen = read_raw_csv(spark, path, with_damaged=True), Observation()
+    sound = lines.observe(seen, F.count(DAMAGED).alias("damaged")).filter(F.col(DAMAGED).isNull()).drop(DAMAGED)
+    rows = overwrite_table(sound, layout.raw_closures, layout)
+    report = damaged_lines(lines if seen.get["damaged"] else spark.createDataFrame([], lines.schema))
+    overwrite_table(report, layout.damaged_closure_lines, layout)
+    return rows
 
 
 def ingest_business_register(spark: SparkSession, path: str, layout: TableLayout) -> int:
     """Store the register responses that carry records; failed responses (NULL
-    features or an error body) go to a report table, and the completeness
-    verdict is published beside them. Returns the stored count."""
-    docs = read_json_documents(spark, path).withColumn(
-        "source_file", landed_file_name())
-    failed = docs.filter(F.col("features").isNull() | F.col("error").isNotNull()).select(
+    features or an error body) and damaged ones (cut off) go to report
+    tables, and the completeness verdict, which counts both as failed, is published
+    beside them. Returns the stored count."""
+    docs = read_json_documents(spark, path, with_damaged=True).withColumn("source_file", landed_file_name())
+    overwrite_table(damaged_responses(docs), layout.damaged_responses, layout)
+    failed = docs.filter((F.col("features").isNull() | F.col("error").isNotNull()) & F.col(DAMAGED).isNull()).select(
         "source_file", F.col("error.code").alias("error_code"),
         F.col("error.message").alias("error_message"))
     overwrite_table(failed, f"{layout.raw}.failed_register_responses", layout)
-    publish_register_completeness(spark, docs, layout)
-    return overwrite_table(docs.filter(F.col("features").isNotNull()), layout.raw_business_documents, layout)
+    publish_register_completeness(spark, docs.drop(DAMAGED), layout)
+    return overwrite_table(docs.filter(F.col("features").isNotNull()).drop(DAMAGED), layout.raw_business_documents, layout)
 
 
 def register_completeness_table(layout: TableLayout) -> str:

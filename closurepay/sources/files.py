@@ -56,34 +56,63 @@ def landed_file_name() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def read_raw_csv(spark: SparkSession, path: str, with_source_file: bool = True) -> DataFrame:
+# Holds the text of what could not be read as a whole record.
+DAMAGED = "_damaged"
+
+
+def read_raw_csv(spark: SparkSession, path: str, with_source_file: bool = True, with_damaged: bool = False) -> DataFrame:
     """Read landed closure export files: header row, every column as text.
 
     Quoted fields may hold commas, line breaks and doubled quotes (read as one
     quote); an empty field is NULL. Values are not trimmed. Each landed file is
-    named ``source_file``.
+    named ``source_file``. Lines with too few or too many fields are padded or cut,
+    unless ``with_damaged`` asks for the column ``DAMAGED``: it holds the text of such a
+    line, so that they can be told apart, and is NULL for sound ones.
     """
     reader = (spark.read.option("header", True).option("inferSchema", False)
               .option("multiLine", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("encoding", "UTF-8"))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+    if with_damaged:
+        # All fields of a line have to be read to tell how many there are.
+        reader = reader.option("columnNameOfCorruptRecord", DAMAGED).option("columnPruning", False)
+        schema = schema.add(DAMAGED, T.StringType())
     df = reader.schema(schema).csv(path)
     if with_source_file:
         df = df.withColumn("source_file", landed_file_name())
     return df
 
 
+def damaged_lines(lines: DataFrame) -> DataFrame:
+    """Report of the damaged ones among ``lines``: (source_file, Problem, ID, Fields), one row for each."""
+    unquoted = F.regexp_replace(DAMAGED, r'"[^"]*"', "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    problem = F.when(fields < len(EXPORT_COLUMNS), "too_few_fields").otherwise("too_many_fields")
+    return lines.filter(F.col(DAMAGED).isNotNull()).select("source_file", problem.alias("Problem"), "ID", fields.alias("Fields"))
+
+
 def read_json_documents(spark: SparkSession, path: str,
-                        schema: T.StructType | None = REGISTER_DOCUMENT_SCHEMA) -> DataFrame:
+                        schema: T.StructType | None = REGISTER_DOCUMENT_SCHEMA, with_damaged: bool = False) -> DataFrame:
     """Read register responses: one multi-line JSON document per file, one row
-    per document. A folder of page files is read in parallel, one task per file."""
+    per document. A folder of page files is read in parallel, one task per file.
+    ``with_damaged`` adds the column ``DAMAGED`` with the text of a document that breaks off;
+    its other columns are NULL."""
     reader = spark.read.option("multiLine", True)
     if schema is not None:
+        if with_damaged:
+            reader, schema = reader.option("columnNameOfCorruptRecord", DAMAGED), T.StructType([*schema.fields, T.StructField(DAMAGED, T.StringType())])
         reader = reader.schema(schema)
     return reader.json(path)
 
 
+def damaged_responses(documents: DataFrame) -> DataFrame:
+    """Report of the responses that break off, in the columns of :func:`damaged_lines`. Spark skips files without a byte."""
+    return documents.filter(F.col(DAMAGED).isNotNull() & F.col("features").isNull()).select(
+        "source_file", F.lit("broken_response").alias("Problem"), F.lit(None).cast("string").alias("ID"),
+        F.lit(None).cast("int").alias("Fields"))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header, UTF-8, NULL as an empty field, text
     quoted when it holds a comma, quote or line break. Replaces earlier output."""

@@ -46,6 +46,14 @@ class TableLayout:
     def raw_business_documents(self) -> str:
         return f"{self.raw}.business_documents"
 
+    @property
+    def damaged_closure_lines(self) -> str:
+        return f"{self.raw}.damaged_closure_lines"
+
+    @property
+    def damaged_responses(self) -> str:
+        return f"{self.raw}.damaged_responses"
+
     @property
     def clean_closures(self) -> str:
         return f"{self.clean}.closures"
