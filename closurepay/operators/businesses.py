@@ -109,36 +109,43 @@ def data_records(pages: DataFrame, keep: list[str] | None = None, zone: str = "U
     return typed_records(pages, keep, zone).filter(has_data())
 
 
+# What compensation needs to know of a business, beside its id.
+PAID_COLUMNS = ["StreetName", "Area"]
+
+
 @per_context
-def _ranking_key() -> Column:
-    """Latest ImportDate first (NULL last), then highest ObjectId.
+def _ranking_keys() -> tuple[Column, Column]:
+    """Latest ImportDate first (NULL last), then highest ObjectId; with the paid columns, and with all.
 
     Struct comparison ranks NULL fields lowest, so ``max`` of this key picks the
-    newest dated record; the whole record is appended to break any remaining tie
-    deterministically (identical repeats are equal, so either copy is the same).
+    newest dated record. The columns that follow break any remaining tie. Those that
+    decide the pay come first, so that both keys pick the same street and area.
     """
-    return F.struct(
-        F.col("ImportDate").isNotNull().alias("_dated"),
-        F.col("ImportDate").alias("_import"),
-        F.col("ObjectId").alias("_object"),
-        F.struct(*CLEAN_COLUMNS).alias("rec"),
-    )
+    newest = [F.col("ImportDate").isNotNull().alias("_dated"), F.col("ImportDate").alias("_import"), F.col("ObjectId").alias("_object")]
+    others = [c for c in CLEAN_COLUMNS if c not in PAID_COLUMNS]
+    return F.struct(*newest, *PAID_COLUMNS), F.struct(*newest, *PAID_COLUMNS, *others)
 
 
-def latest_per_business(records: DataFrame) -> DataFrame:
+def latest_per_business(records: DataFrame, paid_only: bool = False) -> DataFrame:
     """One record per BusinessId (all NULL ids form one group): the winner under
-    the ranking above. Partial aggregation bounds per-task work for hot ids."""
-    best = records.groupBy("BusinessId").agg(F.max(_ranking_key()).alias("best"))
-    return best.select(*[F.col(f"best.rec.{c}").alias(c) for c in CLEAN_COLUMNS])
+    the ranking above. Partial aggregation bounds per-task work for hot ids.
+    ``paid_only`` keeps the id and the columns that decide the pay, so the shuffle
+    carries little else."""
+    paid, full = _ranking_keys()
+    best = records.groupBy("BusinessId").agg(F.max(paid if paid_only else full).alias("best"))
+    if paid_only:
+        return best.select("BusinessId", *[F.col(f"best.{c}").alias(c) for c in PAID_COLUMNS])
+    return best.select(*[F.col(f"best.{c}").alias(c) for c in CLEAN_COLUMNS])
 
 
-def clean_businesses(pages: DataFrame, zone: str = "UTC") -> DataFrame:
+def clean_businesses(pages: DataFrame, zone: str = "UTC", paid_only: bool = False) -> DataFrame:
     """Clean business table: one current record per business.
 
     ``zone`` chooses the time zone of ``EstablishmentDate`` (the calendar day of
-    the epoch millisecond there); the default is UTC.
+    the epoch millisecond there); the default is UTC. ``paid_only`` returns
+    ``BusinessId``, ``StreetName`` and ``Area`` alone.
     """
-    return latest_per_business(data_records(pages, zone=zone))
+    return latest_per_business(data_records(pages, zone=zone), paid_only)
 
 
 def empty_business_records(pages: DataFrame) -> DataFrame:

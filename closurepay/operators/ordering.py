@@ -1,19 +1,16 @@
 """Review ordering with an exact, distributed 1-based rank.
 
-``row_number()`` over an unpartitioned window moves every row into one task. The
-rank here is built the way ``zipWithIndex`` works, in DataFrame terms:
-
-1. Sort globally (range partitioning on sampled bounds, sorted within each
-   partition) and checkpoint, so partition contents and order are fixed.
-2. Count rows per partition: one tiny row per partition.
-3. Prefix-sum those counts (a window over a few thousand rows at most) and
-   broadcast them back; the rank is the partition offset plus the row's
-   position inside its partition.
+``row_number()`` over an unpartitioned window moves every row into one task. Here
+rows are sorted once over all partitions and stored in that order (a checkpoint). A
+row's rank is its position in its partition plus the rows of all earlier
+partitions, so only one count for each partition passes through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closurepay.session import shared_dir
@@ -25,17 +22,9 @@ _PARTITION_SHIFT = 33
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "Rank") -> DataFrame:
     """``df`` in the given order with a gapless 1-based rank column."""
     shared_dir(df.sparkSession)  # checkpoint() needs the shared folder set
-    sorted_df = df.orderBy(*order).checkpoint(eager=True)
-    positioned = sorted_df.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"),
-                                                        _PARTITION_SHIFT)).alias("_pos"))
-    counts = positioned.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    ranked = positioned.join(F.broadcast(offsets), "_part", "inner").withColumn(
-        rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("long"))
-    return ranked.drop("_part", "_pos", "_offset").orderBy(rank_col)
+    part = F.spark_partition_id()
+    stored = df.orderBy(*order).checkpoint(eager=True)
+    sizes = {r["part"]: r["count"] for r in stored.groupBy(part.alias("part")).count().collect()}
+    earlier = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT)
+    return stored.withColumn(rank_col, F.get(F.lit(earlier).cast("array<long>"), part) + position + 1)

@@ -54,14 +54,19 @@ def _clean_businesses(spark: SparkSession, base: str) -> DataFrame:
     return biz.clean_businesses(register_pages(spark, base))
 
 
+def _paid_businesses(spark: SparkSession, base: str) -> DataFrame:
+    """Id, street and area of every current business, all that most sums need."""
+    return biz.clean_businesses(register_pages(spark, base), paid_only=True)
+
+
 def _business_totals(spark: SparkSession, base: str, policy: Policy | DataFrame = STANDARD_2023,
                      carry: list[str] | None = None) -> DataFrame:
-    return comp.business_compensation(_clean_businesses(spark, base), _clean_closures(spark, base),
-                                      policy, carry)
+    firms = _clean_businesses(spark, base) if carry else _paid_businesses(spark, base)
+    return comp.business_compensation(firms, _clean_closures(spark, base), policy, carry)
 
 
 def _street_totals(spark: SparkSession, base: str, policy: Policy | DataFrame = STANDARD_2023) -> DataFrame:
-    return comp.street_totals(_clean_businesses(spark, base), _clean_closures(spark, base), policy)
+    return comp.street_totals(_paid_businesses(spark, base), _clean_closures(spark, base), policy)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -215,7 +220,7 @@ def monthly_street_closed_days(spark: SparkSession, base: str) -> DataFrame:
 def closed_streets_without_businesses(spark: SparkSession, base: str) -> DataFrame:
     """Streets closed in 2023 where no current business is registered."""
     closed = comp.street_closed_days(_clean_closures(spark, base)).select("StreetName", "ClosedDays")
-    names = _clean_businesses(spark, base).select("StreetName").filter(F.col("StreetName").isNotNull()).distinct()
+    names = _paid_businesses(spark, base).select("StreetName").filter(F.col("StreetName").isNotNull()).distinct()
     return closed.join(names, "StreetName", "left_anti")
 
 
@@ -224,7 +229,7 @@ def closed_streets_without_businesses(spark: SparkSession, base: str) -> DataFra
 def daily_business_compensation(spark: SparkSession, base: str) -> DataFrame:
     """One row per business and affected day in 2023."""
     return comp.daily_business_compensation(
-        _clean_businesses(spark, base), _clean_closures(spark, base)).select(*DAILY_COLUMNS)
+        _paid_businesses(spark, base), _clean_closures(spark, base)).select(*DAILY_COLUMNS)
 
 
 def business_compensation(spark: SparkSession, base: str) -> DataFrame:
@@ -239,7 +244,7 @@ def street_compensation(spark: SparkSession, base: str) -> DataFrame:
 
 def business_daily_rates(spark: SparkSession, base: str) -> DataFrame:
     """Capped daily rate of every current business."""
-    return comp.business_daily_rates(_clean_businesses(spark, base))
+    return comp.business_daily_rates(_paid_businesses(spark, base))
 
 
 def _variant(spark: SparkSession, base: str, **changes) -> DataFrame:
@@ -348,7 +353,7 @@ def compensation_by_owner(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_businesses(spark: SparkSession, base: str) -> DataFrame:
     """Current businesses with no 2023 compensation, and the likely reason."""
-    firms = _clean_businesses(spark, base)
+    firms = _paid_businesses(spark, base)
     closed = comp.street_closed_days(_clean_closures(spark, base)).select("StreetName")
     unpaid = firms.join(closed, "StreetName", "left_anti")
     forms = closed.select(reports.normal_street_name(F.col("StreetName")).alias("_form")).distinct() \
@@ -373,7 +378,7 @@ def _street_firm_totals(firms: DataFrame) -> DataFrame:
 def daily_payout_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Total compensation owed on each day of 2023."""
     days = comp.street_closure_days(_clean_closures(spark, base)).select("StreetName", "ClosureDate")
-    per_street = _street_firm_totals(_clean_businesses(spark, base))
+    per_street = _street_firm_totals(_paid_businesses(spark, base))
     return days.join(per_street, "StreetName", "inner").groupBy("ClosureDate").agg(
         F.sum("firms").cast("long").alias("AffectedBusinesses"), F.sum("day_amount").alias("Amount"))
 
@@ -381,7 +386,7 @@ def daily_payout_calendar(spark: SparkSession, base: str) -> DataFrame:
 def cumulative_street_compensation(spark: SparkSession, base: str) -> DataFrame:
     """Running 2023 compensation per street, day by day."""
     days = comp.street_closure_days(_clean_closures(spark, base)).select("StreetName", "ClosureDate")
-    per_street = _street_firm_totals(_clean_businesses(spark, base))
+    per_street = _street_firm_totals(_paid_businesses(spark, base))
     daily = days.join(per_street, "StreetName", "inner").select(
         "StreetName", "ClosureDate", F.col("day_amount").alias("DayAmount"))
     return reports.cumulative_by_date(daily, "StreetName", "ClosureDate", "DayAmount", "CumulativeAmount")
@@ -392,7 +397,7 @@ def monthly_business_compensation(spark: SparkSession, base: str) -> DataFrame:
     days = comp.street_closure_days(_clean_closures(spark, base))
     months = days.groupBy("StreetName", F.trunc("ClosureDate", "month").alias("Month")) \
         .agg(F.count("*").alias("Days"))
-    priced = comp.business_daily_rates(_clean_businesses(spark, base))
+    priced = comp.business_daily_rates(_paid_businesses(spark, base))
     return priced.join(months, "StreetName", "inner").select(
         "BusinessId", "Month", "Days", (F.col("Days") * F.col("DailyCompensation")).alias("Amount"))
 
@@ -404,7 +409,7 @@ def overlapping_closure_days(spark: SparkSession, base: str) -> DataFrame:
     per_street = days.filter(F.col("ClosureCount") >= 2).groupBy("StreetName").agg(
         F.count("*").alias("OverlapDays"),
         F.sum(F.col("ClosureCount") - 1).cast("long").alias("ExtraClosureDays"))
-    priced = comp.business_daily_rates(_clean_businesses(spark, base))
+    priced = comp.business_daily_rates(_paid_businesses(spark, base))
     return priced.join(per_street, "StreetName", "inner").select(
         "BusinessId", "OverlapDays", "ExtraClosureDays",
         (F.col("ExtraClosureDays") * F.col("DailyCompensation")).alias("AmountAvoided"))
@@ -437,7 +442,7 @@ def paid_before_establishment(spark: SparkSession, base: str) -> DataFrame:
 def approx_affected_businesses(spark: SparkSession, base: str) -> DataFrame:
     """Distinct affected businesses per street from mergeable sketches, made before a street meets its closures."""
     businesses = sketches.approx_distinct_per_group(
-        _clean_businesses(spark, base), "StreetName", "BusinessId", "ApproxBusinesses")
+        _paid_businesses(spark, base), "StreetName", "BusinessId", "ApproxBusinesses")
     return businesses.join(comp.street_closed_days(_clean_closures(spark, base)).select("StreetName"), "StreetName", "left_semi")
 
 
@@ -499,7 +504,7 @@ def forecast_closure_days(spark: SparkSession, base: str) -> DataFrame:
     compensation budget they imply for the businesses registered there today
     (forecast days times the street's summed daily amounts, standard rates)."""
     days = forecast.forecast_closed_days(_clean_closures(spark, base))
-    per_street = _street_firm_totals(_clean_businesses(spark, base))
+    per_street = _street_firm_totals(_paid_businesses(spark, base))
     return days.join(per_street, "StreetName", "left").select(
         "StreetName", "ForecastYear", "ForecastClosedDays", "YearsClosed", "LastYearDays",
         F.coalesce(F.col("firms"), F.lit(0)).cast("long").alias("Businesses"),
@@ -572,18 +577,18 @@ def compensation_by_register_history(spark: SparkSession, base: str) -> DataFram
 
 def compensation_by_permit(spark: SparkSession, base: str) -> DataFrame:
     """2023 compensation charged to the closure permits that caused it."""
-    return claims.cost_by_permit(_clean_closures(spark, base), _clean_businesses(spark, base))
+    return claims.cost_by_permit(_clean_closures(spark, base), _paid_businesses(spark, base))
 
 
 def compensation_corrections(spark: SparkSession, base: str) -> DataFrame:
     """What to pay or recover because closure records of 2023 landed after the year was settled."""
     closures = clo.clean_closures(raw_closures(spark, base), keep=["ingested_at"])
-    return claims.corrections(closures, _clean_businesses(spark, base), dt.datetime(2024, 1, 1))
+    return claims.corrections(closures, _paid_businesses(spark, base), dt.datetime(2024, 1, 1))
 
 
 def compensation_missed_by_spelling(spark: SparkSession, base: str) -> DataFrame:
     """2023 compensation lost because register and closures spell a street differently."""
-    return claims.missed_by_spelling(_clean_closures(spark, base), _clean_businesses(spark, base))
+    return claims.missed_by_spelling(_clean_closures(spark, base), _paid_businesses(spark, base))
 
 
 def unpaid_corner_businesses(spark: SparkSession, base: str) -> DataFrame:

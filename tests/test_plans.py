@@ -47,6 +47,28 @@ def test_flagship_reads_only_needed_columns(spark):
             assert unused not in read_schema
 
 
+def test_flagship_shuffles_paid_columns_only(spark):
+    """The newest record of a business is found on its keys, street and area."""
+    plan = plan_text(jobs.business_compensation(spark, os.path.join(data_root(), "sf0.001")))
+    (kept,) = {line.split("partial_max(")[1].split("AS best")[0] for line in plan.split("\n") if "partial_max(" in line}
+    assert "StreetName" in kept and "Area" in kept
+    assert not any(c in kept for c in ("MainOwner", "Usage", "HouseNumber", "Coordinate", "Geometry"))
+
+
+def test_ranking_sorts_once(spark):
+    from pyspark.sql import functions as F
+
+    from closurepay.operators.ordering import global_rank
+
+    rows = spark.range(5000).select((F.col("id") * 7919 % 601).alias("v"), "id").repartition(7)
+    ranked = global_rank(rows, [F.col("v").desc(), F.col("id").asc()])
+    assert "Sort" not in plan_text(ranked) and "Exchange" not in plan_text(ranked)
+    found = ranked.collect()
+    assert [r.Rank for r in found] == list(range(1, 5001))
+    assert [(r.v, r.id) for r in found] == sorted(((i * 7919 % 601, i) for i in range(5000)), key=lambda x: (-x[0], x[1]))
+    assert global_rank(rows.limit(0), [F.col("v")]).count() == 0
+
+
 def test_hot_keys_are_combined_before_the_shuffle(spark):
     base = os.path.join(data_root(), "sf0.001")
     assert "partial_max" in plan_text(jobs.clean_businesses(spark, base))
