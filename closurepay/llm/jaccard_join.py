@@ -7,10 +7,11 @@ prefix). The join uses several orders and keeps what passes all of them:
 
 1. Documents with equal sets form a class; only one of each goes on.
 2. Under a first order, a set stays only if enough of its prefix occurs in
-   another set. Most documents of a corpus end here.
-3. Under each further order, sets that share a prefix shingle are connected,
-   directly or through others. Linked sets are connected under every order, so
-   candidates are sets connected under all of them.
+   other sets. Most documents of a corpus end here. Those left are asked again
+   with a longer prefix, which drops documents that merely share a passage.
+3. Each further order splits the groups that the orders before it left: within a
+   group, sets that share a prefix shingle are connected, directly or through
+   others. Linked sets are connected under every order and so stay together.
 4. Candidates are verified by counting common shingles, in tiles of bounded
    size, and each tile returns the links that connect its documents.
 
@@ -20,7 +21,7 @@ further orders, so that widespread passages do not connect documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ TILE_DOCUMENTS = 1000
 
 
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                              width: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:
+                              width: int = 5, percent: int = 80, orders: int = 4) -> DataFrame:
     """(id, n_shingles, component_id) of every document.
 
     ``component_id`` is the smallest id reachable by links, the document's own
@@ -53,9 +54,14 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     sets = stored(rows.mapInArrow(_keys_of(width), "id long, n_shingles long, key long, key2 long"), "shingle-sets")
     classes = sets.filter("n_shingles > 0").groupBy("key", "key2").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
-    kept = _share_enough(rows, classes, width, percent)
-    candidates = stored(rows.join(kept, "id", "left_semi").mapInArrow(
-        _sets_of(width), "id long, n_shingles long, shingles binary"), "candidate-sets")
+    enough = F.col("times") >= F.floor(F.col("n_shingles") / 20) + 1
+    kept = classes.join(_shared_shingles(rows, _text_sets(width), percent, lambda n: n // 20 + 1), "key").filter(enough).select("id")
+    some = stored(rows.join(kept, "id", "left_semi").mapInArrow(
+        _sets_of(width), "id long, n_shingles long, key long, shingles binary"), "first-candidates")
+    # Of a linked set, at least ``percent`` occurs in another; two fifths of that are asked for.
+    enough = F.col("times") >= F.floor(F.col("n_shingles") * percent / 250) + 1
+    shared = _shared_shingles(some, _stored_sets, percent, lambda n: n * percent // 250 + 1)
+    candidates = stored(some.join(shared, "key").filter(enough).select("id", "n_shingles", "shingles"), "candidate-sets")
     links = _links(candidates, percent, orders)
     components = components_of_links(links).select(F.col("v").alias("id"), F.col("c").alias("linked"))
     named = classes.join(components, "id", "left").select(
@@ -69,11 +75,6 @@ def _prefix_length(sizes: np.ndarray, percent: int, shared: np.ndarray | int) ->
     return np.minimum(sizes, sizes - (percent * sizes + 99) // 100 + shared)
 
 
-def _must_share(sizes):
-    """Prefix shingles that a linked set has to share: a twentieth of the set, one at least."""
-    return sizes // 20 + 1
-
-
 def _distinct_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row of the batch, sorted distinct shingles) of each text that has any."""
     for words in words_of(batch.column("text")):
@@ -107,18 +108,31 @@ def _sets_of(width: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array([row for row, _ in found], pa.int64())),
                  pa.array([len(x) for _, x in found], pa.int64()),
-                 pa.array([x.tobytes() for _, x in found], pa.binary())], ["id", "n_shingles", "shingles"])
+                 pa.array(np.array([_set_keys(x)[0] for _, x in found], np.uint64).view(np.int64)),
+                 pa.array([x.tobytes() for _, x in found], pa.binary())], ["id", "n_shingles", "key", "shingles"])
     return sets
 
 
-def _share_enough(rows: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Ids of the classes whose prefix under the order of the hashes occurs often enough in other sets."""
+def _text_sets(width: int) -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
+    return lambda batch: (distinct for _, distinct in _distinct_sets(batch, width))
+
+
+def _stored_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(blob.as_buffer(), np.uint64) for blob in batch.column("shingles"))
+
+
+def _shared_shingles(rows: DataFrame, sets_in: Callable[[pa.RecordBatch], Iterator[np.ndarray]], percent: int,
+                     least: Callable[[int], int]) -> DataFrame:
+    """(key, times): how many shingles of each set's prefix, under the order of the hashes, occur in other sets.
+
+    Prefixes are so long that a linked set finds ``least`` of its size there, at least.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, keys, gathered = [], [], 0
         for batch in batches:
-            for _, distinct in _distinct_sets(batch, width):
-                prefix = distinct[:int(_prefix_length(len(distinct), percent, _must_share(len(distinct))))]
+            for distinct in sets_in(batch):
+                prefix = distinct[:int(_prefix_length(len(distinct), percent, least(len(distinct))))]
                 shingles.append(prefix)
                 keys.append(np.full(len(prefix), _set_keys(distinct)[0]))
                 gathered += len(prefix)
@@ -139,9 +153,8 @@ def _share_enough(rows: DataFrame, classes: DataFrame, width: int, percent: int)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((key[~single], keys))),
                                           pa.array(np.concatenate((times[~single], counts)))], ["key", "times"])
 
-    times = rows.mapInArrow(prefixes, "slot long, key long, times long").repartition("slot") \
+    return rows.mapInArrow(prefixes, "slot long, key long, times long").repartition("slot") \
         .mapInArrow(shared, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-    return classes.join(times, "key").filter(F.col("times") >= F.floor(F.col("n_shingles") / 20) + 1).select("id")
 
 
 def _groups(shingles: np.ndarray, keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,19 +197,16 @@ def _combine(shingles: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
 def _links(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     """(src, dst) links that connect what all links between ``sets`` connect."""
     frequent = _frequent_shingles(sets)
-    groups = sets.select("id").distinct()
+    groups = sets.select("id").distinct().withColumn("group", F.lit(0).cast("long"))
     for order in range(1, orders):
-        prefixes = sets.mapInArrow(_ordered_prefixes(order, frequent, percent), "shingle long, id long")
-        first = prefixes.groupBy("shingle").agg(F.min("id").alias("dst"), F.max("id").alias("last")).filter("dst < last")
-        edges = prefixes.join(first, "shingle").filter("id != dst").select(F.col("id").alias("src"), "dst").distinct()
-        groups = groups.join(components_of_links(edges).select(
-            F.col("v").alias("id"), F.col("c").alias(f"group{order}")), "id")
-    names = [f"group{order}" for order in range(1, orders)]
-    sizes = groups.groupBy(*names).count().filter("count > 1").select(
-        *names, F.ceil(F.col("count") / TILE_DOCUMENTS).alias("tiles"))
-    tiled = groups.join(sizes, names).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+        prefixes = sets.mapInArrow(_ordered_prefixes(order, frequent, percent), "shingle long, id long").join(groups, "id")
+        first = prefixes.groupBy("shingle", "group").agg(F.min("id").alias("dst"), F.max("id").alias("last")).filter("dst < last")
+        edges = prefixes.join(first, ["shingle", "group"]).filter("id != dst").select(F.col("id").alias("src"), "dst").distinct()
+        groups = stored(components_of_links(edges).select(F.col("v").alias("id"), F.col("c").alias("group")), "candidate-groups")
+    sizes = groups.groupBy("group").count().select("group", F.ceil(F.col("count") / TILE_DOCUMENTS).alias("tiles"))
+    tiled = groups.join(sizes, "group").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     pairs = tiled.withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).select(
-        "id", F.xxhash64(*names, F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))
+        "id", F.xxhash64("group", F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))
     return (sets.join(pairs, "id").repartition("pair").sortWithinPartitions("pair")
             .select("pair", "id", "n_shingles", "shingles").mapInArrow(_verify(percent), "src long, dst long"))
 
