@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 
 from closurepay.llm.pair_index_bpe import merges_of
 from closurepay.llm.storage import stored
-from closurepay.llm.text_arrays import distinct_parts
+from closurepay.llm.text_arrays import distinct_parts, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # A source has a queue of its own from so many tokens in each sequence.
 LEAST_TOKENS = 16
+# Text encoded at once; a longer text is a chunk of its own.
+CHUNK_BYTES = 1 << 22
 # Different words split in one pass, which bounds the memory of a task.
 WORDS_AT_ONCE = 50_000
 # The common queue is ordered in sections of about so many tokens, but at most so many sections.
@@ -90,11 +92,11 @@ def encode_words(tokenizer: str, words: list[str]) -> tuple[np.ndarray, np.ndarr
 def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str, source_column: str) -> DataFrame:
     """(id, source, chunk, start, n_tokens, ids) of each document, stored.
 
-    ``chunk`` numbers the batches of documents; ``start`` counts the tokens that the
+    ``chunk`` numbers groups of documents of about ``CHUNK_BYTES``; ``start`` counts the tokens that the
     document's source has before it in the chunk.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(part for whole in batches for part in text_slices(whole, "text", CHUNK_BYTES)):
             parts, each, offsets = distinct_parts(batch.column("text"), "words")
             flat, begins, sizes = encode_words(tokenizer, [p.decode() for p in parts])
             blobs, lengths = [], np.zeros(batch.num_rows, np.int64)

@@ -104,6 +104,16 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
+def text_slices(batch: pa.RecordBatch, column: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about so many bytes of text, one row at least."""
+    _, offsets = string_buffers(batch.column(column))
+    first = 0
+    while first < batch.num_rows:
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
+        yield batch.slice(first, end - first)
+        first = end
+
+
 def words_of(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of a string column, in slices of whole texts."""
     data, offsets = string_buffers(texts)
