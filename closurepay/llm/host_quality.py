@@ -48,15 +48,33 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          "host_rate")
 
 
-def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
+def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source",
+                        max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, each judged by its own text; columns stay as they are.
+
+    Texts are measured twice, for their hosts and for themselves, so that no text is shuffled.
+    """
+    measures = F.struct(*text_measures(F.col(text_column)))
+    n_words, repeated = F.col("_measures.n_words"), F.col("_measures.n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+    judged = docs.withColumn("_measures", measures).withColumn("_failed", failed)
+    counted = stored(judged.filter(F.col(host_column).isNotNull()).groupBy(F.col(host_column).alias("host"), "_failed").agg(
+        F.count("*").alias("documents")), "host-counts")
+    bad = host_rates(counted, "host", "_failed", F.col("documents")).filter(F.col("host_rate") > max_host_rate)
+    good = judged.filter(~F.col("_failed"))
+    return good.join(bad.select(F.col("host").alias("_host")), F.col(host_column) == F.col("_host"), "left_anti").select(docs.columns)
+
+
+def host_rates(documents: DataFrame, host: str, failed: str, times: Column | int = 1) -> DataFrame:
     """(host, documents, failures, host_rate): failure rates shrunk by a beta prior.
 
     The prior has the mean and variance of the hosts' own rates (method of
     moments), less the variance that comes from counting few documents. If the
     hosts do not differ beyond that, each gets the rate of all documents.
     """
-    hosts = documents.groupBy(host).agg(F.count("*").alias("documents"),
-                                        F.sum(F.col(failed).cast("long")).alias("failures"))
+    times = F.lit(times).cast("long")
+    hosts = documents.groupBy(host).agg(F.sum(times).alias("documents"),
+                                        F.sum(times * F.col(failed).cast("long")).alias("failures"))
     rate = F.col("failures") / F.col("documents")
     overall = hosts.agg(F.sum("failures").alias("all_failures"), F.sum("documents").alias("all_documents"),
                         F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("spread"),

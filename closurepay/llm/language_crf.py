@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ UNDETERMINED = "und"
 FEATURE_BITS = 16
 TRAINING_DOCUMENTS = 600
 # Texts are labelled together up to about so many words, which bounds the memory of a task.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 
 
 @dataclass
@@ -195,6 +196,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
         .withColumnRenamed("id", id_column)
 
 
+def in_a_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a language, that is not ``und``; all columns stay as they are."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_column))
+            found = _predict(pa.RecordBatch.from_arrays([texts, texts], ["id", "text"]), model)
+            yield batch.filter(pc.not_equal(found.column("lang_pred"), UNDETERMINED))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _mean_probabilities(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Each text's mean probability of every language (a column each); zeros for a text without words."""
     sums = np.zeros((len(scores), scores.shape[1] + 1))
