@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and works on all that the stage before it
 kept. ``run`` applies them to the table ``documents`` of a folder; every stage's
-result is written to the shared folder and read again by the next.
+result is written to the shared folder and read again by the next. Rows without an
+id pass the first three stages and end at the near-duplicate join.
 """
 
 from __future__ import annotations
@@ -17,15 +18,12 @@ from closurepay.llm.storage import stored
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language: those without text or letters."""
-    model = language_crf.fit(docs)
-    found = language_crf.identify_languages(docs, model).filter(F.col("lang_pred") != language_crf.UNDETERMINED)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return language_crf.in_a_language(docs, language_crf.fit(docs))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose host mostly fails them."""
-    kept = host_quality.judge_documents(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return host_quality.keep_good_documents(docs)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
