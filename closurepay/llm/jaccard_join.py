@@ -149,9 +149,9 @@ def _shared_shingles(rows: DataFrame, sets_in: Callable[[pa.RecordBatch], Iterat
         slot, key, times = (table.column(c).to_numpy() for c in ("slot", "key", "times"))
         single = times <= 0
         repeated, members = _groups(slot[single], key[single], times[single] < 0)
-        keys, counts = np.unique(members[repeated], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((key[~single], keys))),
-                                          pa.array(np.concatenate((times[~single], counts)))], ["key", "times"])
+        # One row for each shared shingle; Spark adds them up before it shuffles.
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((key[~single], members[repeated]))), pa.array(
+            np.concatenate((times[~single], np.ones(repeated.sum(), np.int64))))], ["key", "times"])
 
     return rows.mapInArrow(prefixes, "slot long, key long, times long").repartition("slot") \
         .mapInArrow(shared, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
