@@ -24,6 +24,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # A host is rejected if more than half of its documents would fail.
 MAX_HOST_RATE = 0.5
+# Keys over which the documents of each host are dealt when they meet the rejected hosts.
+HOST_PARTS = 64
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -61,8 +63,12 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column:
     counted = stored(judged.filter(F.col(host_column).isNotNull()).groupBy(F.col(host_column).alias("host"), "_failed").agg(
         F.count("*").alias("documents")), "host-counts")
     bad = host_rates(counted, "host", "_failed", F.col("documents")).filter(F.col("host_rate") > max_host_rate)
-    good = judged.filter(~F.col("_failed"))
-    return good.join(bad.select(F.col("host").alias("_host")), F.col(host_column) == F.col("_host"), "left_anti").select(docs.columns)
+    # The documents of a host are dealt over several keys, so that a large host is not one task.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    good = judged.filter(~F.col("_failed")).withColumn("_part", (F.monotonically_increasing_id() % HOST_PARTS).cast("int"))
+    rejected = bad.select(F.col("host").alias("_host"), parts.alias("_host_part"))
+    return good.join(rejected, (F.col(host_column) == F.col("_host")) & (F.col("_part") == F.col("_host_part")), "left_anti") \
+        .select(docs.columns)
 
 
 def host_rates(documents: DataFrame, host: str, failed: str, times: Column | int = 1) -> DataFrame:
