@@ -158,18 +158,22 @@ def street_ranges(clean: DataFrame, policy: dict | DataFrame) -> DataFrame:
     return counted_ranges(clamped_ranges(policy_closures(clean, policy)))
 
 
-def _segments(ranges: DataFrame) -> DataFrame:
+def street_runs(ranges: DataFrame) -> DataFrame:
     """Per (policy, street): event days with the number of ranges open from that
     day until the next event day (exclusive). Ranges without ``times`` count once."""
     times = F.col("times") if "times" in ranges.columns else F.lit(1)
-    events = ranges.select(
+    return open_runs(ranges.select(
         POLICY_KEY, "StreetName",
         F.explode(F.array(
             F.struct(F.col("lo").alias("day"), times.alias("delta")),
             F.struct(F.date_add("hi", 1).alias("day"), (-times).alias("delta")),
-        )).alias("e"))
-    per_day = events.groupBy(POLICY_KEY, "StreetName", F.col("e.day").alias("day")) \
-        .agg(F.sum("e.delta").alias("delta")) \
+        )).alias("e")).select(POLICY_KEY, "StreetName", "e.*"))
+
+
+def open_runs(events: DataFrame) -> DataFrame:
+    """The same from events: ``delta`` ranges more are open from ``day`` on."""
+    per_day = events.groupBy(POLICY_KEY, "StreetName", "day") \
+        .agg(F.sum("delta").alias("delta")) \
         .filter(F.col("delta") != 0)
     w = Window.partitionBy(POLICY_KEY, "StreetName").orderBy("day")
     return per_day.select(
@@ -181,13 +185,13 @@ def _segments(ranges: DataFrame) -> DataFrame:
 def closed_segments(ranges: DataFrame) -> DataFrame:
     """(policy, StreetName, day, next_day, open): maximal day runs [day,
     next_day) on which ``open`` ranges cover the street, open > 0 only."""
-    return _segments(ranges).filter(F.col("open") > 0)
+    return street_runs(ranges).filter(F.col("open") > 0)
 
 
 def street_coverage(ranges: DataFrame) -> DataFrame:
     """(policy, StreetName, ClosedDays, FirstDay, LastDay): distinct closed days
     of each street's ranges, overlapping or nested ranges counted once."""
-    seg = _segments(ranges)
+    seg = street_runs(ranges)
     closed = F.col("open") > 0
     return seg.groupBy(POLICY_KEY, "StreetName").agg(
         F.sum(F.when(closed, F.datediff("next_day", "day"))).cast("long").alias("ClosedDays"),
@@ -200,7 +204,7 @@ def street_day_counts(ranges: DataFrame) -> DataFrame:
     """(policy, StreetName, ClosureDate, ClosureCount): one row per closed street
     day with the number of counted ranges covering it. Only the output itself is
     expanded to days."""
-    seg = _segments(ranges).filter(F.col("open") > 0)
+    seg = street_runs(ranges).filter(F.col("open") > 0)
     return seg.select(
         POLICY_KEY, "StreetName",
         F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("ClosureDate"),

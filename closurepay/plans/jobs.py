@@ -27,7 +27,7 @@ from closurepay.operators.compensation import (
     Policy,
 )
 from closurepay.functions.money import capped_amount
-from closurepay.operators import area, claims, forecast, graph, intervals, sketches
+from closurepay.operators import area, claims, forecast, graph, intervals, settlement, sketches
 from closurepay.operators.ordering import global_rank
 from closurepay.sources.tables import read_parquet
 
@@ -594,3 +594,21 @@ def compensation_missed_by_spelling(spark: SparkSession, base: str) -> DataFrame
 def unpaid_corner_businesses(spark: SparkSession, base: str) -> DataFrame:
     """Businesses without 2023 compensation within 50 metres of one that has it."""
     return claims.unpaid_near_paid(_clean_closures(spark, base), _clean_businesses(spark, base))
+
+
+# ---------------------------------------------------------------- settlement
+
+def compensation_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Each compensated business's closed periods of 2023, with the amount owed and the number of permits behind it."""
+    return settlement.statements(settlement.permits_by_period(_clean_closures(spark, base)), _paid_businesses(spark, base))
+
+
+def compensation_development(spark: SparkSession, base: str) -> DataFrame:
+    """How the amount owed for each month of 2023 grew as closure records landed."""
+    raw = raw_closures(spark, base)
+    return settlement.development(clo.clean_closures(raw, keep=["ingested_at"]), _paid_businesses(spark, base), raw.select("ingested_at"))
+
+
+def closure_shift_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Permits that would have cost less in 2023 if moved by up to 30 days."""
+    return settlement.shift_savings(_clean_closures(spark, base), _paid_businesses(spark, base))

@@ -620,3 +620,57 @@ pairs AS (
   FROM placed u JOIN placed p ON NOT u.paid AND p.paid AND p.x BETWEEN u.x - 51 AND u.x + 51 AND p.y BETWEEN u.y - 51 AND u.y + 51)
 SELECT BusinessId, StreetName, CAST(count(*) AS BIGINT) AS PaidNeighbours, min(metres) AS NearestMetres
 FROM pairs WHERE metres <= 50 GROUP BY BusinessId, StreetName"""
+
+
+# ---------------------------------------------------------------- settlement
+
+_PERMIT_DAYS_CTE = r"""
+permit_days AS (
+  SELECT StreetClosureId, StreetName,
+         CAST(unnest(generate_series(CAST(least(d1, d2) AS TIMESTAMP), CAST(greatest(d1, d2) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS d
+  FROM kept)"""
+
+# Closed days of a street less their rank are equal within a run of consecutive days.
+COMPENSATION_STATEMENTS_SQL = f"""WITH {_ALL_CTES}, {_PERMIT_DAYS_CTE},
+closed AS (SELECT StreetName, d, d - CAST(row_number() OVER (PARTITION BY StreetName ORDER BY d) AS INTEGER) AS run
+           FROM (SELECT DISTINCT StreetName, d FROM permit_days)),
+periods AS (
+  SELECT StreetName, min(c.d) AS FirstDay, max(c.d) AS LastDay, count(DISTINCT c.d) AS days,
+         count(DISTINCT coalesce(CAST(StreetClosureId AS VARCHAR), 'none')) AS Permits
+  FROM closed c JOIN permit_days p USING (StreetName, d) GROUP BY StreetName, run)
+SELECT BusinessId, StreetName, FirstDay, LastDay, days AS Days, days * least(Area * 100.0, 10000.0) AS Amount, Permits
+FROM clean_businesses JOIN periods USING (StreetName)"""
+
+
+def _known_by(month: str) -> str:
+    """Days and amount of each month of 2023 from the records landed by the end of ``month``."""
+    ctes = _ALL_CTES.replace("FROM closure_records", f"FROM closure_records WHERE date_trunc('month', ingested_at) <= {month}", 1)
+    return f"""WITH {ctes}
+SELECT CAST(date_trunc('month', ClosureDate) AS DATE) AS Month, count(*) AS BusinessDays, sum(DailyCompensation) AS Amount
+FROM daily GROUP BY ALL"""
+
+
+def compensation_development_sql(months: list[str]) -> str:
+    """The whole calculation once for each of the landing ``months`` (first days, as ISO dates)."""
+    return "\nUNION ALL\n".join(
+        f"SELECT DATE '{m}' AS KnownBy, * FROM ({_known_by(f"DATE '{m}'")})" for m in months)
+
+
+CLOSURE_SHIFT_SAVINGS_SQL = f"""WITH {_ALL_CTES}, {_PERMIT_DAYS_CTE},
+rates AS (SELECT StreetName, sum(least(Area * 100.0, 10000.0)) AS rate FROM clean_businesses GROUP BY StreetName),
+bounds AS (SELECT StreetClosureId, min(d) AS lo, max(d) AS hi FROM permit_days WHERE StreetClosureId IS NOT NULL GROUP BY ALL),
+shifts AS (
+  SELECT StreetClosureId, k FROM bounds, (SELECT CAST(unnest(generate_series(-30, 30)) AS INTEGER) AS k)
+  WHERE k = 0 OR (lo > DATE '2023-01-01' AND hi < DATE '2023-12-31' AND lo + k >= DATE '2023-01-01' AND hi + k <= DATE '2023-12-31')),
+covering AS (SELECT StreetName, d, count(*) AS permits FROM permit_days GROUP BY ALL),
+costs AS (
+  SELECT p.StreetClosureId, k, sum(CASE WHEN coalesce(c.permits, 0) = (o.d IS NOT NULL)::INTEGER THEN coalesce(rate, 0) ELSE 0 END) AS cost
+  FROM permit_days p JOIN shifts USING (StreetClosureId)
+  LEFT JOIN covering c ON c.StreetName = p.StreetName AND c.d = p.d + k
+  LEFT JOIN permit_days o ON o.StreetClosureId = p.StreetClosureId AND o.StreetName = p.StreetName AND o.d = p.d + k
+  LEFT JOIN rates r ON r.StreetName = p.StreetName GROUP BY ALL),
+lowest AS (SELECT *, min(cost) OVER (PARTITION BY StreetClosureId) AS low FROM costs),
+chosen AS (SELECT *, row_number() OVER (PARTITION BY StreetClosureId ORDER BY abs(k), k) AS rn FROM lowest WHERE cost < low + 0.01)
+SELECT StreetClosureId, k AS ShiftDays, n.cost AS CostNow, c.cost AS CostMoved, n.cost - c.cost AS Saving
+FROM chosen c JOIN (SELECT StreetClosureId, cost FROM costs WHERE k = 0) n USING (StreetClosureId) WHERE rn = 1 AND k <> 0"""

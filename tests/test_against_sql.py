@@ -69,11 +69,13 @@ CASES = {
     "compensation_corrections": ref.COMPENSATION_CORRECTIONS_SQL,
     "compensation_missed_by_spelling": ref.COMPENSATION_MISSED_BY_SPELLING_SQL,
     "unpaid_corner_businesses": ref.UNPAID_CORNER_BUSINESSES_SQL,
+    "compensation_statements": ref.COMPENSATION_STATEMENTS_SQL,
+    "closure_shift_savings": ref.CLOSURE_SHIFT_SAVINGS_SQL,
 }
 
 
 # Sums of fractional shares: the order of adding shows beyond these decimal places.
-DECIMALS = {"compensation_by_permit": 4}
+DECIMALS = {"compensation_by_permit": 4, "closure_shift_savings": 4}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
