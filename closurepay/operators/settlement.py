@@ -137,17 +137,16 @@ def shift_savings(clean_closures: DataFrame, clean_businesses: DataFrame, longes
         own = F.when(stays_from < stays_to, before("alone", stays_to) - before("alone", stays_from)).otherwise(0)
         return F.coalesce((free + own) * F.col("rate"), F.lit(0.0))
 
-    moved = ranges.filter(F.col("StreetClosureId").isNotNull()).join(streets, "StreetName", "left").select(
-        "StreetClosureId", "lo", "hi", F.transform(F.array(*map(F.lit, shifts)), cost).alias("costs"))
-    totals = moved.groupBy("StreetClosureId").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), *(
-        F.sum(F.col("costs")[i]).alias(f"cost_{i}") for i in range(len(shifts))))
+    totals = ranges.filter(F.col("StreetClosureId").isNotNull()).join(streets, "StreetName", "left") \
+        .select("*", F.posexplode(F.array(*map(F.lit, shifts))).alias("place", "shift")) \
+        .groupBy("StreetClosureId", "place", "shift").agg(
+            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum(cost(F.col("shift"))).alias("cost"))
     start, end = F.lit(policy.period_start), F.lit(policy.period_end)
-    options = F.array(*(F.struct(F.lit(k).alias("shift"), F.when(
-        F.lit(k == 0) | ((lo > start) & (hi < end) & (F.date_add(lo, k) >= start) & (F.date_add(hi, k) <= end)),
-        F.col(f"cost_{i}")).alias("cost")) for i, k in enumerate(shifts)))
-    best = totals.select("StreetClosureId", F.col("cost_0").alias("CostNow"), options.alias("options")) \
-        .withColumn("lowest", F.array_min("options.cost")) \
-        .withColumn("best", F.filter("options", lambda o: o["cost"] < F.col("lowest") + CENT)[0])
-    return best.filter(F.col("best.shift") != 0).select(
-        "StreetClosureId", F.col("best.shift").alias("ShiftDays"), "CostNow", F.col("best.cost").alias("CostMoved"),
-        (F.col("CostNow") - F.col("best.cost")).alias("Saving"))
+    possible = (lo > start) & (hi < end) & (F.date_add(lo, F.col("shift")) >= start) & (F.date_add(hi, F.col("shift")) <= end)
+    options = totals.filter((F.col("shift") == 0) | possible).groupBy("StreetClosureId").agg(
+        F.max(F.when(F.col("shift") == 0, F.col("cost"))).alias("CostNow"), F.min("cost").alias("lowest"),
+        F.collect_list(F.struct("place", "shift", "cost")).alias("options"))
+    best = options.filter(F.col("CostNow") >= F.col("lowest") + CENT).select(
+        "StreetClosureId", "CostNow", F.array_min(F.filter("options", lambda o: o["cost"] < F.col("lowest") + CENT)).alias("best"))
+    return best.select("StreetClosureId", F.col("best.shift").alias("ShiftDays"), "CostNow", F.col("best.cost").alias("CostMoved"),
+                       (F.col("CostNow") - F.col("best.cost")).alias("Saving"))

@@ -11,9 +11,10 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from closurepay.operators import closures as clo
+from closurepay.operators import settlement
 from closurepay.plans import daily_run, jobs
 from closurepay.session import new_run_dir
-from closurepay.sources.tables import TableLayout, overwrite_table
+from closurepay.sources.tables import TableLayout, overwrite_table, publication
 
 
 @lru_cache(maxsize=8)
@@ -71,3 +72,15 @@ def business_compensation(spark: SparkSession, base: str) -> DataFrame:
 def street_compensation(spark: SparkSession, base: str) -> DataFrame:
     """Publish both compensation tables for 2023; returns the sums per street."""
     return spark.table(_publish_compensation(spark, base).street_compensation)
+
+
+def compensation_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the statements of 2023 with the permits behind each closed period; returns the statements."""
+    layout = session_layout(spark)
+    clean_closures(spark, base)
+    clean_businesses(spark, base)
+    with publication(spark, layout.current_statements, layout) as run:
+        run.write(layout.statement_permits, settlement.permits_by_period(spark.table(layout.clean_closures)))
+        run.write(layout.statements, settlement.statements(
+            run.read(layout.statement_permits), spark.table(layout.clean_businesses)))
+    return spark.table(layout.statements)

@@ -62,6 +62,10 @@ class TableLayout:
     def clean_businesses(self) -> str:
         return f"{self.clean}.businesses"
 
+    @property
+    def business_history(self) -> str:
+        return f"{self.clean}.business_history"
+
     @property
     def inverted_closures(self) -> str:
         return f"{self.clean}.inverted_closures_report"
@@ -78,6 +82,20 @@ class TableLayout:
     def street_compensation(self) -> str:
         return f"{self.compensation}.street_compensation"
 
+    @property
+    def statements(self) -> str:
+        return f"{self.compensation}.statements"
+
+    @property
+    def statement_permits(self) -> str:
+        """The permits behind each period of the statements."""
+        return f"{self.compensation}.statement_permits"
+
+    @property
+    def current_statements(self) -> str:
+        """The switch that both tables of statements follow."""
+        return f"{self.compensation}.current_statements"
+
     @property
     def current_run(self) -> str:
         """The switch that both compensation tables follow."""
