@@ -90,7 +90,7 @@ def test_a_street_with_a_third_of_all_rows_stays_small_per_day(spark):
             F.concat(F.lit("street "), (F.col("id") % 997).cast("string"))).alias("StreetName"),
         F.date_add(F.lit("2023-01-01").cast("date"), (F.col("id") % 360).cast("int")).alias("lo"),
     ).withColumn("hi", F.date_add("lo", 3))
-    per_street = intervals._segments(ranges).groupBy("StreetName").count()
+    per_street = intervals.street_runs(ranges).groupBy("StreetName").count()
     assert per_street.agg(F.max("count")).first()[0] <= 366
     hot = intervals.street_coverage(ranges).filter(F.col("StreetName") == "hot street").first()
     # Starts every third day from 1 January to day 357, each four days long.
