@@ -137,16 +137,22 @@ def shift_savings(clean_closures: DataFrame, clean_businesses: DataFrame, longes
         own = F.when(stays_from < stays_to, before("alone", stays_to) - before("alone", stays_from)).otherwise(0)
         return F.coalesce((free + own) * F.col("rate"), F.lit(0.0))
 
-    totals = ranges.filter(F.col("StreetClosureId").isNotNull()).join(streets, "StreetName", "left") \
-        .select("*", F.posexplode(F.array(*map(F.lit, shifts))).alias("place", "shift")) \
-        .groupBy("StreetClosureId", "place", "shift").agg(
-            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum(cost(F.col("shift"))).alias("cost"))
     start, end = F.lit(policy.period_start), F.lit(policy.period_end)
-    possible = (lo > start) & (hi < end) & (F.date_add(lo, F.col("shift")) >= start) & (F.date_add(hi, F.col("shift")) <= end)
-    options = totals.filter((F.col("shift") == 0) | possible).groupBy("StreetClosureId").agg(
-        F.max(F.when(F.col("shift") == 0, F.col("cost"))).alias("CostNow"), F.min("cost").alias("lowest"),
-        F.collect_list(F.struct("place", "shift", "cost")).alias("options"))
+
+    def possible(shift: Column) -> Column:
+        return (shift == 0) | ((lo > start) & (hi < end) & (F.date_add(lo, shift) >= start) & (F.date_add(hi, shift) <= end))
+
+    # One row for each range, and then for each permit, holds the costs of all shifts. A shift that
+    # one range rules out is ruled out for its permit.
+    tried = F.array(*map(F.lit, shifts))
+    costs = ranges.filter(F.col("StreetClosureId").isNotNull()).join(streets, "StreetName", "left").select(
+        "StreetClosureId", "lo", "hi", F.transform(tried, lambda shift: F.when(possible(shift), cost(shift))).alias("costs"))
+    totals = costs.groupBy("StreetClosureId").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), *(
+        F.sum(F.get("costs", F.lit(i))).alias(f"cost{i}") for i in range(len(shifts))))
+    options = totals.select("StreetClosureId", F.col("cost0").alias("CostNow"), F.filter(
+        F.zip_with(tried, F.array(*(f"cost{i}" for i in range(len(shifts)))), lambda shift, total: F.struct(shift.alias("shift"), total.alias("cost"))),
+        lambda o: possible(o["shift"])).alias("options")).withColumn("lowest", F.array_min("options.cost"))
     best = options.filter(F.col("CostNow") >= F.col("lowest") + CENT).select(
-        "StreetClosureId", "CostNow", F.array_min(F.filter("options", lambda o: o["cost"] < F.col("lowest") + CENT)).alias("best"))
+        "StreetClosureId", "CostNow", F.filter("options", lambda o: o["cost"] < F.col("lowest") + CENT)[0].alias("best"))
     return best.select("StreetClosureId", F.col("best.shift").alias("ShiftDays"), "CostNow", F.col("best.cost").alias("CostMoved"),
                        (F.col("CostNow") - F.col("best.cost")).alias("Saving"))

@@ -27,3 +27,8 @@ def test_statements_add_up_to_the_compensation(spark, sf0001):
         F.sum("Days").alias("days"), F.sum("Amount").alias("amount"))
     owed = jobs.business_compensation(spark, sf0001).select("BusinessId", "CompensatedDays", "TotalCompensation")
     assert {(r[0], r[1], round(r[2], 4)) for r in stated.collect()} == {(r[0], r[1], round(r[2], 4)) for r in owed.collect()}
+
+
+def test_shifts_do_not_multiply_the_rows(spark, sf0001):
+    plan = jobs.closure_shift_savings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" not in plan
