@@ -13,7 +13,8 @@ prefix). The join uses several orders and keeps what passes all of them:
    group, sets that share a prefix shingle are connected, directly or through
    others. Linked sets are connected under every order and so stay together.
 4. Candidates are verified by counting common shingles, in tiles of bounded
-   size, and each tile returns the links that connect its documents.
+   size, and each tile returns the links that connect its documents. In groups
+   beyond one tile, only documents around a common neighbour are compared.
 
 Shingles are compared by 64-bit hashes. Frequent shingles come last in the
 further orders, so that widespread passages do not connect documents.
@@ -199,16 +200,39 @@ def _links(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     frequent = _frequent_shingles(sets)
     groups = sets.select("id").distinct().withColumn("group", F.lit(0).cast("long"))
     for order in range(1, orders):
-        prefixes = sets.mapInArrow(_ordered_prefixes(order, frequent, percent), "shingle long, id long").join(groups, "id")
+        # Files of ids are far smaller than their rows in memory, so these joins are never left to a broadcast.
+        prefixes = sets.mapInArrow(_ordered_prefixes(order, frequent, percent), "shingle long, id long").join(groups.hint("merge"), "id")
         first = prefixes.groupBy("shingle", "group").agg(F.min("id").alias("dst"), F.max("id").alias("last")).filter("dst < last")
-        edges = prefixes.join(first, ["shingle", "group"]).filter("id != dst").select(F.col("id").alias("src"), "dst").distinct()
+        edges = stored(prefixes.join(first, ["shingle", "group"]).filter("id != dst").select(
+            F.col("id").alias("src"), "dst").distinct(), "candidate-links")
         groups = stored(components_of_links(edges).select(F.col("v").alias("id"), F.col("c").alias("group")), "candidate-groups")
+    tiled = _compared_together(groups, edges) if orders > 1 else _in_tiles(groups)
+    pairs = sets.join(tiled.hint("merge"), "id").withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).withColumn(
+        "pair", F.xxhash64("group", F.least("tile", "other"), F.greatest("tile", "other")))
+    return (pairs.select("pair", "id", "n_shingles", "shingles").repartition("pair").sortWithinPartitions("pair")
+            .mapInArrow(_verify(percent), "src long, dst long"))
+
+
+def _in_tiles(groups: DataFrame) -> DataFrame:
+    """(id, group) rows with the number of tiles of their group, and their own tile."""
     sizes = groups.groupBy("group").count().select("group", F.ceil(F.col("count") / TILE_DOCUMENTS).alias("tiles"))
-    tiled = groups.join(sizes, "group").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-    pairs = tiled.withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).select(
-        "id", F.xxhash64("group", F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))
-    return (sets.join(pairs, "id").repartition("pair").sortWithinPartitions("pair")
-            .select("pair", "id", "n_shingles", "shingles").mapInArrow(_verify(percent), "src long, dst long"))
+    return groups.join(sizes, "group").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+
+
+def _compared_together(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """Tiles in which all documents meet that share a prefix shingle.
+
+    A group of one tile is compared as a whole. A larger one may be a long chain whose
+    ends have nothing in common, so there only the documents meet that ``edges`` link to
+    the same one: those that share a shingle are all linked to the smallest of them.
+    """
+    tiled = _in_tiles(groups)
+    large = tiled.filter("tiles > 1").select(F.col("id").alias("dst"))
+    around = edges.join(large, "dst")
+    stars = around.select(F.col("src").alias("id"), F.col("dst").alias("group")).unionByName(
+        around.select(F.col("dst").alias("id"), F.col("dst").alias("group")).distinct())
+    # Groups are named by their smallest document too, so stars get names of their own.
+    return tiled.filter("tiles = 1").unionByName(_in_tiles(stars.withColumn("group", -1 - F.col("group"))))
 
 
 def _frequent_shingles(sets: DataFrame) -> np.ndarray:

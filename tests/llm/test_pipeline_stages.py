@@ -65,3 +65,25 @@ def test_chunks_of_any_size_hold_every_token(spark, monkeypatch):
         assert (rows.sequence_id * 256 + rows.offset == rows.length.cumsum() - rows.length).all()
         sizes.append(rows.groupby("doc_id").ids.apply(lambda x: sum(map(len, x))).to_dict())
     assert sizes[0] == sizes[1]
+
+
+def test_long_chain_is_compared_along_its_links_only(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 10)
+    edges = spark.createDataFrame([(i + 1, i) for i in range(299)], "src long, dst long")
+    groups = spark.createDataFrame([(i, 0) for i in range(300)], "id long, group long")
+    rows = jaccard_join._compared_together(groups, edges).collect()
+    assert sum(r.tiles for r in rows) <= 2 * 300
+    together = {}
+    for r in rows:
+        together.setdefault(r.group, set()).add(r.id)
+    assert all(any({i, i + 1} <= ids for ids in together.values()) for i in range(299))
+
+
+def test_groups_beyond_one_tile_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 4)
+    words, rows = sentence(random.Random(12), 300).split(), []
+    for i in range(40):
+        rows.append((i, " ".join(words)))
+        words[(i * 7) % 300] = f"new{i}"
+    found = jaccard_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
