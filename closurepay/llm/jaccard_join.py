@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closurepay.llm.components import components_of_links
-from closurepay.llm.storage import stored
+from closurepay.llm.storage import freeing_memory, stored
 from closurepay.llm.text_arrays import mix, windows, words_of
 
 # Prefix shingles that a task gathers before it looks for repeats among them.
@@ -154,8 +154,8 @@ def _shared_shingles(rows: DataFrame, sets_in: Callable[[pa.RecordBatch], Iterat
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((key[~single], members[repeated]))), pa.array(
             np.concatenate((times[~single], np.ones(repeated.sum(), np.int64))))], ["key", "times"])
 
-    return rows.mapInArrow(prefixes, "slot long, key long, times long").repartition("slot") \
-        .mapInArrow(shared, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    return rows.mapInArrow(freeing_memory(prefixes), "slot long, key long, times long").repartition("slot") \
+        .mapInArrow(freeing_memory(shared), "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
 
 
 def _groups(shingles: np.ndarray, keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +210,7 @@ def _links(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     pairs = sets.join(tiled.hint("merge"), "id").withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).withColumn(
         "pair", F.xxhash64("group", F.least("tile", "other"), F.greatest("tile", "other")))
     return (pairs.select("pair", "id", "n_shingles", "shingles").repartition("pair").sortWithinPartitions("pair")
-            .mapInArrow(_verify(percent), "src long, dst long"))
+            .mapInArrow(freeing_memory(_verify(percent)), "src long, dst long"))
 
 
 def _in_tiles(groups: DataFrame) -> DataFrame:

@@ -198,13 +198,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
 
 def in_a_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in a language, that is not ``und``; all columns stay as they are."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_column))
-            found = _predict(pa.RecordBatch.from_arrays([texts, texts], ["id", "text"]), model)
-            yield batch.filter(pc.not_equal(found.column("lang_pred"), UNDETERMINED))
+    # Only the texts go to Python and only verdicts come back, which takes half the memory of passing whole rows through.
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        found = _predict(pa.RecordBatch.from_arrays([texts, texts], ["id", "text"]), model)
+        return pc.not_equal(found.column("lang_pred"), UNDETERMINED)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.filter(known(text_column))
 
 
 def _mean_probabilities(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closurepay.llm.pair_index_bpe import merges_of
-from closurepay.llm.storage import stored
+from closurepay.llm.storage import freeing_memory, stored
 from closurepay.llm.text_arrays import distinct_parts, text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -43,6 +43,8 @@ WORDS_AT_ONCE = 50_000
 # The common queue is ordered in sections of about so many tokens, but at most so many sections.
 SECTION_TOKENS = 1_000_000
 MOST_SECTIONS = 10_000
+# Documents cut into pieces at once, which bounds the memory of a task.
+DOCUMENTS_AT_ONCE = 1000
 
 # Words whose ids follow from the merges alone; the tokenizers library encodes all others.
 PLAIN = regex.compile(r"[!-~¡-¬®-ſ]+")
@@ -120,7 +122,7 @@ def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.col(source_column).cast("string").alias("source"))
     kind = rows.schema["id"].dataType.simpleString()
-    return stored(rows.mapInArrow(run, f"id {kind}, source string, chunk long, start long, n_tokens long, ids binary"),
+    return stored(rows.mapInArrow(freeing_memory(run), f"id {kind}, source string, chunk long, start long, n_tokens long, ids binary"),
                   "tokens")
 
 
@@ -165,7 +167,7 @@ def pack_by_mixture(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))).tolist()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, DOCUMENTS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, DOCUMENTS_AT_ONCE)):
             columns: list[list] = [[] for _ in range(7)]
             picked, blobs = [], []
             for row, (at, section, size, number, ids) in enumerate(zip(*(
@@ -185,7 +187,7 @@ def pack_by_mixture(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", *(["ids"] if with_ids else [])]
     kind = tokens.schema["id"].dataType.simpleString()
     schema = f"id {kind}, {', '.join(f'{n} long' for n in names[1:7])}, source string" + ", ids binary" * with_ids
-    return rows.select("id", "source", "position", "section", "n_tokens", "queue", "ids").mapInArrow(cut, schema) \
+    return rows.select("id", "source", "position", "section", "n_tokens", "queue", "ids").mapInArrow(freeing_memory(cut), schema) \
         .withColumnRenamed("id", id_column)
 
 

@@ -87,3 +87,22 @@ def test_groups_beyond_one_tile_lose_no_link(spark, monkeypatch):
         words[(i * 7) % 300] = f"new{i}"
     found = jaccard_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.component_id for r in found} == {0}
+
+
+def test_language_stage_passes_only_texts_to_python(spark):
+    docs = spark.createDataFrame([(i, f"{'der Hund' if i % 2 else 'the dog'} {i}", "de" if i % 2 else "en", "a", "x" * 50) for i in range(20)],
+                                 "doc_id long, text string, lang string, source string, other string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_pieces_do_not_depend_on_how_many_documents_are_cut_at_once(spark, monkeypatch):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, sentence(rng, rng.randint(0, 90)), "x", f"s{i % 3}", "") for i in range(50)], SCHEMA)
+    content, found = queries.tokenizer_file("word_bpe_49k.json"), []
+    for at_once in (3, 1000):
+        monkeypatch.setattr(packing, "DOCUMENTS_AT_ONCE", at_once)
+        found.append(sorted(map(str, packing.pack_by_mixture(docs, content, sequence_tokens=64).collect())))
+    assert found[0] == found[1]
