@@ -122,6 +122,10 @@ def _other_place(place: str | None) -> str:
     return PLACES[1] if place == PLACES[0] else PLACES[0]
 
 
+def _place_in_use(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('place')").first()["value"]
+
+
 def write_counted(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Write ``df`` and return its number of rows, counted as they are written."""
     seen = Observation()
@@ -137,10 +141,7 @@ def overwrite_table(df: DataFrame, name: str, layout: TableLayout | None = None)
     layout = layout or TableLayout()
     spark = df.sparkSession
     ensure_namespace(spark, layout.namespace_of(name), layout)
-    in_use = None
-    if table_exists(spark, name):
-        in_use = spark.sql(f"SHOW TBLPROPERTIES {name} ('place')").first()["value"]
-    place = _other_place(in_use)
+    place = _other_place(_place_in_use(spark, name) if table_exists(spark, name) else None)
     writer_options = {} if layout.fmt == "parquet" else {"overwriteSchema": "true"}
     rows = write_counted(df, lambda counted: counted.write.format(layout.fmt).mode("overwrite").options(**writer_options)
                          .saveAsTable(f"{name}_{place}"))
@@ -148,6 +149,13 @@ def overwrite_table(df: DataFrame, name: str, layout: TableLayout | None = None)
     return rows
 
 
+def empty_unused_place(spark: SparkSession, name: str, layout: TableLayout) -> None:
+    """Replace the rows that a table had before its last write by none, so that storage holds its present rows only."""
+    unused = f"{name}_{_other_place(_place_in_use(spark, name))}"
+    if table_exists(spark, unused):
+        spark.table(name).limit(0).write.format(layout.fmt).mode("overwrite").saveAsTable(unused)
+
+
 class Publication:
     """Tables being written for one run; see :func:`publication`."""
 

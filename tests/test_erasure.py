@@ -46,5 +46,6 @@ def test_erased_owner_leaves_no_trace_and_nothing_else_changes(spark):
             7: None, 8: "Ann", 9: "Bo", 10: None, None: "Cy"}
         assert {t: spark.table(t).count() for t in tables} == before
     for table in tables:
+        assert sorted(spark.table(f"{table}_{place}").count() for place in PLACES) == [0, before[table]]
         for place in PLACES:
             assert not any("500" in str(r) for r in spark.table(f"{table}_{place}").collect())
