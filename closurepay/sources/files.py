@@ -51,8 +51,11 @@ REGISTER_DOCUMENT_SCHEMA = T.StructType([
 
 
 def landed_file_name() -> Column:
-    """Name of the file that a row was read from, as it was landed (Spark reports it percent-encoded)."""
-    encoded = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    """Name of the file that a row was read from, as it was landed (Spark reports it percent-encoded).
+
+    Files may be stored compressed: an ending ``.gz`` doesn't belong to the name.
+    """
+    encoded = F.regexp_replace(F.element_at(F.split(F.input_file_name(), "/"), -1), r"\.gz$", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

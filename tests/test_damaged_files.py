@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import uuid
 
 from closurepay.operators.closures import EXPORT_COLUMNS
 from closurepay.plans import daily_run
 from closurepay.session import new_run_dir
+from closurepay.sources.files import read_raw_csv
 from closurepay.sources.tables import TableLayout
 
 
@@ -46,3 +48,10 @@ def test_sound_records_are_stored_and_damaged_ones_reported(spark, tmp_path):
     (closures / "closures 1.csv").write_text(f"{head}\n7{rest},,,\n")
     assert daily_run.ingest_closure_files(spark, str(closures), layout) == 2
     assert rows(layout.damaged_closure_lines, "ID") == []
+
+
+def test_compressed_files_keep_the_names_they_landed_with(spark, tmp_path):
+    # Made up for the test.
+    (tmp_path / "closures_1.csv.gz").write_bytes(gzip.compress(f"{','.join(EXPORT_COLUMNS)}\n7{',a' * (len(EXPORT_COLUMNS) - 1)}\n".encode()))
+    row = read_raw_csv(spark, str(tmp_path)).first()
+    assert row[EXPORT_COLUMNS[0]] == "7" and row.source_file == "closures_1.csv"
