@@ -17,20 +17,20 @@ small source is spread evenly over all sequences.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closurepay.llm.pair_index_bpe import merges_of
+from closurepay.llm.pair_index_bpe import PairMerges
 from closurepay.llm.storage import freeing_memory, stored
-from closurepay.llm.text_arrays import distinct_parts, text_slices
+from closurepay.llm.text_arrays import text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -38,57 +38,114 @@ END_OF_DOCUMENT = 1
 LEAST_TOKENS = 16
 # Text encoded at once; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 22
-# Different words split in one pass, which bounds the memory of a task.
-WORDS_AT_ONCE = 50_000
+# Text split into words in one pass, which bounds the memory of a task; a longer text is a pass of its own.
+PASS_BYTES = 1 << 19
 # The common queue is ordered in sections of about so many tokens, but at most so many sections.
 SECTION_TOKENS = 1_000_000
 MOST_SECTIONS = 10_000
 # Documents cut into pieces at once, which bounds the memory of a task.
 DOCUMENTS_AT_ONCE = 1000
 
-# Words whose ids follow from the merges alone; the tokenizers library encodes all others.
-PLAIN = regex.compile(r"[!-~¡-¬®-ſ]+")
-WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
-
-
-@lru_cache(maxsize=2)
-def _library_tokenizer(tokenizer: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    made = Tokenizer.from_str(tokenizer)
-    made.no_padding()
-    made.no_truncation()
-    return made
-
-
-def _spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of consecutive spans, one after another."""
-    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
-
-
-def encode_words(tokenizer: str, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, begins, sizes): where each word's ids lie among all, under a lower-casing word-end tokenizer."""
-    merges, special = merges_of(tokenizer), tuple(merges_of(tokenizer).special)
-    plain = np.fromiter((((w.isascii() and w.isprintable()) or PLAIN.fullmatch(w) is not None)
-                         and not ("<" in w and any(t in w for t in special)) for w in words), bool, len(words))
-    # Many words are split in one go; a line break, which no word holds, ends each.
-    lines = [w + "\n" for w, p in zip(words, plain.tolist(), strict=True) if p]
-    numbers: dict[str, int] = {"\n": 0}
-    part = np.concatenate([np.zeros(0, np.int64), *(
-        np.array([numbers.setdefault(x, len(numbers)) for x in WORD_PATTERN.findall("".join(lines[i:i + WORDS_AT_ONCE]).lower())], np.int64)
-        for i in range(0, len(lines), WORDS_AT_ONCE))])
-    ids, offsets = merges.encode([x.encode() for x in list(numbers)[1:]])
-    lengths = np.concatenate(([0], np.diff(offsets)))[part]
-    before = np.concatenate(([0], np.cumsum(lengths)[part == 0]))
-    ids = ids[_spans(np.concatenate(([0], offsets))[part], lengths)].astype(np.uint32)
-    others = [words[i] for i in np.flatnonzero(~plain).tolist()]
-    encoded = [e.ids for e in _library_tokenizer(tokenizer).encode_batch(others, add_special_tokens=False)]
-    sizes = np.zeros(len(words), np.int64)
-    sizes[plain], sizes[~plain] = np.diff(before), [len(x) for x in encoded]
-    begins = np.zeros(len(words), np.int64)
-    begins[plain], begins[~plain] = before[:-1], len(ids) + np.cumsum(sizes[~plain]) - sizes[~plain]
-    return np.concatenate((ids, *(np.array(x, np.uint32) for x in encoded))), begins, sizes
+# What a character is to the tokenizer. Words of characters up to ſ are split here; the tokenizers library encodes
+# all others, and those with characters that it may drop or change otherwise than to lower case.
+SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
+LAST_PLAIN = ord("ſ")
+
+
+def _kind(character: str) -> int:
+    if character in " \t\n\v\f\r":
+        return SPACE
+    if not character.isprintable() or len(character.lower()) > 1:
+        return OTHER
+    return {"L": LETTER, "N": DIGIT}.get(unicodedata.category(character)[0], SIGN)
+
+
+KINDS = np.array([*map(_kind, map(chr, range(LAST_PLAIN + 1))), OTHER], np.uint8)
+LOWER = np.array([ord(chr(i).lower()[0]) for i in range(LAST_PLAIN + 1)] + [0], np.uint32)
+
+
+class WordTokenizer:
+    """A lower-casing tokenizer whose merges tell the end of a word, as in files of the tokenizers library.
+
+    A line break, which no word holds, stands for a word's end. It merges with the last byte before
+    anything else, so that plain byte-pair encoding gives the same tokens.
+    """
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        merges = PairMerges(tokenizer)
+        if len(np.unique(merges.merged)) < len(merges.merged):
+            raise ValueError("each token of the tokenizer must have one merge only")
+        spelled = {i: bytes([b]) for b, i in enumerate(merges.first_ids.tolist())} | {
+            i: bytes([b]) + b"\n" for b, i in enumerate(merges.last_ids.tolist())}
+        for left, right, merged in zip(merges.left.tolist(), merges.right.tolist(), merges.merged.tolist(), strict=True):
+            spelled[merged] = spelled[left] + spelled[right]
+        self.ids = np.array(list(spelled), np.uint32)
+        self.ends_word = np.array([len(t) > 1 and t.endswith(b"\n") for t in spelled.values()])
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", special_tokens={},
+                                          mergeable_ranks={t: rank for rank, t in enumerate(spelled.values())})
+        self.special = list(merges.special)
+        self.library = Tokenizer.from_str(tokenizer)
+        self.library.no_padding()
+        self.library.no_truncation()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each text's followed by ``END_OF_DOCUMENT``, and the number of each text's ids."""
+        joined = "".join(t + "\n" for t in texts)
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        plain = np.minimum(codes, LAST_PLAIN + 1)
+        kinds, codes = KINDS[plain], LOWER[plain]
+        for token in self.special:
+            at = joined.find(token)
+            while at >= 0:
+                kinds[at] = OTHER
+                at = joined.find(token, at + 1)
+        # Words that hold any other character leave the plain text.
+        gaps = np.flatnonzero(kinds == SPACE)
+        after = np.unique(np.searchsorted(gaps, np.flatnonzero(kinds == OTHER)))
+        begins, stops = np.where(after > 0, gaps[after - 1] + 1, 0), gaps[after]
+        for a, b in zip(begins.tolist(), stops.tolist(), strict=True):
+            kinds[a:b] = SPACE
+        first = kinds != SPACE
+        first[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+        self._join_short_forms(codes, kinds, first)
+        at = np.flatnonzero(kinds != SPACE)
+        parts = np.cumsum(first[at])
+        marked = np.full(len(at) + (parts[-1] if len(at) else 0), 10, np.uint32)
+        marked[np.arange(len(at)) + parts - 1] = codes[at]
+        ranks = self.encoding.encode_to_numpy(marked.tobytes().decode("utf-32-le"))
+        # Where the ids of other words and the ends of texts belong among those of the plain words.
+        offsets = np.concatenate(([0], np.flatnonzero(self.ends_word[ranks]) + 1))
+        words = [joined[a:b] for a, b in zip(begins.tolist(), stops.tolist(), strict=True)]
+        different = list(dict.fromkeys(words))
+        found = dict(zip(different, (e.ids for e in self.library.encode_batch(different, add_special_tokens=False)), strict=True))
+        more = [*map(found.__getitem__, words), *([END_OF_DOCUMENT] for _ in texts)]
+        sizes, places = np.array([len(x) for x in more], np.int64), np.concatenate((begins, ends))
+        order = np.argsort(places, kind="stable")
+        before = offsets[np.concatenate(([0], parts))[np.searchsorted(at, places[order])]]
+        ids = np.insert(self.ids[ranks], np.repeat(before, sizes[order]), [i for k in order.tolist() for i in more[k]])
+        return ids, np.diff((before + np.cumsum(sizes[order]))[order >= len(words)], prepend=0)
+
+    @staticmethod
+    def _join_short_forms(codes: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> None:
+        """Make parts of their own of 's, 't, 'm, 'd, 're, 've and 'll where a part begins with the apostrophe."""
+        at = np.flatnonzero(first & (codes == ord("'")))
+        next_one, next_two = (np.where(kinds[np.minimum(at + n, len(codes) - 1)] == LETTER, codes[np.minimum(at + n, len(codes) - 1)], 0)
+                              for n in (1, 2))
+        one = at[np.isin(next_one, [ord(c) for c in "stmd"])]
+        two = at[np.isin(next_one << 8 | next_two, [ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")])]
+        first[one + 1] = first[two + 1] = False
+        for end in (one + 2, two + 3):
+            first[end] = kinds[end] != SPACE
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer: str) -> WordTokenizer:
+    return WordTokenizer(tokenizer)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str, source_column: str) -> DataFrame:
@@ -98,15 +155,12 @@ def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
     document's source has before it in the chunk.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokenizer(tokenizer)
         for number, batch in enumerate(part for whole in batches for part in text_slices(whole, "text", CHUNK_BYTES)):
-            parts, each, offsets = distinct_parts(batch.column("text"), "words")
-            flat, begins, sizes = encode_words(tokenizer, [p.decode() for p in parts])
-            blobs, lengths = [], np.zeros(batch.num_rows, np.int64)
-            for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-                at = _spans(begins[each[a:b]], sizes[each[a:b]])
-                ids = np.append(flat[at], np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                lengths[i] = len(ids)
-                blobs.append(ids.tobytes())
+            encoded = [words.encode(part.column("text").fill_null("").to_pylist()) for part in text_slices(batch, "text", PASS_BYTES)]
+            ids, lengths = (np.concatenate(column) for column in zip(*encoded, strict=True))
+            ends = np.concatenate(([0], np.cumsum(4 * lengths)))
+            blobs = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
             _, source = np.unique(np.array(batch.column("source").fill_null("").to_pylist(), object), return_inverse=True)
             order = np.argsort(source, kind="stable")
             before = np.cumsum(lengths[order]) - lengths[order]
@@ -116,7 +170,7 @@ def tokenize(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
             chunk = TaskContext.get().partitionId() << 32 | number
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("source").fill_null(""), pa.array(np.full(batch.num_rows, chunk)),
-                 pa.array(starts), pa.array(lengths), pa.array(blobs, pa.binary())],
+                 pa.array(starts), pa.array(lengths), blobs.cast(pa.binary())],
                 ["id", "source", "chunk", "start", "n_tokens", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),

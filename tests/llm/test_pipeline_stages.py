@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import corpus_pipeline
 from closurepay.llm import host_quality, jaccard_join, packing, queries
@@ -106,3 +107,27 @@ def test_pieces_do_not_depend_on_how_many_documents_are_cut_at_once(spark, monke
         monkeypatch.setattr(packing, "DOCUMENTS_AT_ONCE", at_once)
         found.append(sorted(map(str, packing.pack_by_mixture(docs, content, sequence_tokens=64).collect())))
     assert found[0] == found[1]
+
+
+def test_tokenizing_takes_little_memory_beside_the_text():
+    rng = random.Random(14)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join("".join(rng.choices(letters, k=7)) for _ in range(600)) for _ in range(100)]
+    words = packing.word_tokenizer(queries.tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    words.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * sum(map(len, texts))
+
+
+def test_word_ids_are_those_of_the_tokenizers_library():
+    """The texts are random characters that are hard to split, made up for the test."""
+    rng = random.Random(15)
+    pieces = [*"abcstmdrevlSTMD'''  \n\t019.,!<|>\"-_/&éÉßİŉſªº²½¼­ \x85\x00\x1c\x7f“”…́ǅΣς中", "'re", "'LL", "<|endoftext|>", "tion", "the "]
+    texts = ["", *("".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(5000)), ""]
+    words = packing.word_tokenizer(queries.tokenizer_file("word_bpe_49k.json"))
+    ids, sizes = words.encode(texts)
+    ends = sizes.cumsum()
+    assert [ids[end - size:end].tolist() for size, end in zip(sizes, ends, strict=True)] == [
+        [*e.ids, packing.END_OF_DOCUMENT] for e in words.library.encode_batch(texts, add_special_tokens=False)]
