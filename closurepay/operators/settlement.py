@@ -7,8 +7,13 @@ days are found on a few hundred rows, however many closures or businesses it has
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
+from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,8 @@ from closurepay.operators import intervals
 # A permit can be moved by so many days at most; costs closer than a cent are equal.
 LONGEST_SHIFT = 30
 CENT = 0.01
+# Streets whose days are counted together, which bounds the memory of a task.
+STREETS_AT_ONCE = 100
 
 
 def _ranges(clean_closures: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def development(closures: DataFrame, clean_businesses: DataFrame, landings: Data
     ``ingested_at`` of all raw records. Records without it are never known.
     A later record can displace the date range of its permit and street, so a range
     is added in the month that brought it and taken away in the one that displaced
-    it. Only the sums of these changes per street and day are repeated for later months.
+    it. Later months follow from running sums over a street's changes, so no row is repeated for them.
     """
     key = intervals.POLICY_KEY
     rule = {k: v for k, v in asdict(comp.STANDARD_2023).items() if k != key}
@@ -85,15 +92,45 @@ def development(closures: DataFrame, clean_businesses: DataFrame, landings: Data
     # A range that displaced none has no old one, so its days are null.
     events = changes.select("StreetName", key, F.explode(F.array(*ends(F.col("pair"), 1), *ends(F.col("old"), -1))).alias("e")) \
         .filter(F.col("e.day").isNotNull()).groupBy("StreetName", key, F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta"))
-    months = landings.agg(F.collect_set(F.trunc("ingested_at", "month"))).scalar()
-    known = events.withColumn("months", months).select(
-        "StreetName", "day", "delta", F.explode(F.filter("months", lambda m: m >= F.col(key))).alias(key))
-    closed = intervals.open_runs(known).filter(F.col("open") > 0).withColumn("Month", F.explode(F.sequence(
-        F.trunc("day", "month"), F.trunc(F.date_sub("next_day", 1), "month"), F.expr("INTERVAL 1 MONTH"))))
-    days = F.datediff(F.least("next_day", F.add_months("Month", 1)), F.greatest("day", "Month"))
-    per_street = closed.groupBy("StreetName", key, "Month").agg(F.sum(days).alias("days"))
-    return per_street.join(_street_rates(clean_businesses), "StreetName").groupBy(F.col(key).alias("KnownBy"), "Month").agg(
-        F.sum(F.col("days") * F.col("firms")).alias("BusinessDays"), F.sum(F.col("days") * F.col("rate")).alias("Amount"))
+    months = landings.agg(F.sort_array(F.collect_set(F.trunc("ingested_at", "month")))).scalar()
+    start, end = comp.STANDARD_2023.period_start, comp.STANDARD_2023.period_end
+    streets = events.groupBy("StreetName").agg(F.collect_list(F.struct(
+        (F.array_position(months, F.col(key)) - 1).cast("int").alias("known"), F.datediff("day", F.lit(start)).alias("day"),
+        F.col("delta").cast("int").alias("delta"))).alias("changes"))
+    firsts = [start, *(date(start.year + m // 12, m % 12 + 1, 1) for m in range(start.month, (end.year - start.year) * 12 + end.month))]
+    rows = streets.join(_street_rates(clean_businesses), "StreetName").select("changes", "firms", "rate", F.size(months).alias("months"))
+    sums = rows.mapInArrow(_known_sums([(first - start).days for first in firsts], (end - start).days + 1),
+                           "known int, month int, days long, amount double")
+    return sums.groupBy("known", "month").agg(F.sum("days").alias("BusinessDays"), F.sum("amount").alias("Amount")).select(
+        F.get(months, F.col("known")).alias("KnownBy"),
+        F.trunc(F.get(F.array(*map(F.lit, firsts)), F.col("month")), "month").alias("Month"), "BusinessDays", "Amount")
+
+
+def _known_sums(firsts: list[int], days: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: business days and amounts of all streets of a task, by landing month and month of the period.
+
+    A street's ``changes`` say how many ranges more are open from a day on, known from a landing month on. Months
+    of the period begin on the days ``firsts``, counted from its start.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = None
+        for part in (whole.slice(i, STREETS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, STREETS_AT_ONCE)):
+            changes = part.column("changes")
+            street = np.repeat(np.arange(part.num_rows), pc.list_value_length(changes).to_numpy(zero_copy_only=False))
+            known, day, delta = (np.asarray(column) for column in changes.flatten().flatten())
+            ranges = np.zeros((part.num_rows, part.column("months")[0].as_py(), days + 1), np.int32)
+            ranges[street, known, day] = delta
+            for axis in (1, 2):
+                np.cumsum(ranges, axis=axis, out=ranges)
+            closed = np.add.reduceat(ranges[:, :, :days] > 0, firsts, axis=2, dtype=np.int64)
+            sums = [np.tensordot(np.asarray(part.column(c)), closed, 1) for c in ("firms", "rate")]
+            totals = sums if totals is None else [a + b for a, b in zip(totals, sums, strict=True)]
+        if totals is not None:
+            known, month = np.nonzero(totals[0])
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.int32()), pa.array(month, pa.int32()), *(
+                pa.array(total[known, month]) for total in totals)], ["known", "month", "days", "amount"])
+
+    return run
 
 
 def _running_days(ranges: DataFrame) -> DataFrame:

@@ -32,3 +32,11 @@ def test_statements_add_up_to_the_compensation(spark, sf0001):
 def test_shifts_do_not_multiply_the_rows(spark, sf0001):
     plan = jobs.closure_shift_savings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "posexplode" not in plan
+
+
+def test_development_repeats_no_row_for_later_months(spark):
+    """Changes are exploded by street and by event only; landing months without news add no rows."""
+    from conftest import data_root
+    plan = jobs.compensation_development(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    exploded = [line for line in plan.splitlines() if "Generate explode(" in line]
+    assert exploded and not any("filter(" in line or "sequence(" in line for line in exploded)
