@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +88,18 @@ def _kept(ranges: DataFrame, policy: comp.Policy) -> DataFrame:
     return intervals.smallest_pair(ranges, ["StreetClosureId", "StreetName"])
 
 
+def _merged(stored: DataFrame, incoming: DataFrame, policy: comp.Policy) -> DataFrame:
+    """The ranges that the policy keeps of both, ``changed`` where the stored ones alone would not give that range."""
+    pair = intervals.pack_pair(F.col("first"), F.col("second"))
+    own = [pair.alias("_own")] if policy.repeated_ids == "keep_all" else []
+    rows = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
+    best = rows.groupBy("StreetClosureId", "StreetName", *own).agg(
+        F.min(pair).alias("_kept"), F.min(F.when(F.col("_stored"), pair)).alias("_before"))
+    first, second = intervals.unpack_pair(F.col("_kept"))
+    return best.select("StreetClosureId", "StreetName", first.alias("first"), second.alias("second"),
+                       (~F.col("_kept").eqNullSafe(F.col("_before"))).alias("changed"))
+
+
 class StreetCompensation:
     """Closed days and compensation kept current, street by street.
 
@@ -130,20 +143,21 @@ class StreetCompensation:
         seen as new and recomputes its streets.
         """
         ranges = ranges.persist()
-        news = ranges.subtract(self.ranges.read(self.ranges.buckets_of(ranges))).persist()
-        streets = news.select("StreetName").distinct().persist()
         try:
-            buckets = self.ranges.buckets_of(streets)
-            if buckets:
-                self._recompute(news, streets, buckets)
-                self.ranges.merge(news, lambda rows: _kept(rows, self.policy))
+            stored = self.ranges.read(self.ranges.buckets_of(ranges))
+            # Stored, not persisted: Spark does not find a persisted result of a stream's state
+            # again in a plan that uses it twice, and would go through the state once more for each use.
+            merged = _merged(stored, ranges, self.policy).localCheckpoint(storageLevel=StorageLevel.DISK_ONLY)
         finally:
-            for held in (streets, news, ranges):
-                held.unpersist()
-
-    def _recompute(self, news: DataFrame, streets: DataFrame, buckets: list[int]) -> None:
-        known = self.ranges.read(buckets).join(streets, "StreetName", "left_semi").select(*_RANGES.fieldNames())
-        held = _kept(known.unionByName(news), self.policy).select(
+            ranges.unpersist()
+        streets = merged.filter("changed").select("StreetName").distinct().localCheckpoint(storageLevel=StorageLevel.DISK_ONLY)
+        buckets = self.ranges.buckets_of(streets)
+        if buckets:
+            self._recompute(merged, streets, buckets)
+            self.ranges.replace_buckets(buckets, merged)
+
+    def _recompute(self, ranges: DataFrame, streets: DataFrame, buckets: list[int]) -> None:
+        held = ranges.join(streets, "StreetName", "left_semi").select(
             F.lit(self.policy.policy_id).alias(intervals.POLICY_KEY), "StreetName",
             F.least("first", "second").alias("lo"), F.greatest("first", "second").alias("hi"))
         self.closed.replace(streets, intervals.street_coverage(held))

@@ -70,3 +70,7 @@ class BucketedTable:
         buckets = self.buckets_of(keys)
         if buckets:
             self._rewrite(buckets, self.read(buckets).join(keys, self.keys, "left_anti").unionByName(rows.select(*self.columns)))
+
+    def replace_buckets(self, buckets: list[int], rows: DataFrame) -> None:
+        """Put those of ``rows`` that fall into ``buckets`` in place of all that is stored there."""
+        self._rewrite(buckets, self._with_bucket(rows).filter(F.col("_bucket").isin(buckets)))

@@ -128,6 +128,18 @@ def test_stream_with_late_rows_and_a_restart_equals_the_batch_job(spark, tmp_pat
     assert sizes[-1] <= 2 < sizes[0]
 
 
+def test_each_batch_goes_through_the_state_once(spark, tmp_path):
+    row = {"ID": "1", "id_rechov": "1", "me_k_rechov": "5", "me_shem_rechov": "Main", "ad_k_rechov": "6", "ad_shem_rechov": "Side",
+           "tr_from": "01/05/2023 8:00"}
+    landed = spark.createDataFrame([tuple(row.get(c) for c in RAW_CLOSURE_STREAM_SCHEMA.fieldNames())], RAW_CLOSURE_STREAM_SCHEMA)
+    landed.write.parquet(str(tmp_path / "landing"))
+    state = incremental.StreetCompensation(spark, str(tmp_path / "state"), buckets=4)
+    query = streams.start_closed_days(spark, str(tmp_path / "landing"), state, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert {r.StreetName: r.ClosedDays for r in state.closed.read().collect()} == {"Main": 1, "Side": 1}
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) == 2
+
+
 def test_upserts_keep_the_latest_file(spark, tmp_path):
     def row(number: str, street: str, file: str) -> tuple:
         return (number, "1", "5", street, "6", "Side", "01/05/2023 8:00", None, "1", "t", "1", None, None, file)
